@@ -1,13 +1,8 @@
 """Percentages and integer conversions."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TWO_TO_THE_64 = Decimal(2**64)
-_GREATEST_BIGINT = 2**63 - 1
-
 
 def round_even(value: Column, places: int = 2) -> Column:
     """Scale a double, take the nearest integer with ties to even, and scale it back."""
@@ -20,12 +15,6 @@ def safe_percent(part: Column, whole: Column) -> Column:
     return round_even(F.try_divide(part * 100.0, whole))
 
 
-def to_signed(unsigned: Column) -> Column:
-    """The signed number with the same 64 bits; a value that needs more bits stays as it is."""
-    upper_half = (unsigned > _GREATEST_BIGINT) & (unsigned < _TWO_TO_THE_64)
-    return F.when(upper_half, unsigned - _TWO_TO_THE_64).otherwise(unsigned)
-
-
 def wrap_to_byte(value: Column) -> Column:
     """An integer wrapped modulo 256 into -128..127."""
     return (F.pmod(value.cast("bigint") + 128, F.lit(256)) - 128).cast("tinyint")

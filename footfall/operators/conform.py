@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.functions.numbers import to_signed
 from footfall.schemas import HIT_COLUMNS, UNSIGNED_IDS, HitColumn
 
 DEFAULT_SOURCE_SYSTEM = "MinIO S3"
@@ -52,10 +51,10 @@ def conform(sent: DataFrame, *keep: str) -> DataFrame:
     """
     schema = check_sent_columns(sent.schema)
     columns = [
-        _convert(F.col(c.sent_as), schema[c.sent_as].dataType, c.type, c).alias(c.name)
+        f"{_converted(c.sent_as, schema[c.sent_as].dataType, c.type, c)} AS {c.name}"
         for c in HIT_COLUMNS
     ]
-    return sent.select(*columns, *keep)
+    return sent.selectExpr(*columns, *keep)
 
 
 def stamp_defaults(
@@ -65,9 +64,9 @@ def stamp_defaults(
     return hits.withColumns({"_ingestion_time": now, "_source_system": F.lit(source_system)})
 
 
-def empty_value(data_type: T.DataType) -> Column:
-    """The value that stands for "missing" in a type: 0, '', [] or the epoch."""
-    return F.expr(f"CAST({_EMPTY_VALUES.get(type(data_type), 0)} AS {data_type.simpleString()})")
+def empty_value(data_type: T.DataType) -> str:
+    """SQL for the value that stands for "missing" in a type: 0, '', [] or the epoch."""
+    return f"CAST({_EMPTY_VALUES.get(type(data_type), 0)} AS {data_type.simpleString()})"
 
 
 def _convertible(sent: T.DataType, stored: T.DataType) -> bool:
@@ -76,26 +75,24 @@ def _convertible(sent: T.DataType, stored: T.DataType) -> bool:
     return isinstance(sent, _SENT_TYPES.get(type(stored), _NUMBERS))
 
 
-def _convert(value: Column, sent: T.DataType, stored: T.DataType, column: HitColumn) -> Column:
+def _converted(value: str, sent: T.DataType, stored: T.DataType, column: HitColumn) -> str:
+    """SQL for a sent value in its stored type, never null."""
     if isinstance(stored, T.ArrayType):
-        value = F.transform(
-            value, lambda item: _convert(item, sent.elementType, stored.elementType, column)
-        )
+        item = _converted("item", sent.elementType, stored.elementType, column)
+        value = f"transform({value}, item -> {item})"
     elif sent != stored:
-        value = _cast_to(value, sent, stored, column)
-    return F.coalesce(value, empty_value(stored))
+        cast = f"try_cast({_castable(value, sent, stored, column)} AS {stored.simpleString()})"
+        failure = f"raise_error('{BAD_VALUE_MESSAGE} {column.sent_as}: ' || string({value}))"
+        value = f"if({value} IS NULL, NULL, coalesce({cast}, {failure}))"
+    return f"coalesce({value}, {empty_value(stored)})"
 
 
-def _cast_to(value: Column, sent: T.DataType, stored: T.DataType, column: HitColumn) -> Column:
+def _castable(value: str, sent: T.DataType, stored: T.DataType, column: HitColumn) -> str:
+    """Read a time without a zone as UTC, a number as days, and an unsigned id as its 64 bits."""
     if isinstance(sent, T.TimestampNTZType):
-        converted = F.concat(value.cast("string"), F.lit("Z"))
-    elif isinstance(stored, T.DateType):
-        converted = F.date_from_unix_date(value.try_cast("int"))
-    elif isinstance(sent, T.DecimalType) and column.name in UNSIGNED_IDS:
-        converted = to_signed(value)
-    else:
-        converted = value
-    complaint = F.concat(F.lit(f"{BAD_VALUE_MESSAGE} {column.sent_as}: "), value.cast("string"))
-    return F.when(
-        value.isNotNull(), F.coalesce(converted.try_cast(stored), F.raise_error(complaint))
-    )
+        return f"string({value}) || 'Z'"
+    if isinstance(stored, T.DateType):
+        return f"date_from_unix_date(try_cast({value} AS INT))"
+    if isinstance(sent, T.DecimalType) and column.name in UNSIGNED_IDS:
+        return f"if({value} BETWEEN {2**63} AND {2**64 - 1}, {value} - {2**64}, {value})"
+    return value

@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from footfall.schemas import SILVER, VIEW_KEY
 
@@ -14,7 +13,14 @@ VERSION_ORDER = ("_processed_time", *SILVER.names)
 WATCH_ID_ORDER = ("event_time", "_processed_time", *SILVER.names[: SILVER.names.index("url") + 1])
 
 # Spark compares the first sort column by a cheap prefix, so the most selective one leads.
-_VIEW_KEY_BY_TIME = ("event_time", "user_id", "url")
+VIEW_KEY_BY_TIME = ("event_time", "user_id", "url")
+
+
+def place_sql(keys: Sequence[str], order: Sequence[str]) -> str:
+    """SQL for a row's place among the rows of its key, from the greatest in ``order`` down."""
+    partition = ", ".join(f"`{name}`" for name in keys)
+    descending = ", ".join(f"`{name}` DESC" for name in dict.fromkeys(order) if name not in keys)
+    return f"row_number() OVER (PARTITION BY {partition} ORDER BY {descending})"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,14 +29,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     Spark applies this form of top-1 before the shuffle as well as after it, so however many rows
     share a key, only one per input partition travels to the task that decides.
     """
-    descending = [F.desc(name) for name in dict.fromkeys(order) if name not in keys]
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*descending))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    placed = rows.selectExpr("*", f"{place_sql(keys, order)} AS _place")
+    return placed.where("_place = 1").drop("_place")
 
 
 def replace_versions(silver: DataFrame, order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """Keep the newest row of each view, even if its page-view id has changed."""
-    return latest_per_key(silver, _VIEW_KEY_BY_TIME, order)
+    return latest_per_key(silver, VIEW_KEY_BY_TIME, order)
 
 
 def current_hits(silver: DataFrame) -> DataFrame:

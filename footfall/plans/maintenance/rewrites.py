@@ -23,6 +23,11 @@ def compact(silver: Table, months: Collection[int] | None = None) -> None:
     silver.rewrite(replace_versions, months)
 
 
+def merge_files(table: Table, months: Collection[int] | None = None) -> None:
+    """Rewrite the small files that many loads leave behind as few large ones; no row changes."""
+    table.rewrite(lambda rows: rows, months)
+
+
 def upsert(silver: Table, incoming: DataFrame, whole_table: bool = False) -> DataFrame:
     """Merge cleaned rows, each with its ``file_name``, into silver, leaving one row per view.
 

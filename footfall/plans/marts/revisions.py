@@ -7,6 +7,7 @@ from footfall.functions.measures import total_revenue
 from footfall.functions.times import DAY, HOUR
 from footfall.operators.dedup import (
     VERSION_ORDER,
+    VIEW_KEY_BY_TIME,
     WATCH_ID_ORDER,
     current_hits,
     latest_per_key,
@@ -65,8 +66,8 @@ def restatements(silver: DataFrame, report_delay: int = REPORT_DELAY) -> DataFra
 
 def _version_ranges(silver: DataFrame, report_delay: int) -> DataFrame:
     """Rows with the reports ``since`` and ``until`` which they are the newest of their view."""
-    view = ["event_time", "user_id", "url"]
-    first_report_to_see = F.ceil((F.unix_seconds("_processed_time") - report_delay) / DAY)
+    view = list(VIEW_KEY_BY_TIME)
+    first_report_to_see = F.ceil((F.col("_processed_time").cast("double") - report_delay) / DAY)
     seen = silver.withColumn("since", first_report_to_see)
     next_version = F.lead("since").over(Window.partitionBy(view).orderBy("since"))
     return latest_per_key(seen, [*view, "since"], VERSION_ORDER).withColumn(

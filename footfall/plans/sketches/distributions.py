@@ -40,20 +40,16 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], least_share: float =
     """
     tracked, reported = round(28 / least_share), round(2 / least_share)
     items = {name: F.col(name).cast("string") for name in columns}
-    sketches = {name: f"sketch_{number}" for number, name in enumerate(columns)}
-    accumulate = [
-        F.call_function("approx_top_k_accumulate", items[name], F.lit(tracked)).alias(sketch)
-        for name, sketch in sketches.items()
-    ]
-    combine = [F.expr(f"approx_top_k_combine({s}, {tracked}) AS {s}") for s in sketches.values()]
-    tops = {name: F.expr(f"approx_top_k_estimate({s}, {reported})") for name, s in sketches.items()}
+    sketch = F.expr(f"approx_top_k_accumulate(item, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(F.count("*").alias("all_rows"), *accumulate)
-        .agg(F.sum("all_rows").alias("all_rows"), *combine)
-        .where("all_rows > 0")
-        .select("all_rows", named_values(tops, "column_name", "top"))
-        .select("all_rows", "column_name", F.inline("top"))
+        rows.select(named_values(items, "column_name", "item"))
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("column_name", "merge_group")
+        .agg(F.count("*").alias("all_rows"), sketch.alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("all_rows").alias("all_rows"), top.alias("top"))
+        .select("column_name", "all_rows", F.inline("top"))
         .where(F.col("count") >= 0.75 * least_share * F.col("all_rows"))
         .select("column_name", "item", F.col("count").alias("estimated_rows"))
     )

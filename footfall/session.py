@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the call site of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a batch of a stream reuses more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

@@ -1,13 +1,13 @@
 """A snapshot: the warehouse and the waiting files, exported as one Parquet dataset per table.
 
 Reports read a snapshot in place. Jobs that write are run on a copy of it in scratch space, so the
-snapshot itself never changes.
+snapshot itself never changes. The folder of a live warehouse can stand in for a snapshot's three
+layers and its runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.concurrency import map_in_parallel
-from footfall.schemas import BRONZE, SILVER
 from footfall.sources.landing import SUFFIX, LandingFolder
 from footfall.sources.locations import Location
 from footfall.sources.scratch import new_folder
@@ -27,6 +27,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.location = Location(spark, data_dir)
+        self._live = Warehouse(spark, data_dir)
 
     def path(self, table: str) -> str:
         return (self.location / f"{table}.parquet").literal
@@ -35,6 +36,13 @@ class Snapshot:
         """The name by which SQL reads a table's files."""
         return "parquet.`{}`".format(self.path(table).replace("`", "``"))
 
+    def layer(self, name: str) -> DataFrame:
+        """The rows of 'bronze', 'silver' or 'quarantine'."""
+        table = self._live.layers[name]
+        if table.exists():
+            return table.read()
+        return self.spark.read.schema(table.layout.schema).parquet(self.path(f"{name}_hits"))
+
     @property
     def landing_hits(self) -> DataFrame:
         """The rows of the waiting files as sent, each with its ``file_name``."""
@@ -47,27 +55,32 @@ class Snapshot:
 
     @property
     def bronze(self) -> DataFrame:
-        return self.spark.read.schema(BRONZE).parquet(self.path("bronze_hits"))
+        return self.layer("bronze")
 
     @property
     def silver(self) -> DataFrame:
-        return self.spark.read.schema(SILVER).parquet(self.path("silver_hits"))
+        return self.layer("silver")
 
     @property
     def quarantine(self) -> DataFrame:
-        return self.spark.read.schema(BRONZE).parquet(self.path("quarantine_hits"))
+        return self.layer("quarantine")
 
     @property
     def load_runs(self) -> DataFrame:
         """Earlier runs: ``run_id``, ``file_name``, ``started_at`` and ``audited_at``."""
+        if self._live.audit_log.exists():
+            times = "processed_at AS started_at", "processed_at AS audited_at"
+            return self._live.audit_log.read().selectExpr("run_id", "file_name", *times)
         return self.spark.read.parquet(self.path("load_runs"))
 
     def restore_warehouse(self, *layers: str) -> Warehouse:
         """A scratch warehouse that holds a copy of the named layers and is otherwise empty."""
         warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"))
-        map_in_parallel(
-            self.spark, lambda layer: warehouse.layers[layer].append(getattr(self, layer)), layers
-        )
+
+        def copy(layer: str) -> None:
+            warehouse.layers[layer].append(self.layer(layer), rebalance=False)
+
+        map_in_parallel(self.spark, copy, layers)
         return warehouse
 
     def restore_landing(self) -> LandingFolder:

@@ -96,9 +96,11 @@ class Table:
         self._view_names.add(name)
         self.read().createOrReplaceTempView(name)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, marks: Marks | None = None, rebalance: bool = True
+    ) -> DataFrame:
         """Add rows and return them as stored."""
-        added = self.write(rows)
+        added = self.write(rows, rebalance)
         self.commit(added, marks=marks)
         return self.read_folders(added)
 
@@ -123,17 +125,17 @@ class Table:
     def write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write rows to new folders, which are not part of the table until they are committed.
 
-        Rebalancing gives files of even size: it gathers small months and splits large ones. Rows
-        that already come grouped by month can skip that shuffle.
+        Rebalancing by day gathers small days and splits large ones, so files are of even size and
+        a large table's files hold one day each. Rows that come grouped by time can skip that shuffle.
         """
         name = uuid.uuid4().hex
         target = self.location / "data" / name
         rows = rows.to(self.layout.schema)
-        split = [MONTH] if self.layout.split_by else []
-        if split:
-            rows = rows.withColumn(MONTH, month_key(self.layout.split_by))
+        day, split = self.layout.split_by, []
         if rebalance:
-            rows = rows.hint("rebalance", *split)
+            rows = rows.hint("rebalance", day) if day else rows.hint("rebalance")
+        if day:
+            rows, split = rows.withColumn(MONTH, month_key(day)), [MONTH]
         if order := [*split, *self.layout.sort_by]:
             rows = rows.sortWithinPartitions(*order)
         rows.write.partitionBy(*split).parquet(target.path)
