@@ -168,9 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     common, loading, results = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     common.add_argument("folder", help="the warehouse folder")
     loading.add_argument("landing", help="the folder in which files arrive")
-    loading.add_argument("--archive", help="where loaded files go; by default LANDING/_archive")
+    loading.add_argument("--archive", help="where loaded files go; by default LANDING_archive")
     loading.add_argument("--source", default=DEFAULT_SOURCE_SYSTEM, help="origin label of the rows")
-    loading.add_argument("--max-invalid", type=float, default=MAX_INVALID_PERCENT, metavar="PERCENT")
+    loading.add_argument("--max-invalid", type=float, default=MAX_INVALID_PERCENT, help="percent")
     results.add_argument("--output", help="a new folder for the result; without it, show some rows")
 
     for plain in (setup, check, backfill, unused):
@@ -182,7 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     command(mart).add_argument("--incremental", action="store_true")
     command(compact).add_argument("--months", type=int, nargs="+", metavar="YYYYMM")
     command(expire).add_argument("--now", type=datetime.fromisoformat, help="UTC unless it says")
-    command(replay).add_argument("--waive", nargs="+", required=True, choices=[r.name for r in RULES])
+    rules = [rule.name for rule in RULES]
+    command(replay).add_argument("--waive", nargs="+", required=True, choices=rules)
     command(sql, results).add_argument("statement")
     names = sorted(named_queries())
     command(query, results).add_argument("name", choices=names, metavar="name", help="%(choices)s")

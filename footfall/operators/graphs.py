@@ -128,7 +128,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(_downward(larger, other, F.least(node, least)))
         # Each node hands itself and its smaller neighbours to the least of them.
         smaller = with_group_totals(edges, ["node"], least=F.min(other))
-        edges = materialize(_downward(smaller, F.when(other == least, node).otherwise(other), least))
+        handed_over = F.when(other == least, node).otherwise(other)
+        edges = materialize(_downward(smaller, handed_over, least))
 
 
 def _downward(rows: DataFrame, one_end: Column, other_end: Column) -> DataFrame:

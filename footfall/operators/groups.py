@@ -20,13 +20,13 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join rows, which may have a hot key, to a table that was just aggregated to one row per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and
     the result of an aggregation by the join key does not. Rebalancing the table sees to that.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    return rows.join(table.hint("rebalance"), list(keys))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

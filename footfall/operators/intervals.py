@@ -1,9 +1,9 @@
-"""Selecting rows by their load time."""
+"""Selecting rows by time."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import MINUTE, shift_time, time_slot
+from footfall.functions.times import DAY, MINUTE, shift_time, time_slot
 
 RETENTION_YEARS = 3
 
@@ -13,6 +13,21 @@ def recent_rows(rows: DataFrame, stamp: str, now: Column, seconds: int) -> DataF
     return rows.where(F.col(stamp) >= shift_time(now, seconds=-seconds))
 
 
+def within_times_of(rows: DataFrame, others: DataFrame, time: str) -> DataFrame:
+    """Skip the rows that cannot share a time with any of the others.
+
+    For each four weeks the others' first and last time make a range. Those few ranges reach the
+    scan as a filter, so files and row groups outside them are not read.
+    """
+    micros = F.unix_micros(time)
+    spans = others.groupBy(time_slot(time, 28 * DAY)).agg(F.min(micros), F.max(micros)).collect()
+    ranges = [
+        f"`{time}` BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
+        for _, first, last in spans
+    ]
+    return rows.where(" OR ".join(ranges) or "false")
+
+
 def is_expired(stamp: str, now: Column, years: int = RETENTION_YEARS) -> Column:
     """Whether that many calendar years have passed since a row's stamp."""
     return shift_time(stamp, years=years) <= now

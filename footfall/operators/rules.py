@@ -1,6 +1,6 @@
 """The validation rules, and the routing of hits by them.
 
-Rules judge conformed rows before any cleaning, so ' ' is not an empty text. Accepting and
+Rules see conformed rows before any cleaning, so ' ' is not an empty text. Accepting and
 rejecting are not quite opposites: a row with an unknown flag value that breaks no rule is neither.
 """
 

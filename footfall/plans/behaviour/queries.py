@@ -12,6 +12,11 @@ def build_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.build_visits(distinct_views(Snapshot(spark, data_dir).silver))
 
 
+def campaign_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the visits that each campaign begins are, and how many end in a purchase."""
+    return visits.campaign_visits(Snapshot(spark, data_dir).silver)
+
+
 def page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, visitors, entries, exits and time spent for every page."""
     return visits.page_performance(distinct_views(Snapshot(spark, data_dir).silver))

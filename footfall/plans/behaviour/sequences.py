@@ -32,7 +32,8 @@ def goal_funnel(silver: DataFrame, within: int = DAY) -> DataFrame:
     so_far = Window.partitionBy(*visitor, BLOCK).orderBy(second)
     began = second
     for step in _FUNNEL:
-        attempts = attempts.withColumn(step, F.when(F.col(step) & (second - began <= within), began))
+        in_time = F.col(step) & (second - began <= within)
+        attempts = attempts.withColumn(step, F.when(in_time, began))
         began = F.max(step).over(so_far)
     return (
         attempts.groupBy(visitor)

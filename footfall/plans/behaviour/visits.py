@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import unique_users
+from footfall.functions.measures import is_paid, unique_users
 from footfall.functions.text import page_of
 from footfall.functions.times import MINUTE, seconds_between, time_slot
+from footfall.operators.dedup import replace_versions
 from footfall.operators.ordered import with_neighbours
 
 VISIT_GAP = 30 * MINUTE
@@ -53,6 +54,43 @@ def build_visits(views: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     )
 
 
+def campaign_visits(silver: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
+    """The length and outcome of visits, per campaign of their first view.
+
+    The mart counts hits under their own tags, which many visits lose after the first page. Here a
+    whole visit, and so its purchase, belongs to the campaign that began it.
+    """
+    stretches = (
+        replace_versions(silver)
+        .groupBy("user_id", visit_slot(gap))
+        .agg(
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+            F.count("*").alias("views"),
+            F.min(F.struct("event_time", "url", "utm_source", "utm_campaign")).alias("entry"),
+            F.bool_or(is_paid()).alias("paid"),
+        )
+    )
+    return (
+        number_visits(stretches, gap)
+        .groupBy("user_id", "visit_number")
+        .agg(
+            F.min("entry").alias("entry"),
+            F.sum("views").alias("views"),
+            seconds_between(F.min("started_at"), F.max("ended_at")).alias("seconds"),
+            F.bool_or("paid").alias("paid"),
+        )
+        .groupBy("entry.utm_source", "entry.utm_campaign")
+        .agg(
+            F.count("*").alias("visits"),
+            F.count_if(F.col("views") == 1).alias("single_view_visits"),
+            F.count_if("paid").alias("paying_visits"),
+            F.avg("views").alias("mean_views"),
+            F.avg("seconds").alias("mean_seconds"),
+        )
+    )
+
+
 def page_performance(views: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """Views, visitors, entries, exits and the mean time until the next view, per page."""
     time = F.col("event_time")
@@ -81,6 +119,7 @@ def top_paths(views: DataFrame, places: int = 100, gap: int = VISIT_GAP) -> Data
         .orderBy(best_first)
         .limit(places)
     )
+    # This window without a key sees only the rows that the limit has left.
     return best.select(F.row_number().over(Window.orderBy(best_first)).alias("place"), "*")
 
 

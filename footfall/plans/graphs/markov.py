@@ -51,8 +51,11 @@ def transitions(silver: DataFrame) -> DataFrame:
 def removal_effects(counts: DataFrame, matrix_states: int = MATRIX_STATES) -> DataFrame:
     """The chance of buying, with and without each source, from the counts of transitions."""
     counts = materialize(counts)
-    edges = with_group_totals(counts, ["source"], total=F.sum("count"))
-    edges = edges.where(F.col("target") != LOST).selectExpr("source", "target", "count / total share")
+    edges = (
+        with_group_totals(counts, ["source"], total=F.sum("count"))
+        .where(F.col("target") != LOST)
+        .selectExpr("source", "target", "count / total AS share")
+    )
     states = counts.select("source").distinct()
     few_states = [state for (state,) in states.take(matrix_states + 1)]
     if len(few_states) <= matrix_states:

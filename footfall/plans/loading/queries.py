@@ -80,6 +80,15 @@ def write_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_log.read()
 
 
+def audit_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit on demand of all that was stamped from five minutes before bronze's last load on."""
+    snapshot = Snapshot(spark, data_dir)
+    (last_load,) = snapshot.bronze.agg(F.max(F.unix_micros("_ingestion_time"))).first()
+    layers = snapshot.bronze, snapshot.silver, snapshot.quarantine
+    now = F.timestamp_micros(F.lit(last_load).cast("bigint"))
+    return audit.with_gate_status(audit.audit_recent(*layers, "on_demand", None, now))
+
+
 def quality_gate(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:
     """Pass or fail every earlier run, over its window and over its own rows."""
     snapshot = Snapshot(spark, data_dir)

@@ -35,11 +35,11 @@ def replay(
     held = quarantine.read()
     added = _append_missing_views(silver, held.where(passes))
     quarantine.rewrite(lambda rows: rows.where(~passes), quarantine.months_of(held.where(passes)))
-    rows = union_all(held.select("event_time", passes.alias("released")), added.select("event_time"))
+    rows = union_all(held.withColumn("released", passes), added.select("event_time", "copies"))
     return rows.groupBy(event_day("event_time").alias("event_day")).agg(
         F.count_if("released").alias("released_rows"),
         F.count_if(~F.col("released")).alias("remaining_rows"),
-        F.count_if(F.col("released").isNull()).alias("new_views"),
+        F.count("copies").alias("new_views"),
     )
 
 

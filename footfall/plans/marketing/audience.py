@@ -56,7 +56,8 @@ def top_referrers(silver: DataFrame, places: int = 20) -> DataFrame:
         .groupBy("site", "referrer")
         .agg(measures.unique_users().alias("visitors"), F.count("*").alias("views"))
     )
-    best = top_per_group(counts, ["site"], [F.desc("visitors"), F.desc("views"), "referrer"], places)
+    best_first = [F.desc("visitors"), F.desc("views"), "referrer"]
+    best = top_per_group(counts, ["site"], best_first, places)
     return best.select("site", "place", "referrer", "visitors", "views")
 
 

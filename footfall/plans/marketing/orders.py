@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import measures
+from footfall.functions.times import DAY, HOUR, seconds_between
 from footfall.operators.dedup import latest_per_key
 from footfall.operators.groups import value_counts
 from footfall.operators.ordered import running
@@ -53,6 +54,25 @@ def ledger(hits: DataFrame) -> DataFrame:
     )
 
 
+def purchase_delays(silver: DataFrame) -> DataFrame:
+    """Per source that first brought them, how many visitors buy and how soon after arriving.
+
+    It shows how long a campaign must be given before its conversions can be judged.
+    """
+    first_order = F.min(F.when(measures.is_paid() & measures.has_order_id(), F.col("event_time")))
+    visitors = silver.groupBy("user_id").agg(
+        F.min(F.struct("event_time", "utm_source"))["utm_source"].alias("first_source"),
+        seconds_between(F.min("event_time"), first_order).alias("delay"),
+    )
+    limits = {"within_hour": HOUR, "within_day": DAY, "within_week": 7 * DAY}
+    return visitors.groupBy("first_source").agg(
+        F.count("*").alias("visitors"),
+        F.count("delay").alias("buyers"),
+        *[F.count_if(F.col("delay") <= limit).alias(name) for name, limit in limits.items()],
+        (F.avg("delay") / DAY).alias("mean_days"),
+    )
+
+
 def buyer_scores(all_orders: DataFrame) -> DataFrame:
     """Grade each buyer from 1 to 5 on recency, frequency and spending, by the share below them.
 

@@ -62,6 +62,11 @@ def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.ledger(current_hits(Snapshot(spark, data_dir).silver))
 
 
+def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon the visitors whom each source first brought place their first order."""
+    return orders.purchase_delays(Snapshot(spark, data_dir).silver)
+
+
 def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's grades for recency, frequency and spending."""
     return orders.buyer_scores(orders.orders(Snapshot(spark, data_dir).silver))

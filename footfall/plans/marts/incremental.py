@@ -5,7 +5,7 @@ for an older hit, or take over an id from a hit of another month. So the work is
 that new rows touch, not by a range of dates. Every step recomputes from silver and may be repeated.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.operators.dedup import current_hits
+from footfall.operators.intervals import within_times_of
 from footfall.plans.marts.marketing_mart import MART_INPUTS, MART_KEY, marketing_mart
-from footfall.schemas import MARKETING_MART, SILVER, VIEW_KEY
+from footfall.schemas import MARKETING_MART, SILVER
 from footfall.sources.changelog import KeyedTable
 from footfall.sources.locations import Location
 from footfall.sources.scratch import materialize
@@ -22,6 +23,7 @@ from footfall.sources.tables import Layout, Marks, Table
 from footfall.sources.warehouse import Warehouse
 
 _MEASURES = [name for name in MARKETING_MART.names if name not in MART_KEY]
+_MOMENT = ["user_id", "event_time"]
 _SILVER_FOLDERS = "silver_folders"
 
 
@@ -49,12 +51,12 @@ class CurrentHitsTable:
         if new_rows is None or not self.stored.table.exists():
             self.stored.replace(current_hits(silver), marks)
             return None
-        view = list(VIEW_KEY)
-        touched_ids = materialize(_matching(silver, new_rows, view).select("watch_id").distinct())
-        rivals = _matching(silver, touched_ids, ["watch_id"])
-        rivals = materialize(rivals.select(*view, "watch_id", "event_date").distinct())
-        winners = current_hits(_matching(silver, rivals, view))
-        self.stored.merge(_matching(winners, touched_ids, ["watch_id"]), rivals, marks)
+        touched_ids = materialize(_versions_of(new_rows, silver).select("watch_id").distinct())
+        # An id has no time limit, so this alone scans all of silver, for four narrow columns.
+        rivals = silver.select(*_MOMENT, "watch_id", "event_date")
+        rivals = materialize(rivals.join(touched_ids, "watch_id", "left_semi").distinct())
+        winners = current_hits(_versions_of(rivals, silver))
+        self.stored.merge(winners.join(touched_ids, "watch_id", "left_semi"), rivals, marks)
         return rivals
 
 
@@ -111,8 +113,10 @@ def _apply(mart: Table, changes: DataFrame, marks: Marks | None) -> None:
     )
 
 
-def _matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(others.select(*key), list(key), "left_semi")
+def _versions_of(rows: DataFrame, silver: DataFrame) -> DataFrame:
+    """The silver rows with the visitor and time of any of the rows: all versions of their views."""
+    nearby = within_times_of(silver, rows, "event_time")
+    return nearby.join(rows.select(_MOMENT).distinct(), _MOMENT, "left_semi")
 
 
 def _on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:

@@ -94,5 +94,4 @@ def _current_hits_by_report(versions: DataFrame) -> DataFrame:
         return report.between(F.col("since"), F.col("until"))
 
     reports = F.explode(F.filter(F.array_append("days", _FINAL_REPORT), takes_part))
-    entries = ranked.select("watch_id", "event_date", "param_price", "merit", reports.alias("report"))
-    return latest_per_key(entries, ["watch_id", "report"], ["merit"])
+    return latest_per_key(ranked.withColumn("report", reports), ["watch_id", "report"], ["merit"])

@@ -37,7 +37,8 @@ def learn_and_score(
         numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features"
     )
     examples = training.withColumns({**features, "label": F.col(label).cast("double")})
-    examples = materialize(examples.groupBy(*features, "label").count())
+    example = [*features, "label"]
+    examples = materialize(examples.groupBy(example).count().sortWithinPartitions(example))
     total, positives = examples.agg(F.sum("count"), F.expr("sum(count * label)")).first()
     if not positives or positives == total:
         return scored.withColumn("score", F.lit(1.0 if positives else 0.0))
@@ -89,7 +90,8 @@ def bounce_scores(hits: DataFrame, is_training: Column) -> DataFrame:
         )
     )
     training, later = arrivals.where("is_training"), arrivals.where("NOT is_training")
-    scored = learn_and_score(training, later, "bounced", _categories(*known_on_arrival), penalty=20.0)
+    features = _categories(*known_on_arrival)
+    scored = learn_and_score(training, later, "bounced", features, penalty=20.0)
     return scored.select("watch_id", "bounced", "score")
 
 

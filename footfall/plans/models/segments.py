@@ -1,6 +1,7 @@
 """Visitor segments by how much visitors browse, return and buy."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from functools import partial
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from footfall.concurrency import map_in_parallel
 from footfall.functions.measures import is_paid, reaches
 from footfall.operators.groups import union_all
+from footfall.plans.models.clustering import fit_kmeans
 from footfall.schemas import CART_GOAL
 from footfall.sources.scratch import materialize
 
@@ -39,14 +41,11 @@ def segment_visitors(activity: DataFrame, segments: int = 5) -> DataFrame:
     activity = materialize(activity)
     point = array_to_vector(F.array([F.log1p(name) for name in ACTIVITY])).alias("features")
     points = materialize(activity.groupBy(*ACTIVITY).count()).select(point, "count")
-    if points.isEmpty():
+    fit = partial(fit_kmeans, points, segments, weightCol="count", maxIter=300, tol=1e-6)
+    fits = map_in_parallel(activity.sparkSession, lambda seed: fit(seed=seed), _SEEDS)
+    if not any(fits):
         return activity.withColumn("segment", F.lit(0))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", seed=seed, maxIter=300, tol=1e-6).fit(points)
-
-    fits = map_in_parallel(activity.sparkSession, fit, _SEEDS)
-    model = min(fits, key=lambda candidate: candidate.summary.trainingCost)
+    model = min(filter(None, fits), key=lambda candidate: candidate.summary.trainingCost)
     sizes = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
     segment = F.lit([sorted(sizes).index(size) for size in sizes])[F.col("prediction")]
     clustered = model.transform(activity.select("*", point))

@@ -5,7 +5,6 @@ on one theme bring visitors to the same parts of a site. So each word is describ
 of its landing pages, the words are clustered, and a phrase joins the topic that its words favour.
 """
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from footfall.functions.measures import total_bounces, unique_users
 from footfall.functions.text import page_of, terms_of
 from footfall.operators.groups import most_frequent, top_per_group, with_group_totals
 from footfall.plans.marketing.campaigns import entry_phrases
+from footfall.plans.models.clustering import fit_kmeans
 from footfall.sources.scratch import materialize
 
 # Subjects are hashed into this many dimensions. Words are rows, so there can be any number of them.
@@ -54,7 +54,7 @@ def phrase_topics(hits: DataFrame, topics: int = 24) -> DataFrame:
 
 
 def _subject() -> Column:
-    """The last part of the landing page's address that has no digit, such as a catalogue section."""
+    """The last part of the landing page's address without a digit, such as a shop section."""
     return F.regexp_extract(page_of("url"), r"(?s)^.*/([^/0-9]++)(?:/|\z)", 1)
 
 
@@ -64,26 +64,25 @@ def _word_vectors(arrivals: DataFrame) -> DataFrame:
     uses = arrivals.select(dimension, F.explode(terms_of("phrase")).alias("term"))
     counts = materialize(uses.groupBy("term", "dimension").count())
     entry = F.struct("dimension", F.col("count") / F.sqrt("total"))
+    weights = F.map_from_entries(F.collect_list(entry))
     words = (
         with_group_totals(counts, ["dimension"], total=F.sum("count"))
         .groupBy("term")
-        .agg(F.sum("count").alias("uses"), F.map_from_entries(F.collect_list(entry)).alias("weights"))
+        .agg(F.sum("count").alias("uses"), weights.alias("weights"))
     )
     dense = F.transform(
         F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1)),
         lambda number: F.coalesce(F.col("weights")[number], F.lit(0.0)),
     )
     vectors = words.select("term", "uses", array_to_vector(dense).alias("raw"))
-    return materialize(Normalizer(inputCol="raw", outputCol="features").transform(vectors).drop("raw"))
+    to_unit_length = Normalizer(inputCol="raw", outputCol="features")
+    return materialize(to_unit_length.transform(vectors).drop("raw"))
 
 
 def _cluster(vectors: DataFrame, topics: int) -> DataFrame:
     """Each word's topic and its ``focus``: near 1 if it leads to one subject, low if to all."""
-    if vectors.isEmpty():
-        clustered = vectors.withColumn("topic", F.lit(0))
-    else:
-        learner = KMeans(k=topics, distanceMeasure="cosine", predictionCol="topic", seed=1)
-        clustered = learner.fit(vectors).transform(vectors)
+    model = fit_kmeans(vectors, topics, distanceMeasure="cosine", predictionCol="topic", seed=1)
+    clustered = model.transform(vectors) if model else vectors.withColumn("topic", F.lit(0))
     focus = F.array_max(vector_to_array("features")) ** 2 * F.col("uses") / (F.col("uses") + 1)
     return clustered.select("term", "uses", "topic", focus.alias("focus"))
 

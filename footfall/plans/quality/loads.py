@@ -25,6 +25,29 @@ def layer_shares(bronze: DataFrame, silver: DataFrame, quarantine: DataFrame) ->
     )
 
 
+def freshness(hits: DataFrame, stale_after: int = DAY) -> DataFrame:
+    """When each origin last reached each ``layer``, and the longest pause between its loads.
+
+    An origin is stale if it trails the newest load of any layer by over ``stale_after`` seconds.
+    """
+    feed = ["layer", "_source_system"]
+    loads = materialize(hits.groupBy(*feed, "loaded_at").count())
+    previous = F.lag("loaded_at").over(Window.partitionBy(feed).orderBy("loaded_at"))
+    newest = loads.agg(F.max("loaded_at")).scalar()
+    return (
+        loads.withColumn("pause", seconds_between(previous, "loaded_at"))
+        .groupBy(feed)
+        .agg(
+            F.count("*").alias("loads"),
+            F.sum("count").alias("row_count"),
+            F.max("loaded_at").alias("last_loaded_at"),
+            F.max("pause").alias("longest_pause"),
+        )
+        .withColumn("seconds_behind", seconds_between("last_loaded_at", newest))
+        .withColumn("is_stale", F.col("seconds_behind") > stale_after)
+    )
+
+
 def reconcile(
     bronze: DataFrame, silver: DataFrame, quarantine: DataFrame, rules: Sequence[Rule] = RULES
 ) -> DataFrame:

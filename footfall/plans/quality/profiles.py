@@ -14,7 +14,7 @@ DRIFT_COLUMNS = ("os", "user_agent", "is_mobile", "region_id", "trafic_source_id
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Cardinality, empty values, commonest value and greatest length of integer and text columns."""
+    """Cardinality, empty rows, commonest value and greatest length of integer and text columns."""
     integers = [f.name for f in rows.schema if isinstance(f.dataType, T.IntegralType)]
     texts = [f.name for f in rows.schema if isinstance(f.dataType, T.StringType)]
     is_empty = F.col("value") == F.when(F.col("column_name").isin(integers), "0").otherwise("")

@@ -7,6 +7,7 @@ from footfall.operators.dedup import current_hits
 from footfall.operators.rules import unrouted_rows
 from footfall.plans.quality import data_tests, loads, profiles, validation
 from footfall.sources.snapshot import Snapshot
+from footfall.sources.warehouse import STAMPS, stack_layers
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +75,12 @@ def layer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.layer_shares(snapshot.bronze, snapshot.silver, snapshot.quarantine)
 
 
+def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recently and how regularly each origin has fed each layer."""
+    snapshot = Snapshot(spark, data_dir)
+    return loads.freshness(stack_layers(**{layer: snapshot.layer(layer) for layer in STAMPS}))
+
+
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether silver and quarantine hold what bronze implies, per hour of loading."""
     snapshot = Snapshot(spark, data_dir)

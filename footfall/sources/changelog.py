@@ -44,8 +44,8 @@ class KeyedTable(ChangeLog):
     def __init__(
         self, location: Location, layout: Layout, key: Sequence[str], fold_every: int = FOLD_EVERY
     ):
-        bookkeeping = [T.StructField(_SEQUENCE, T.LongType()), T.StructField(_PRESENT, T.BooleanType())]
-        stored = replace(layout, schema=T.StructType([*layout.schema, *bookkeeping]))
+        schema = T.StructType(list(layout.schema)).add(_SEQUENCE, "long").add(_PRESENT, "boolean")
+        stored = replace(layout, schema=schema)
         super().__init__(Table(location, stored), key, fold_every)
 
     def read(

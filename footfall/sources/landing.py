@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from footfall.concurrency import map_in_parallel
 from footfall.operators.conform import BAD_VALUE_MESSAGE, SchemaMismatch, check_sent_columns
 from footfall.schemas import LANDING
+from footfall.sources.literals import literal_rows
 from footfall.sources.locations import Location
 from footfall.sources.scratch import new_folder
 
@@ -55,13 +56,15 @@ class LandingFolder:
     """Waiting files are named by their path within the folder and end in '.parquet'.
 
     A folder with such a name, as Spark itself writes them, counts as one file. Loaded files are
-    moved to the archive, never deleted; by default that is the subfolder ``_archive``.
+    moved to an archive on the same file system, never deleted. By default that is the folder
+    ``<path>_archive`` or, if ``path`` is the root of a bucket, its subfolder ``_archive``.
     """
 
     def __init__(self, spark: SparkSession, path: object, archive: object | None = None):
         self.spark = spark
         self.location = Location(spark, path)
-        self.archive_location = Location(spark, archive or self.location / "_archive")
+        ending = "/_archive" if self.location.absolute == "/" else "_archive"
+        self.archive_location = Location(spark, archive or f"{self.location}{ending}")
 
     def waiting(self) -> list[str]:
         """The names of all waiting files, in subfolders too, in code-point order."""
@@ -139,8 +142,8 @@ class LandingFolder:
         if not names:
             return
         staging = new_folder(self.spark, "delivery")
-        number = F.array_position(F.lit(list(names)), F.col("file_name"))
-        numbered = rows.withColumn("number", number).where("number > 0").drop("file_name")
+        numbers = literal_rows(self.spark, enumerate(names), "number int, file_name string")
+        numbered = rows.join(numbers, "file_name").drop("file_name")
         numbered.hint("rebalance", "number").write.partitionBy("number").parquet(staging.path)
 
         def publish(entry: tuple[int, str]) -> None:
@@ -151,7 +154,7 @@ class LandingFolder:
             parts = _parts(folder)
             (folder / parts[0] if len(parts) == 1 else folder).move_to(self.location / name)
 
-        map_in_parallel(self.spark, publish, enumerate(names.values(), start=1))
+        map_in_parallel(self.spark, publish, enumerate(names.values()))
 
 
 def _parts(folder: Location) -> list[str]:

@@ -8,8 +8,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """Rows with the columns of a DDL text. Handed over as Arrow, they need no Python worker."""
-    schema = T.StructType.fromDDL(columns)
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], columns: T.StructType | str
+) -> DataFrame:
+    """Rows with the given columns. Handed over as Arrow, they need no Python worker."""
+    schema = T.StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -22,12 +22,9 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
-    def _java_class(self, name: str):
-        return getattr(self.spark._jvm, name)
-
     @cached_property
     def hadoop_path(self):
-        return self._java_class("org.apache.hadoop.fs.Path")(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/")
 
     @cached_property
     def file_system(self):

@@ -15,10 +15,10 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.times import month_key
+from footfall.sources.literals import literal_rows
 from footfall.sources.locations import Location
 
 MONTH = "event_month"
@@ -81,8 +81,7 @@ class Table:
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         schema = self.layout.schema
         if not folders:
-            blank = [F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
-            return self.spark.range(0).select(blank).limit(0)
+            return literal_rows(self.spark, [], schema)
         paths = [(self.location / "data" / folder).literal for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -126,7 +125,7 @@ class Table:
         """Write rows to new folders, which are not part of the table until they are committed.
 
         Rebalancing by day gathers small days and splits large ones, so files are of even size and
-        a large table's files hold one day each. Rows that come grouped by time can skip that shuffle.
+        a large table's files hold a day each. Rows that come grouped by time can skip the shuffle.
         """
         name = uuid.uuid4().hex
         target = self.location / "data" / name

@@ -18,6 +18,15 @@ STAMPS = {"bronze": "_ingestion_time", "silver": "_processed_time", "quarantine"
 EXPIRING_LAYERS = ("silver", "quarantine")
 
 
+def stack_layers(**layers: DataFrame) -> DataFrame:
+    """The rows of the named layers together, with their ``layer`` and stamp ``loaded_at``."""
+    labelled = [
+        rows.withColumns({"layer": F.lit(name), "loaded_at": F.col(STAMPS[name])})
+        for name, rows in layers.items()
+    ]
+    return union_all(*labelled)
+
+
 class Warehouse:
     """Bronze holds all hits as sent, silver the accepted ones cleaned, quarantine the rejected."""
 
@@ -41,12 +50,8 @@ class Warehouse:
         return {**self.layers, "audit_log": self.audit_log, "marketing_mart": self.marketing_mart}
 
     def all_hits(self) -> DataFrame:
-        """The rows of all three layers, with their ``layer`` and their stamp as ``loaded_at``."""
-        layers = [
-            table.read().withColumns({"layer": F.lit(name), "loaded_at": F.col(STAMPS[name])})
-            for name, table in self.layers.items()
-        ]
-        return union_all(*layers)
+        """The rows of all three layers, as :func:`stack_layers` gives them."""
+        return stack_layers(**{name: table.read() for name, table in self.layers.items()})
 
     def setup(self) -> None:
         """Create the tables that are missing and recreate bronze empty; others keep their rows."""

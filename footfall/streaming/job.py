@@ -63,7 +63,9 @@ class StreamJob(ABC):
             self.apply(changes, {_LAST_BATCH: batch_id})
 
 
-def start_query(writer: DataStreamWriter, checkpoint: Location, every: str | None) -> StreamingQuery:
+def start_query(
+    writer: DataStreamWriter, checkpoint: Location, every: str | None
+) -> StreamingQuery:
     """Start a query that polls at an interval or, without one, ends when it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()

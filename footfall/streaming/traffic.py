@@ -1,5 +1,7 @@
 """Live figures over time windows: the share of invalid rows, and views and visitors per site."""
 
+from datetime import UTC
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from footfall.streaming.job import StreamJob, first_seen_now, with_batch_time
 
 
 class QualityAlerts(StreamJob):
-    """Watches bronze rows and alerts for each five minutes of loading with too many invalid ones."""
+    """Alerts for each five minutes of loading in which too many bronze rows are invalid."""
 
     def __init__(self, location: Location, options: LoadOptions | None = None):
         self.options = options or LoadOptions()
@@ -46,7 +48,8 @@ class QualityAlerts(StreamJob):
         """Alerts go out before the commit, so a stop can repeat one but not lose it."""
         changes = materialize(changes)
         for window in changes.where("alert").toLocalIterator():
-            detail = f"{window.invalid_percent}% invalid in the window from {window.window_start}"
+            start = window.window_start.astimezone(UTC)
+            detail = f"{window.invalid_percent}% invalid in the window from {start}"
             self.options.on_alert(Alert("quality_gate", window["_source_system"], detail))
         self.windows.merge(changes, marks=marks)
 

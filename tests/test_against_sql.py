@@ -20,6 +20,7 @@ STATEMENTS = {
     loading.route_to_silver: "accepted_landing_hits",
     loading.route_to_quarantine: "rejected_landing_hits",
     loading.write_audit_log: "run_audits",
+    loading.audit_latest_load: "latest_load_audit",
     loading.quality_gate: "run_verdicts",
     loading.resume_ingest_after_stop: "rows_per_loaded_file",
     loading.setup_warehouse: "layers_after_setup",
@@ -48,6 +49,7 @@ STATEMENTS = {
     quality.profile_bronze_columns: "column_profiles",
     quality.landing_drift: "drift_from_history",
     quality.layer_shares: "layer_shares",
+    quality.load_freshness: "load_freshness",
     quality.reconcile_layers: "layers_per_load_hour",
     quality.double_loads: "repeated_loads",
     quality.late_arrivals: "arrival_delays",
@@ -62,10 +64,12 @@ STATEMENTS = {
     marketing.cohort_retention: "cohort_retention",
     marketing.traffic_anomalies: "traffic_anomalies",
     marketing.order_ledger: "order_ledger",
+    marketing.time_to_purchase: "purchase_delays",
     marketing.buyer_value_scores: "buyer_scores",
     marketing.last_touch_attribution: "last_touches",
     marketing.linear_attribution: "linear_credits",
     behaviour.build_visits: "visits",
+    behaviour.campaign_visits: "campaign_visits",
     behaviour.page_performance: "page_performance",
     behaviour.top_page_paths: "top_paths",
     behaviour.goal_funnel: "goal_funnel",

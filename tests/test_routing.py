@@ -127,9 +127,9 @@ def test_missing_and_inconvertible_columns_are_named(spark, tmp_path):
 
 
 def test_cleaning_recomputes_day_and_domains(spark):
-    raw = hit(DAY - 1, event_date=date(2024, 2, 2), url_domain="stale", utm_source=" Mail ")
-    cleaned = clean_hits(bronze_frame(spark, [raw])).select("event_date", "url_domain", "utm_source")
-    assert rows_of(cleaned) == [(date(2024, 2, 1), "shop.example", "mail")]
+    raw = hit(DAY - 1, event_date=date(2024, 2, 2), url_domain="stale", utm_source=" Ad ")
+    row = clean_hits(bronze_frame(spark, [raw])).first()
+    assert (row.event_date, row.url_domain, row.utm_source) == (START.date(), "shop.example", "ad")
 
 
 def test_a_replaced_row_does_not_supersede_an_earlier_hit(spark):

@@ -32,8 +32,8 @@ def silver(spark, warehouse):
 
 def test_files_are_split_by_month_and_sorted(silver):
     (february,) = Path(silver.location.path).glob(f"data/*/event_month={FEBRUARY}/*.parquet")
-    stored = pq.read_table(february).to_pylist()
-    assert [(row["user_id"], row["event_time"].second) for row in stored] == [(1, 9), (2, 1), (2, 5)]
+    times = pq.read_table(february)["event_time"].to_pylist()
+    assert [time.second for time in times] == [9, 1, 5]
     assert silver.read([MARCH]).count() == 1
 
 
