@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # a host of thousands of labels cannot overflow the regex stack, and \z is used because Java's $
 # also matches before a final line feed.
 _HOST = (
-    r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?"
+    r"^(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?"
     r"([A-Za-z0-9_-]++(?:[.][A-Za-z0-9_-]++)++)(?:[:/?#]|\z)"
 )
 _HOME_PAGE = r"^https?://[^/]+/?\z"

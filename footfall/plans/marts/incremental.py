@@ -8,7 +8,7 @@ that new rows touch, not by a range of dates. Every step recomputes from silver
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,9 @@ from footfall.sources.scratch import materialize
 from footfall.sources.tables import Layout, Marks, Table
 from footfall.sources.warehouse import Warehouse
 
+# Some days, or None for all.
+Days = Collection[date] | None
+
 _MEASURES = [name for name in MARKETING_MART.names if name not in MART_KEY]
 _MOMENT = ["user_id", "event_time"]
 _SILVER_FOLDERS = "silver_folders"
@@ -36,10 +39,8 @@ class CurrentHitsTable:
         schema = T.StructType([f for f in SILVER if f.name in key or f.name in columns])
         self.stored = KeyedTable(location, Layout(schema, "event_date", ("event_date",)), key)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        if days is None:
-            return self.stored.read()
-        return self.stored.read(lambda log: _on_days(log, days), _months_of(days))
+    def read(self, days: Days = None) -> DataFrame:
+        return self.stored.read(lambda log: log.where(_is_on(days)), _months_of(days))
 
     def update(
         self, silver: DataFrame, new_rows: DataFrame | None, marks: Marks | None = None
@@ -79,16 +80,16 @@ class IncrementalMart:
     def update(
         self, silver: DataFrame, new_rows: DataFrame | None, marks: Marks | None = None
     ) -> DataFrame:
-        """Recompute the days that new rows affect, apply the differences and return them."""
+        """Recompute the days that new rows affect and return how their groups have changed.
+
+        Other days of the same months are carried over, and other months keep their files.
+        """
         affected = self.hits.update(silver, new_rows)
-        if affected is None:
-            before, hits = self.table.read(), self.hits.read()
-        else:
-            days = [day for (day,) in affected.select("event_date").distinct().collect()]
-            before, hits = _on_days(self.table.read(_months_of(days)), days), self.hits.read(days)
-        changes = materialize(mart_changes(before, marketing_mart(hits)))
-        _apply(self.table, changes, marks)
-        return changes
+        days = None if affected is None else _days_of(affected)
+        months, is_affected = _months_of(days), _is_on(days)
+        before, recomputed = self.table.read(months), marketing_mart(self.hits.read(days))
+        self.table.rewrite(lambda rows: rows.where(~is_affected).union(recomputed), months, marks)
+        return mart_changes(before, self.table.read(months))
 
 
 def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -103,25 +104,19 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _apply(mart: Table, changes: DataFrame, marks: Marks | None) -> None:
-    """Months without a change keep their files; in the others, unchanged rows are carried over."""
-    upserts = changes.where("change_kind <> 'delete'").drop("change_kind")
-    mart.rewrite(
-        lambda rows: rows.join(changes, list(MART_KEY), "left_anti").unionByName(upserts),
-        mart.months_of(changes),
-        marks,
-    )
-
-
 def _versions_of(rows: DataFrame, silver: DataFrame) -> DataFrame:
     """The silver rows with the visitor and time of any of the rows: all versions of their views."""
     nearby = within_times_of(silver, rows, "event_time")
     return nearby.join(rows.select(_MOMENT).distinct(), _MOMENT, "left_semi")
 
 
-def _on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
-    return rows.where(F.col("event_date").isin(list(days)))
+def _days_of(rows: DataFrame) -> list[date]:
+    return [day for (day,) in rows.select("event_date").distinct().collect()]
+
+
+def _is_on(days: Days) -> Column:
+    return F.lit(True) if days is None else F.col("event_date").isin(list(days))
 
 
-def _months_of(days: Collection[date]) -> set[int]:
-    return {day.year * 100 + day.month for day in days}
+def _months_of(days: Days) -> set[int] | None:
+    return None if days is None else {day.year * 100 + day.month for day in days}

@@ -104,9 +104,9 @@ class LandingFolder:
         scans = [self.spark.read.schema(schema).parquet(*group) for schema, group in paths.items()]
         return [scan.withColumn("file_name", self._file_name()) for scan in scans]
 
-    def stream_hits(self) -> DataFrame:
-        """The sent columns and ``file_name`` as a stream, one physical file per batch."""
-        reader = self.spark.readStream.schema(LANDING).options(
+    def stream_hits(self, schema: T.StructType = LANDING) -> DataFrame:
+        """The sent columns and ``file_name`` as a stream, one file or part of one per batch."""
+        reader = self.spark.readStream.schema(schema).options(
             pathGlobFilter=f"*{SUFFIX}",
             recursiveFileLookup=True,
             maxFilesPerTrigger=1,
@@ -114,17 +114,14 @@ class LandingFolder:
             maxFileAge="36500d",
             ignoreMissingFiles=True,
         )
-        return reader.parquet(self.location.literal).withColumn("file_name", self._relative_path())
+        return reader.parquet(self.location.literal).withColumn("file_name", self._file_name())
 
-    def _relative_path(self) -> Column:
-        """The path of a row's physical file within this folder."""
+    def _file_name(self) -> Column:
+        """A row's landing file: the file that it is read from, or the folder of that part."""
         encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
         path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(self.location.absolute.rstrip("/")) + 2))
-
-    def _file_name(self) -> Column:
-        """The landing file of a row: its physical file, or the folder that this is a part of."""
-        return F.regexp_extract(self._relative_path(), r"(?s)^.*?\.parquet(?=/|\z)", 0)
+        relative = F.substr(path, F.lit(len(self.location.absolute.rstrip("/")) + 2))
+        return F.regexp_extract(relative, r"(?s)^.*?\.parquet(?=/|\z)", 0)
 
     def archive(self, name: str, run_id: str) -> None:
         """Move a loaded file to ``<archive>/<run id>/<name>``, unless that run has done so."""
@@ -138,6 +135,8 @@ class LandingFolder:
         A name without rows gives a file without rows. A file too large for one task becomes a
         folder of parts. Files are written out of sight and appear complete.
         """
+        if outside := [name for name in names.values() if ".." in name.split("/")]:
+            raise ValueError(f"file names lead out of the landing folder: {outside}")
         self.location.make_folder()
         if not names:
             return

@@ -43,6 +43,9 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def is_folder(self) -> bool:
+        return self.file_system.getFileStatus(self.hadoop_path).isDirectory()
+
     def entries(self) -> dict[str, bool]:
         """Map each name in this folder to whether it is a folder; empty if there is no folder."""
         if not self.exists():

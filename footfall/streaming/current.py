@@ -26,7 +26,7 @@ class LatestHits(StreamJob):
         super().__init__(location, self.hits.stored.table)
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
-        new_rows = self.seen.append(changes)
+        new_rows = self.seen.append(changes, rebalance=False)
         self.hits.update(self.seen.read(), new_rows, marks)
 
     def read(self) -> DataFrame:
@@ -42,7 +42,7 @@ class LiveMart(StreamJob):
         super().__init__(location, self.mart.table)
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
-        new_rows = self.seen.append(changes)
+        new_rows = self.seen.append(changes, rebalance=False)
         self.mart.update(self.seen.read(), new_rows, marks)
 
     def read(self) -> DataFrame:

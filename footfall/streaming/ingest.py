@@ -1,10 +1,12 @@
 """The load job as a file stream."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.plans.loading.ingest import IngestJob
 from footfall.plans.loading.loader import Alert, LoadOptions
+from footfall.schemas import LANDING
 from footfall.sources.landing import SPARK_ERRORS, LandingFolder, SoundFile, file_fault
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.job import start_query
@@ -17,40 +19,50 @@ def start_ingest(
     warehouse: Warehouse,
     options: LoadOptions | None = None,
     every: str | None = POLL_INTERVAL,
+    schema: T.StructType = LANDING,
 ) -> StreamingQuery:
     """Load, audit, gate and archive each file as it arrives, one file per batch.
 
     The checkpoint lies in the warehouse, and a restart first finishes the load that was under way.
-    With ``every=None`` the stream ends when no file is left.
+    With ``every=None`` the stream ends when no file is left. All files must have the types of
+    ``schema``. Spark offers each name only once, so a file that comes again under a name that was
+    loaded or refused before waits for the batch job.
     """
     IngestJob(landing, warehouse, options).resume()
+    examined: set[str] = set()
 
     def on_batch(rows: DataFrame, _batch_id: int) -> None:
-        route_batch(IngestJob(landing, warehouse, options), rows)
+        job = IngestJob(landing, warehouse, options)
+        if not route_batch(job, rows):
+            _load_empty_files(job, examined)
 
-    writer = landing.stream_hits().writeStream.foreachBatch(on_batch)
+    writer = landing.stream_hits(schema).writeStream.foreachBatch(on_batch)
     return start_query(writer, warehouse.location / "ingest_checkpoint", every)
 
 
-def route_batch(job: IngestJob, rows: DataFrame) -> None:
-    """Load the file that a batch was read from, unless it was loaded and archived before."""
+def route_batch(job: IngestJob, rows: DataFrame) -> str | None:
+    """Load the file of a batch, unless it is archived already; return its name if rows tell it."""
     try:
         first = rows.select("file_name").first()
     except SPARK_ERRORS as error:
         if not file_fault(error):
             raise
         job.loader.options.on_alert(Alert("refused_file", job.landing.location.path, str(error)))
-        return
+        return None
     if first is None:
-        _load_empty_files(job)
-    elif job.landing.holds(first.file_name):
-        job.load_file_rows(first.file_name, rows)
+        return None
+    if job.landing.holds(first.file_name):
+        # A batch has only one part of a folder, and the whole folder is to be one run.
+        is_whole = not (job.landing.location / first.file_name).is_folder()
+        job.load_file(first.file_name, rows if is_whole else None)
+    return first.file_name
 
 
-def _load_empty_files(job: IngestJob) -> None:
+def _load_empty_files(job: IngestJob, examined: set[str]) -> None:
     """A batch without rows does not tell its file, which needs its audit row all the same."""
-    for file in job.landing.check(job.landing.waiting()):
-        if isinstance(file, SoundFile):
-            (rows,) = job.landing.scan_hits([file])
-            if rows.isEmpty():
-                job.load_file_rows(file.file_name, rows)
+    waiting = job.landing.waiting()
+    for file in job.landing.check([name for name in waiting if name not in examined]):
+        if isinstance(file, SoundFile) and job.landing.scan_hits([file])[0].isEmpty():
+            job.load_file(file.file_name)
+    examined.clear()
+    examined.update(waiting)

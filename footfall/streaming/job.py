@@ -29,6 +29,9 @@ class StreamJob(ABC):
     stop, the job sees that number and counts nothing twice.
     """
 
+    # The columns of the stream that the job reads.
+    inputs: tuple[str, ...] = ("*",)
+
     def __init__(self, location: Location, output: Table):
         self.location = location
         self.output = output

@@ -25,6 +25,8 @@ _CLOCK = "latest_event_second"
 class LiveVisits(StreamJob):
     """Visits that grow as views arrive; a late view can join two of them into one."""
 
+    inputs = (*VIEW_KEY, "goals_reached")
+
     def __init__(self, location: Location, gap: int = VISIT_GAP):
         self.gap = gap
         schema = T.StructType.fromDDL(
@@ -78,6 +80,8 @@ class AbandonedCarts(StreamJob):
     would instead pair every cart of a busy visitor with every purchase near it.
     """
 
+    inputs = ("user_id", "event_time", "goals_reached")
+
     def __init__(self, location: Location, patience: int = HOUR):
         self.patience = patience
         schema = T.StructType.fromDDL("user_id bigint, carted_at timestamp, bought_at timestamp")

@@ -21,10 +21,11 @@ def replay(rows: DataFrame, stamp: str, job: StreamJob, batches: int = BATCHES)
     shares = [number / batches for number in range(1, batches + 1)]
     (limits,) = rows.agg(F.approx_percentile(second, shares, 100)).first()
     batch = sum(((second > limit).cast("int") for limit in limits or []), F.lit(0))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(staging.path)
+    rows.select(*job.inputs, batch.alias("batch")).write.partitionBy("batch").parquet(staging.path)
 
     inbox.make_folder()
-    stream = spark.readStream.schema(rows.schema).parquet(inbox.literal, recursiveFileLookup=True)
+    reader = spark.readStream.schema(rows.select(*job.inputs).schema)
+    stream = reader.parquet(inbox.literal, recursiveFileLookup=True)
     for number in range(batches):
         files = staging / f"batch={number}"
         if files.exists():

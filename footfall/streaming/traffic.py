@@ -11,6 +11,7 @@ from footfall.functions.times import HOUR, MINUTE, shift_time, slot_start
 from footfall.operators.rules import is_rejected
 from footfall.plans.loading.audit import AUDIT_WINDOW
 from footfall.plans.loading.loader import Alert, LoadOptions
+from footfall.schemas import VIEW_KEY
 from footfall.sources.changelog import CounterTable, KeyedTable
 from footfall.sources.locations import Location
 from footfall.sources.scratch import materialize
@@ -47,7 +48,7 @@ class QualityAlerts(StreamJob):
     def apply(self, changes: DataFrame, marks: Marks) -> None:
         """Alerts go out before the commit, so a stop can repeat one but not lose it."""
         changes = materialize(changes)
-        for window in changes.where("alert").toLocalIterator():
+        for window in changes.where("alert").collect():
             start = window.window_start.astimezone(UTC)
             detail = f"{window.invalid_percent}% invalid in the window from {start}"
             self.options.on_alert(Alert("quality_gate", window["_source_system"], detail))
@@ -64,6 +65,8 @@ class LiveTraffic(StreamJob):
     for those that it is the first to bring.
     """
 
+    inputs = (*VIEW_KEY, "url_domain")
+
     def __init__(self, location: Location, window: int = HOUR, slide: int = 15 * MINUTE):
         if window % slide:
             raise ValueError("the window must last a whole number of slides")
