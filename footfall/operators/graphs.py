@@ -6,6 +6,7 @@ short and a lost executor costs one pass at most.
 
 from collections.abc import Iterator
 from itertools import count, islice
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from footfall.concurrency import map_in_parallel
 from footfall.operators.groups import look_up, union_all, with_group_totals
 from footfall.sources.scratch import materialize
 
-# Steps of a walk that run as one Spark query: more save scratch tables, fewer save planning.
-STEPS_PER_PASS = 5
+# Steps that run as one Spark query: more save scratch tables, fewer save planning. Spreading keeps
+# the result of every step, which makes its plan grow faster, although each step runs only once.
+SEARCH_STEPS_PER_PASS = 7
+SPREAD_STEPS_PER_PASS = 4
 
 
 def spread(start: DataFrame, edges: DataFrame) -> Iterator[DataFrame]:
@@ -26,9 +29,16 @@ def spread(start: DataFrame, edges: DataFrame) -> Iterator[DataFrame]:
     """
     walk = [name for name in start.columns if name not in ("node", "step", "mass")]
     received = F.sum(F.col("mass") * F.col("share")).alias("mass")
+    arrival = F.col("target").alias("node"), (F.col("step") + 1).alias("step")
     front = start
-    for last_step in count(STEPS_PER_PASS, STEPS_PER_PASS):
-        steps = materialize(_one_pass(front, edges, received, *walk))
+    for last_step in count(SPREAD_STEPS_PER_PASS, SPREAD_STEPS_PER_PASS):
+        fronts = []
+        for _ in range(SPREAD_STEPS_PER_PASS):
+            # Grouping by the step too makes the next join shuffle afresh, so a hub can be split.
+            moved = front.join(edges, F.col("node") == F.col("source"))
+            front = moved.groupBy(*walk, *arrival).agg(received)
+            fronts.append(front)
+        steps = materialize(union_all(*fronts))
         yield steps
         front = steps.where(F.col("step") == last_step)
 
@@ -50,7 +60,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes = names.withColumns({"node": _node_id("name"), "step": F.lit(0), "mass": F.lit(1.0)})
     edges, nodes = map_in_parallel(links.sparkSession, materialize, [edges, nodes])
 
-    passes = islice(spread(nodes.drop("name"), edges), -(-iterations // STEPS_PER_PASS))
+    passes = islice(spread(nodes.drop("name"), edges), ceil(iterations / SPREAD_STEPS_PER_PASS))
     steps = union_all(nodes, *passes).where(F.col("step") <= iterations)
     totals = dict(steps.groupBy("step").sum("mass").collect())
     # What each node gets evenly in an iteration is whatever makes the scores add up to 1.
@@ -68,18 +78,31 @@ def nearest_starts(starts: DataFrame, edges: DataFrame) -> DataFrame:
     ``step`` is its distance and ``start`` the least of the starts at that distance. Edges into
     settled nodes are dropped after each pass, so a long thin tail is searched on a small graph.
     """
-    front = materialize(starts.selectExpr("node", "0 AS step", "node AS start"))
-    least_start, nearest = F.min("start").alias("start"), F.min(F.struct("step", "start"))
+    front = starts.selectExpr("node", "0 AS step", "node AS start")
+    # An edge of length 0 from each node to itself keeps it among the reached from step to step.
+    stays = union_all(starts, edges.selectExpr("target AS node")).distinct()
+    moves = union_all(
+        edges.selectExpr("source AS node", "target", "1 AS length"),
+        stays.selectExpr("node", "node AS target", "0 AS length"),
+    )
+    nearest = F.expr("min(struct(step + length AS step, start)) AS nearest")
     settled = []
-    for last_step in count(STEPS_PER_PASS, STEPS_PER_PASS):
-        walked = _one_pass(front, edges, least_start)
-        reached = union_all(front, walked).groupBy("node").agg(nearest.alias("nearest"))
-        reached = materialize(reached.select("node", "nearest.*"))
+    for last_step in count(SEARCH_STEPS_PER_PASS, SEARCH_STEPS_PER_PASS):
+        moves, reached = materialize(moves), front
+        for step in range(last_step - SEARCH_STEPS_PER_PASS, last_step):
+            reached = (
+                look_up(moves, reached, ["node"])
+                .where(f"length = 0 OR step = {step}")
+                .groupBy(F.col("target").alias("node"))
+                .agg(nearest)
+                .select("node", "nearest.*")
+            )
+        reached = materialize(reached)
         settled.append(reached.where(F.col("step") < last_step))
         front = reached.where(F.col("step") == last_step)
         if front.isEmpty():
             return union_all(*settled)
-        edges = materialize(edges.join(reached, edges.target == reached.node, "left_anti"))
+        moves = moves.join(settled[-1].selectExpr("node AS target"), "target", "left_anti")
 
 
 def trace_roots(forest: DataFrame) -> DataFrame:
@@ -138,21 +161,6 @@ def _downward(rows: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
     return rows.select(*ends).where("node <> other").distinct()
 
 
-def _one_pass(front: DataFrame, edges: DataFrame, received: Column, *walk: str) -> DataFrame:
-    """The rows after each step of a pass, combined per node; later steps reuse earlier shuffles.
-
-    Grouping by the step as well makes the next join shuffle its input afresh, which is what lets
-    adaptive execution split the edges of a hub over several tasks.
-    """
-    steps = []
-    for _ in range(STEPS_PER_PASS):
-        arrival = F.col("target").alias("node"), (F.col("step") + 1).alias("step")
-        moved = front.join(edges, F.col("node") == F.col("source"))
-        front = moved.groupBy(*walk, *arrival).agg(received)
-        steps.append(front)
-    return union_all(*steps)
-
-
 def _node_id(name: str) -> Column:
     """A 128-bit digest, which is cheaper to shuffle in every iteration than a long name."""
     return F.unhex(F.substring(F.sha2(name, 256), 1, 32))

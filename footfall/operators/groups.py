@@ -21,12 +21,14 @@ def top_per_group(
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join rows, which may have a hot key, to a table that was just aggregated to one row per key.
+    """Join rows that may have a hot key to a table with one row per key.
 
-    Adaptive execution splits a hot partition only if both sides come straight from a shuffle, and
-    the result of an aggregation by the join key does not. Rebalancing the table sees to that.
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and no
+    later step relies on the join's partitioning. An aggregation by the same key before or after the
+    join would prevent it. Joining on the key's hash as well gives a partitioning that none shares.
     """
-    return rows.join(table.hint("rebalance"), list(keys))
+    rows, table = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, table))
+    return rows.join(table, [*keys, "_key_hash"]).drop("_key_hash")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import event_day
 from footfall.operators.cleaning import clean_hits
 from footfall.operators.dedup import distinct_views, replace_versions
-from footfall.operators.groups import union_all
+from footfall.operators.groups import look_up, union_all
 from footfall.operators.rules import RULES, Rule, is_accepted, valid_rows, without
 from footfall.schemas import BRONZE, VIEW_KEY
 from footfall.sources.scratch import materialize
@@ -49,7 +49,7 @@ def _append_missing_views(silver: Table, accepted: DataFrame) -> DataFrame:
     views = accepted.groupBy(key).agg(F.count("*").alias("copies"))
     missing = materialize(views.join(distinct_views(silver.read()), key, "left_anti"))
     order = ["_ingestion_time", "watch_id", *BRONZE.names]
-    newest = replace_versions(accepted.join(missing, key), order)
+    newest = replace_versions(look_up(accepted, missing, key), order)
     added = materialize(clean_hits(newest, "_ingestion_time", "copies"))
     silver.append(added)
     return added

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.operators.dedup import current_hits
+from footfall.operators.groups import look_up
 from footfall.operators.intervals import within_times_of
 from footfall.plans.marts.marketing_mart import MART_INPUTS, MART_KEY, marketing_mart
 from footfall.schemas import MARKETING_MART, SILVER
@@ -55,7 +56,7 @@ class CurrentHitsTable:
         touched_ids = materialize(_versions_of(new_rows, silver).select("watch_id").distinct())
         # An id has no time limit, so this alone scans all of silver, for four narrow columns.
         rivals = silver.select(*_MOMENT, "watch_id", "event_date")
-        rivals = materialize(rivals.join(touched_ids, "watch_id", "left_semi").distinct())
+        rivals = materialize(look_up(rivals, touched_ids, ["watch_id"]).distinct())
         winners = current_hits(_versions_of(rivals, silver))
         self.stored.merge(winners.join(touched_ids, "watch_id", "left_semi"), rivals, marks)
         return rivals
@@ -107,7 +108,7 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def _versions_of(rows: DataFrame, silver: DataFrame) -> DataFrame:
     """The silver rows with the visitor and time of any of the rows: all versions of their views."""
     nearby = within_times_of(silver, rows, "event_time")
-    return nearby.join(rows.select(_MOMENT).distinct(), _MOMENT, "left_semi")
+    return look_up(nearby, rows.select(_MOMENT).distinct(), _MOMENT)
 
 
 def _days_of(rows: DataFrame) -> list[date]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import total_bounces, unique_users
 from footfall.functions.text import page_of, terms_of
-from footfall.operators.groups import most_frequent, top_per_group, with_group_totals
+from footfall.operators.groups import look_up, most_frequent, top_per_group, with_group_totals
 from footfall.plans.marketing.campaigns import entry_phrases
 from footfall.plans.models.clustering import fit_kmeans
 from footfall.sources.scratch import materialize
@@ -38,9 +38,8 @@ def phrase_topics(hits: DataFrame, topics: int = 24) -> DataFrame:
         unique_users().alias("visitors"),
         total_bounces().alias("bounces"),
     )
-    return (
-        traffic.withColumn("term", F.explode(terms_of("phrase")))
-        .join(words, "term")
+    phrases = (
+        look_up(traffic.withColumn("term", F.explode(terms_of("phrase"))), words, ["term"])
         .groupBy(*traffic.columns, "topic")
         .agg(F.sum("focus").alias("votes"))
         .groupBy(traffic.columns)
@@ -48,8 +47,9 @@ def phrase_topics(hits: DataFrame, topics: int = 24) -> DataFrame:
             most_frequent("topic", "votes").alias("topic"),
             (F.max("votes") / F.sum("votes")).alias("confidence"),
         )
-        .join(_labels(words), "topic")
-        .select("origin", "phrase", "topic", "topic_label", "confidence", *traffic.columns[2:])
+    )
+    return look_up(phrases, _labels(words), ["topic"]).select(
+        "origin", "phrase", "topic", "topic_label", "confidence", "hits", "visitors", "bounces"
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY, HOUR, event_day, month_key, seconds_between, slot_start
 from footfall.operators.dedup import distinct_views
-from footfall.operators.groups import combine_counts, union_all
+from footfall.operators.groups import combine_counts, look_up, union_all
 from footfall.operators.intervals import interval_join
 from footfall.operators.ordered import running
 from footfall.operators.rules import RULES, Rule, is_rejected, valid_rows
@@ -110,7 +110,7 @@ def _compare_with_first(rows: DataFrame, candidates: DataFrame, content: list[st
     is_first = F.col("loaded_at") == F.col("first_loaded_at")
     same_row = Window.partitionBy("first_loaded_at", "row")
     return (
-        rows.join(candidates, "loaded_at")
+        look_up(rows, candidates, ["loaded_at"])
         .groupBy(*load, F.struct(content).alias("row"))
         .count()
         .withColumn("count_in_first", F.max(F.when(is_first, F.col("count"))).over(same_row))
@@ -149,9 +149,9 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
         F.sum("misdated").alias("misdated_rows"),
     )
     delays = counts.select("load_day", "delay", "rows")
+    at_most = running(delays, ["load_day"], "delay", HOUR, F.sum, ["rows"])
     return (
-        running(delays, ["load_day"], "delay", HOUR, F.sum, ["rows"])
-        .join(days, "load_day")
+        look_up(at_most, days, ["load_day"])
         .groupBy(days.columns)
         .agg(delay_at(50).alias("median_delay"), delay_at(99).alias("p99_delay"))
         .select(*days.columns[:4], "median_delay", "p99_delay", *days.columns[4:])

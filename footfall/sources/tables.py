@@ -129,7 +129,7 @@ class Table:
         """
         name = uuid.uuid4().hex
         target = self.location / "data" / name
-        rows = rows.to(self.layout.schema)
+        rows = rows.selectExpr(self.layout.schema.names).to(self.layout.schema)
         day, split = self.layout.split_by, []
         if rebalance:
             rows = rows.hint("rebalance", day) if day else rows.hint("rebalance")

@@ -8,7 +8,12 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from footfall.operators.graphs import connected_components, nearest_starts, trace_roots
+from footfall.operators.graphs import (
+    SEARCH_STEPS_PER_PASS,
+    connected_components,
+    nearest_starts,
+    trace_roots,
+)
 from footfall.plans.graphs import markov, queries
 from footfall.sources.literals import literal_rows
 from tests.comparing import rows_of, run_sql
@@ -120,6 +125,7 @@ def test_roots_of_a_very_long_chain(spark):
 
 
 def test_distances_around_a_ring_that_ends_on_a_pass_boundary(spark):
-    ring = spark.range(11).selectExpr("id AS source", "(id + 1) % 11 AS target")
+    size = 2 * SEARCH_STEPS_PER_PASS + 1
+    ring = spark.range(size).selectExpr("id AS source", f"(id + 1) % {size} AS target")
     found = nearest_starts(spark.range(1).toDF("node"), ring)
-    assert rows_of(found) == [(node, node, 0) for node in range(11)]
+    assert rows_of(found) == [(node, node, 0) for node in range(size)]

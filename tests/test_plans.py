@@ -61,7 +61,7 @@ def test_columns_and_filters_reach_the_scan(spark, tangled_dir):
     assert columns.count(":") == 5
 
 
-def test_a_hot_key_is_split_when_joined_to_its_totals(spark):
+def test_a_hot_key_is_split_between_two_aggregations_by_that_key(spark):
     no_broadcast_and_tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "64",
@@ -72,5 +72,6 @@ def test_a_hot_key_is_split_when_joined_to_its_totals(spark):
     with settings(spark, no_broadcast_and_tiny_limits):
         rows = spark.range(150_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS value")
         joined = with_group_totals(rows, ["key"], total=F.sum("value"))
-        assert joined.toArrow().num_rows == 150_000
-        assert "skew=true" in plan_of(joined)
+        regrouped = joined.groupBy("key").agg(F.max(F.col("value") - F.col("total")))
+        assert regrouped.toArrow().num_rows == 100_001
+        assert "skew=true" in plan_of(regrouped)
