@@ -68,7 +68,7 @@ def ingest(warehouse: Warehouse, arguments: Arguments) -> bool:
         print(f"{run.file_name}: {run.status}, {run.b_rows} rows, {run.d_rows} invalid")
     for refusal in job.report.refusals:
         print(f"{refusal.file_name}: refused, {refusal.detail}")
-    return bool(job.report.refusals) or any(run.status == "fail" for run in job.report.runs)
+    return bool(job.report.refusals or job.report.failed_files)
 
 
 def watch(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -134,7 +134,7 @@ def query(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def unused(warehouse: Warehouse, _: Arguments) -> None:
     """List the folders that are no longer part of any table."""
-    for table in warehouse.tables.values():
+    for table in (*warehouse.tables.values(), IncrementalMart(warehouse).hits.table):
         for folder in table.unused_folders():
             print(folder)
 

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from footfall.schemas import HIT_COLUMNS, UNSIGNED_IDS, HitColumn
 
+# The origin label of rows whose load names no other.
 DEFAULT_SOURCE_SYSTEM = "MinIO S3"
 BAD_VALUE_MESSAGE = "A sent value does not fit its column"
 

@@ -111,16 +111,19 @@ def page_performance(views: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
 
 def top_paths(views: DataFrame, places: int = 100, gap: int = VISIT_GAP) -> DataFrame:
     """The commonest sequences of three pages within visits; reloading a page is not a step."""
-    best_first = [F.desc("occurrences"), *_PATH]
     best = (
         page_paths(views, gap)
         .groupBy(*_PATH)
         .agg(F.count("*").alias("occurrences"), unique_users().alias("visitors"))
-        .orderBy(best_first)
+        .orderBy(F.desc("occurrences"), *_PATH)
         .limit(places)
     )
-    # This window without a key sees only the rows that the limit has left.
-    return best.select(F.row_number().over(Window.orderBy(best_first)).alias("place"), "*")
+    ranking = F.sort_array(F.collect_list(F.struct(-F.col("occurrences"), *best.columns)))
+    return (
+        best.agg(ranking.alias("ranking"))
+        .select(F.posexplode("ranking").alias("position", "path"))
+        .selectExpr("position + 1 AS place", *[f"path.{name}" for name in best.columns])
+    )
 
 
 def page_paths(views: DataFrame, gap: int = VISIT_GAP) -> DataFrame:

@@ -39,8 +39,10 @@ class CurrentHitsTable:
         key = ("watch_id", "event_date")
         schema = T.StructType([f for f in SILVER if f.name in key or f.name in columns])
         self.stored = KeyedTable(location, Layout(schema, "event_date", ("event_date",)), key)
+        self.table = self.stored.table
 
     def read(self, days: Days = None) -> DataFrame:
+        """The current hits of some days, by default all."""
         return self.stored.read(lambda log: log.where(_is_on(days)), _months_of(days))
 
     def update(
@@ -50,7 +52,7 @@ class CurrentHitsTable:
 
         Returns rows with the ``event_date`` of every hit that may have changed, None for any.
         """
-        if new_rows is None or not self.stored.table.exists():
+        if new_rows is None or not self.table.exists():
             self.stored.replace(current_hits(silver), marks)
             return None
         touched_ids = materialize(_versions_of(new_rows, silver).select("watch_id").distinct())

@@ -21,6 +21,8 @@ _SEQUENCE, _PRESENT = "_sequence", "_present"
 
 
 class ChangeLog(ABC):
+    """A table of numbered changes that is folded after every ``fold_every`` of them."""
+
     def __init__(self, table: Table, key: Sequence[str], fold_every: int):
         self.table = table
         self.key = list(key)
@@ -83,9 +85,11 @@ class CounterTable(ChangeLog):
         super().__init__(Table(location, layout), key, fold_every)
 
     def read(self) -> DataFrame:
+        """The totals so far."""
         return self._fold(self.table.read())
 
     def add(self, counts: DataFrame, marks: Marks | None = None) -> None:
+        """Add counts to the totals of their keys."""
         self._append(counts, marks)
 
     def _fold(self, log: DataFrame) -> DataFrame:

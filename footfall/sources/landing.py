@@ -79,6 +79,7 @@ class LandingFolder:
                 yield from self._walk(folder / name, f"{prefix}{name}/", archive)
 
     def holds(self, name: str) -> bool:
+        """Whether a file of that name is here."""
         return (self.location / name).exists()
 
     def check(self, names: Sequence[str]) -> list[SoundFile | Refusal]:

@@ -24,34 +24,36 @@ TABLES = (
 
 
 class Snapshot:
+    """The tables in one folder, for reading."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.location = Location(spark, data_dir)
         self._live = Warehouse(spark, data_dir)
 
-    def path(self, table: str) -> str:
+    def _path(self, table: str) -> str:
         return (self.location / f"{table}.parquet").literal
 
     def relation(self, table: str) -> str:
         """The name by which SQL reads a table's files."""
-        return "parquet.`{}`".format(self.path(table).replace("`", "``"))
+        return "parquet.`{}`".format(self._path(table).replace("`", "``"))
 
     def layer(self, name: str) -> DataFrame:
         """The rows of 'bronze', 'silver' or 'quarantine'."""
         table = self._live.layers[name]
         if table.exists():
             return table.read()
-        return self.spark.read.schema(table.layout.schema).parquet(self.path(f"{name}_hits"))
+        return self.spark.read.schema(table.layout.schema).parquet(self._path(f"{name}_hits"))
 
     @property
     def landing_hits(self) -> DataFrame:
         """The rows of the waiting files as sent, each with its ``file_name``."""
-        return self.spark.read.parquet(self.path("landing_hits"))
+        return self.spark.read.parquet(self._path("landing_hits"))
 
     @property
     def landing_files(self) -> DataFrame:
         """The listing of the landing folder: ``file_name`` and ``uploaded_at``."""
-        return self.spark.read.parquet(self.path("landing_files"))
+        return self.spark.read.parquet(self._path("landing_files"))
 
     @property
     def bronze(self) -> DataFrame:
@@ -71,7 +73,7 @@ class Snapshot:
         if self._live.audit_log.exists():
             times = "processed_at AS started_at", "processed_at AS audited_at"
             return self._live.audit_log.read().selectExpr("run_id", "file_name", *times)
-        return self.spark.read.parquet(self.path("load_runs"))
+        return self.spark.read.parquet(self._path("load_runs"))
 
     def restore_warehouse(self, *layers: str) -> Warehouse:
         """A scratch warehouse that holds a copy of the named layers and is otherwise empty."""

@@ -43,6 +43,8 @@ class Manifest:
 
 
 class Table:
+    """A table in a folder. One that was never written reads as empty."""
+
     def __init__(self, location: Location, layout: Layout):
         self.spark = location.spark
         self.location = location
@@ -51,6 +53,7 @@ class Table:
         self._view_names: set[str] = set()
 
     def exists(self) -> bool:
+        """Whether anything was ever committed."""
         return self._latest_version() > 0
 
     def create(self) -> None:
@@ -79,6 +82,7 @@ class Table:
         return self.read_folders(self.folders(months))
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders, which never change."""
         schema = self.layout.schema
         if not folders:
             return literal_rows(self.spark, [], schema)

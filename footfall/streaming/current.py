@@ -23,7 +23,7 @@ class LatestHits(StreamJob):
         self.seen = Warehouse(location.spark, location).silver
         self.hits = CurrentHitsTable(location / "current_hits", columns)
         self.columns = list(columns)
-        super().__init__(location, self.hits.stored.table)
+        super().__init__(location, self.hits.table)
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
         new_rows = self.seen.append(changes, rebalance=False)

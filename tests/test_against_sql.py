@@ -78,7 +78,7 @@ STATEMENTS = {
     graphs.referral_chain_origin: "referral_origins",
     streaming.stream_ingest_landing: "layers_per_day",
     streaming.stream_latest_hits: "latest_hits",
-    streaming.stream_marketing_mart: "mart_of_silver",
+    streaming.stream_marketing_mart: "maintained_mart",
     streaming.stream_quality_alerts: "invalid_share_per_window",
     streaming.stream_live_traffic: "traffic_per_sliding_hour",
     streaming.stream_visits: "visits_with_purchases",

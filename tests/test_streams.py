@@ -41,7 +41,7 @@ def feed(spark, tmp_path):
     ("job_type", "table", "statement"),
     [
         (LatestHits, "silver_hits", "latest_hits"),
-        (LiveMart, "silver_hits", "mart_of_silver"),
+        (LiveMart, "silver_hits", "maintained_mart"),
         (QualityAlerts, "bronze_hits", "invalid_share_per_window"),
         (LiveTraffic, "silver_hits", "traffic_per_sliding_hour"),
         (LiveVisits, "silver_hits", "visits_with_purchases"),
