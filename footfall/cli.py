@@ -26,11 +26,23 @@ from footfall.plans.quality import data_tests
 from footfall.session import build_session
 from footfall.sources.landing import LandingFolder
 from footfall.sources.warehouse import EXPIRING_LAYERS, STAMPS, Warehouse
+from footfall.streaming.current import LatestHits, LiveMart
 from footfall.streaming.ingest import POLL_INTERVAL, start_ingest
+from footfall.streaming.journeys import AbandonedCarts, LiveVisits
+from footfall.streaming.traffic import LiveTraffic
 
 Query = Callable[[SparkSession, str], DataFrame]
 Arguments = argparse.Namespace
 
+# None of these jobs minds a row that comes again, as the rows of a table's stream may.
+LIVE_TABLES = {
+    "latest_hits": LatestHits,
+    "marketing_mart": LiveMart,
+    "traffic": LiveTraffic,
+    "visits": LiveVisits,
+    "carts": AbandonedCarts,
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -77,6 +89,13 @@ def watch(warehouse: Warehouse, arguments: Arguments) -> None:
     start_ingest(landing, warehouse, options, arguments.every).awaitTermination()
 
 
+def follow(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Keep a live table up to date from the rows that reach silver."""
+    job = LIVE_TABLES[arguments.table](warehouse.location / "live" / arguments.table)
+    job.start(warehouse.silver.stream(), arguments.every).awaitTermination()
+    _deliver(job.read(), arguments)
+
+
 def mart(warehouse: Warehouse, arguments: Arguments) -> None:
     """Rebuild the marketing mart from silver, or bring it up to date."""
     if arguments.incremental:
@@ -179,6 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--next", action="store_true", help="load only the first file by name")
     batch.add_argument("--files-per-load", type=int, default=FILES_PER_LOAD, metavar="N")
     command(watch, loading).add_argument("--every", default=POLL_INTERVAL, metavar="INTERVAL")
+    live = command(follow, results)
+    live.add_argument("table", choices=LIVE_TABLES)
+    live.add_argument("--every", metavar="INTERVAL", help="without it, catch up and stop")
     command(mart).add_argument("--incremental", action="store_true")
     command(compact).add_argument("--months", type=int, nargs="+", metavar="YYYYMM")
     command(expire).add_argument("--now", type=datetime.fromisoformat, help="UTC unless it says")

@@ -21,7 +21,7 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
-def time_slot(time: Column | str, seconds: int) -> Column:
+def time_slot(time: Column | str, seconds: Column | int) -> Column:
     """The number of the slot of that many seconds, counted from the epoch, that holds a time."""
     return F.floor(F.unix_seconds(time) / seconds)
 

@@ -1,11 +1,16 @@
 """Selecting rows by time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.times import DAY, MINUTE, shift_time, time_slot
+from footfall.functions.times import DAY, MINUTE, seconds_between, shift_time, time_slot
 
 RETENTION_YEARS = 3
+_SLOTS_PER_INTERVAL = 32
+# From ten minutes to twenty years, in seconds.
+SLOT_WIDTHS = tuple(10 * MINUTE * _SLOTS_PER_INTERVAL**level for level in range(5))
 
 
 def recent_rows(rows: DataFrame, stamp: str, now: Column, seconds: int) -> DataFrame:
@@ -39,18 +44,25 @@ def interval_join(
     intervals: DataFrame,
     start: str,
     end: str,
-    slot_seconds: int = 10 * MINUTE,
+    slot_widths: Sequence[int] = SLOT_WIDTHS,
 ) -> DataFrame:
     """Pair each point with the intervals that contain it, ends included.
 
-    Each interval is listed under the time slots that it overlaps. That turns the range condition
-    into an equi-join, in which a point meets only the intervals near it.
+    Each interval is listed under the time slots that it overlaps, of the finest width that needs
+    only a few, and each point under its slot of every width. That turns the range condition into
+    an equi-join, in which a point meets only the intervals near it.
     """
-    slots = F.sequence(time_slot(start, slot_seconds), time_slot(end, slot_seconds))
-    listed = intervals.where(F.col(start) <= F.col(end)).withColumn("_slot", F.explode(slots))
+    length, width = seconds_between(start, end), F.col("_width")
+    fitting = [F.when(length <= _SLOTS_PER_INTERVAL * size, size) for size in slot_widths]
+    listed = (
+        intervals.where(F.col(start) <= F.col(end))
+        .withColumn("_width", F.coalesce(*fitting, F.lit(slot_widths[-1])))
+        .withColumn("_slot", F.explode(F.sequence(time_slot(start, width), time_slot(end, width))))
+    )
     return (
-        points.withColumn("_slot", time_slot(time, slot_seconds))
-        .join(listed, "_slot")
+        points.withColumn("_width", F.explode(F.lit(list(slot_widths))))
+        .withColumn("_slot", time_slot(time, width))
+        .join(listed, ["_slot", "_width"])
         .where(F.col(time).between(F.col(start), F.col(end)))
-        .drop("_slot")
+        .drop("_slot", "_width")
     )

@@ -46,19 +46,17 @@ def running(
     )
 
 
-def blocks_with_lookback(
-    rows: DataFrame, position: str, block_width: int, lookback: int
+def overlapping_blocks(
+    rows: DataFrame, position: str, block_width: int, back: int, ahead: int = 0
 ) -> DataFrame:
-    """Put each row in its block and, if it is near the end, a copy of it in the next one.
+    """Put each row in its block and, if it is near an edge, a copy of it in the block beyond.
 
-    A window over ``BLOCK`` then sees all rows up to ``lookback`` before any row of the block. The
-    column ``is_copy`` tells the copies apart.
+    A window over ``BLOCK`` then sees all rows up to ``back`` before and ``ahead`` after any row of
+    the block. The column ``is_copy`` tells the copies apart.
     """
-    own = F.floor(F.col(position) / block_width)
-    last = F.floor((F.col(position) + lookback) / block_width)
-    return rows.withColumn(BLOCK, F.explode(F.sequence(own, last))).withColumn(
-        "is_copy", F.col(BLOCK) != own
-    )
+    first, own, last = (F.floor((F.col(position) + by) / block_width) for by in (-ahead, 0, back))
+    placed = rows.withColumn(BLOCK, F.explode(F.sequence(first, last)))
+    return placed.withColumn("is_copy", F.col(BLOCK) != own)
 
 
 def as_of_join(
@@ -87,7 +85,7 @@ def as_of_join(
     if greatest_gap <= block_seconds:
         so_far = Window.partitionBy(*keys, BLOCK).orderBy("_second")
         matched = (
-            blocks_with_lookback(both, "_second", block_seconds, greatest_gap)
+            overlapping_blocks(both, "_second", block_seconds, greatest_gap)
             .withColumn("match", F.max("match").over(so_far))
             .where("NOT is_copy")
         )

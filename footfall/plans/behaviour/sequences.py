@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.measures import reaches
 from footfall.functions.times import DAY, HOUR, MINUTE
-from footfall.operators.ordered import BLOCK, blocks_with_lookback
+from footfall.operators.ordered import BLOCK, overlapping_blocks
 from footfall.schemas import CART_GOAL, CHECKOUT_GOAL, PURCHASE_GOAL
 
 _FUNNEL = {"carted": CART_GOAL, "checked_out": CHECKOUT_GOAL, "purchased": PURCHASE_GOAL}
@@ -28,7 +28,7 @@ def goal_funnel(silver: DataFrame, within: int = DAY) -> DataFrame:
         *visitor, F.when(has_goal, F.unix_seconds("event_time")).otherwise(0).alias("second")
     ).agg(*[F.bool_or(reaches(goal)).alias(step) for step, goal in _FUNNEL.items()])
 
-    attempts = blocks_with_lookback(moments, "second", DAY, within)
+    attempts = overlapping_blocks(moments, "second", DAY, within)
     so_far = Window.partitionBy(*visitor, BLOCK).orderBy(second)
     began = second
     for step in _FUNNEL:
@@ -49,7 +49,7 @@ def burst_visitors(views: DataFrame, span: int = MINUTE, least_views: int = 10)
     recent = Window.partitionBy("user_id", BLOCK).orderBy("second").rangeBetween(1 - span, 0)
     burst, count = F.col("burst"), F.col("count")
     return (
-        blocks_with_lookback(seconds, "second", HOUR, span - 1)
+        overlapping_blocks(seconds, "second", HOUR, span - 1)
         .withColumn("burst", F.sum(count).over(recent))
         .where("NOT is_copy")
         .groupBy("user_id")

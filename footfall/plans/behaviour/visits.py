@@ -7,9 +7,10 @@ from footfall.functions.measures import is_paid, unique_users
 from footfall.functions.text import page_of
 from footfall.functions.times import MINUTE, seconds_between, time_slot
 from footfall.operators.dedup import replace_versions
-from footfall.operators.ordered import with_neighbours
+from footfall.operators.ordered import BLOCK, overlapping_blocks
 
 VISIT_GAP = 30 * MINUTE
+_GAPS_PER_BLOCK = 6
 _PATH = ("first_page", "second_page", "third_page")
 
 
@@ -95,8 +96,12 @@ def page_performance(views: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """Views, visitors, entries, exits and the mean time until the next view, per page."""
     time = F.col("event_time")
     is_entry, is_exit = ~_within(gap, F.col("previous"), time), ~_within(gap, time, F.col("next"))
+    in_block = Window.partitionBy("user_id", BLOCK).orderBy(time, "url")
+    timed = views.withColumn("second", F.unix_seconds(time))
     return (
-        with_neighbours(views, "user_id", "event_time", tiebreak="url", value="event_time")
+        overlapping_blocks(timed, "second", _GAPS_PER_BLOCK * gap, back=gap, ahead=gap)
+        .withColumns({"previous": F.lag(time).over(in_block), "next": F.lead(time).over(in_block)})
+        .where("NOT is_copy")
         .groupBy(page_of("url").alias("page"))
         .agg(
             F.count("*").alias("views"),

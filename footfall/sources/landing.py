@@ -21,7 +21,7 @@ SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 # Texts in Spark's errors that put the blame on a file's content, with the status each stands for.
 _FILE_FAULTS = {
-    BAD_VALUE_MESSAGE: "bad_value",
+    f"[USER_RAISED_EXCEPTION] {BAD_VALUE_MESSAGE}": "bad_value",
     "PARQUET_COLUMN_DATA_TYPE_MISMATCH": "wrong_type",
     "FAILED_READ_FILE": "unreadable",
     "CANNOT_READ_FILE_FOOTER": "unreadable",

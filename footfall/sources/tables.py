@@ -89,6 +89,13 @@ class Table:
         paths = [(self.location / "data" / folder).literal for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def stream(self) -> DataFrame:
+        """All rows ever written, as a stream; a retried or rewritten row comes once more."""
+        data = self.location / "data"
+        data.make_folder()
+        reader = self.spark.readStream.schema(self.layout.schema)
+        return reader.parquet(data.literal, recursiveFileLookup=True)
+
     def months_of(self, rows: DataFrame) -> list[int]:
         """The months of this table that rows belong to; the calendar bounds the list."""
         months = rows.select(month_key(self.layout.split_by)).distinct()

@@ -1,4 +1,4 @@
-"""Feeding stored rows to a streaming job, to give it its history or to try it out."""
+"""Feeding stored rows to a streaming job, to see what it makes of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

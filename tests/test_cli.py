@@ -35,6 +35,17 @@ def test_a_warehouse_from_setup_to_expiry(spark, footfall, landing, warehouse, t
     assert f"{warehouse.silver.location}/data/" in printed
 
 
+def test_a_live_table_follows_loads_and_is_not_fooled_by_compaction(
+    spark, footfall, landing, tmp_path
+):
+    write_file(landing.location, "a.parquet", [hit(0), hit(3600)])
+    assert footfall("ingest", landing.location) == footfall("follow", "visits") == 0
+    write_file(landing.location, "b.parquet", [hit(1800)])
+    assert footfall("ingest", landing.location) == footfall("compact") == 0
+    footfall("follow", "visits", "--output", tmp_path / "visits")
+    assert rows_of(spark.read.parquet(str(tmp_path / "visits")).select("views")) == [(3,)]
+
+
 def test_every_named_query_says_what_it_returns():
     queries = named_queries()
     assert {"build_marketing_mart", "stream_visits", "page_rank"} <= set(queries)

@@ -64,6 +64,6 @@ def test_interval_join_includes_both_ends_and_skips_reversed_intervals(spark, ev
     spans = [(-40, 25), (20, 20), (30, 10), (-999, -140)]
     intervals = literal_rows(spark, spans, "low long, high long")
     intervals = intervals.selectExpr("low", "timestamp(low) AS start", "timestamp(high) AS end")
-    joined = interval_join(events, "time", intervals, "start", "end", slot_seconds=10)
+    joined = interval_join(events, "time", intervals, "start", "end", slot_widths=[1, 10])
     expected = [(n, low) for _, second, n in EVENTS for low, high in spans if low <= second <= high]
     assert rows_of(joined.select("number", "low")) == sorted(expected)
