@@ -1,7 +1,7 @@
 """Tables that are kept up to date by appending changes, at a cost that follows the changes.
 
-Readers fold the changes into rows. Now and then the folded rows replace the log, which keeps both
-its size and its number of files in check.
+Readers fold the changes into rows. Now and then the latest changes are stored folded, which keeps
+the number of files in check without rewriting the history before them.
 """
 
 from abc import ABC, abstractmethod
@@ -18,26 +18,34 @@ from footfall.sources.tables import Layout, Marks, Table
 
 FOLD_EVERY = 32
 _SEQUENCE, _PRESENT = "_sequence", "_present"
+_UNFOLDED = "unfolded_folders"
 
 
 class ChangeLog(ABC):
-    """A table of numbered changes that is folded after every ``fold_every`` of them."""
+    """A table of numbered changes of which every ``fold_every`` are folded into one."""
 
     def __init__(self, table: Table, key: Sequence[str], fold_every: int):
         self.table = table
         self.key = list(key)
         self.fold_every = fold_every
 
+    def compact(self) -> None:
+        """Fold the whole log."""
+        self.table.rewrite(self._fold, marks={_UNFOLDED: []})
+
     @abstractmethod
     def _fold(self, log: DataFrame) -> DataFrame:
-        """The shortest log that means the same."""
+        """One change per key with the same effect as all of these."""
 
     def _append(self, changes: DataFrame, marks: Marks | None) -> None:
-        sequence = self.table.mark(_SEQUENCE, 0) + 1
-        numbered = changes.withColumn(_SEQUENCE, F.lit(sequence))
-        self.table.append(numbered, {**(marks or {}), _SEQUENCE: sequence})
+        table = self.table
+        sequence = table.mark(_SEQUENCE, 0) + 1
+        added = table.write(changes.withColumn(_SEQUENCE, F.lit(sequence)))
+        unfolded = [*table.mark(_UNFOLDED, []), *added]
+        table.commit(added, marks={**(marks or {}), _SEQUENCE: sequence, _UNFOLDED: unfolded})
         if sequence % self.fold_every == 0:
-            self.table.rewrite(self._fold)
+            folded = table.write(self._fold(table.read_folders(unfolded)))
+            table.commit(folded, removed=unfolded, marks={_UNFOLDED: []})
 
 
 class KeyedTable(ChangeLog):
@@ -56,7 +64,8 @@ class KeyedTable(ChangeLog):
         months: Collection[int] | None = None,
     ) -> DataFrame:
         """The rows. ``select_keys`` may filter on key columns; only what it keeps is folded."""
-        return self._fold(select_keys(self.table.read(months))).drop(_SEQUENCE, _PRESENT)
+        latest = self._fold(select_keys(self.table.read(months)))
+        return latest.where(_PRESENT).drop(_SEQUENCE, _PRESENT)
 
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, marks: Marks | None = None
@@ -70,10 +79,11 @@ class KeyedTable(ChangeLog):
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make rows the whole content of the table."""
-        self.table.replace(rows.withColumns({_SEQUENCE: F.lit(0), _PRESENT: F.lit(True)}), marks)
+        first_changes = rows.withColumns({_SEQUENCE: F.lit(0), _PRESENT: F.lit(True)})
+        self.table.replace(first_changes, {**(marks or {}), _UNFOLDED: []})
 
     def _fold(self, log: DataFrame) -> DataFrame:
-        return latest_per_key(log, self.key, [_SEQUENCE, _PRESENT]).where(_PRESENT)
+        return latest_per_key(log, self.key, [_SEQUENCE, _PRESENT])
 
 
 class CounterTable(ChangeLog):

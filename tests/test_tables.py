@@ -88,14 +88,18 @@ def test_setup_empties_only_bronze_and_may_be_repeated(spark, warehouse, silver)
     assert all(field.metadata["comment"] for field in warehouse.bronze.read().schema)
 
 
-@pytest.mark.parametrize("fold_every", [2, 100])
-def test_keyed_table_applies_upserts_and_deletes(spark, tmp_path, fold_every):
+@pytest.mark.parametrize(("fold_every", "folders"), [(2, 2), (100, 3)])
+def test_keyed_table_applies_upserts_and_deletes(spark, tmp_path, fold_every, folders):
     table = KeyedTable(Location(spark, tmp_path), PAIRS, ["key"], fold_every)
-    table.merge(pairs(spark, "(1, 10), (2, 20), (3, 30), (4, 40)"))
+    table.replace(pairs(spark, "(1, 10), (2, 20), (3, 30), (4, 40)"))
+    (history,) = table.table.folders()
     table.merge(pairs(spark, "(1, 5)"), deletes=pairs(spark, "(1, 0), (2, 0), (3, 0)"))
     table.merge(pairs(spark, "(3, 31)"))
     assert rows_of(table.read()) == [(1, 5), (3, 31), (4, 40)]
-    assert len(table.table.folders()) == (2 if fold_every == 2 else 3)
+    assert history in table.table.folders() and len(table.table.folders()) == folders
+    table.compact()
+    assert rows_of(table.read()) == [(1, 5), (3, 31), (4, 40)]
+    assert len(table.table.folders()) == 1
 
 
 def test_counter_table_adds_up_across_folds(spark, tmp_path):
