@@ -106,8 +106,8 @@ def mart(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def check(warehouse: Warehouse, _: Arguments) -> bool:
     """Run the data tests; fails if any has violations."""
-    tests = data_tests.violations(current_hits(warehouse.silver.read()), warehouse.bronze.read())
-    results = data_tests.summarize(tests).collect()
+    hits = current_hits(warehouse.silver.read(), through="user_id")
+    results = data_tests.summarize(data_tests.violations(hits, warehouse.bronze.read())).collect()
     for result in results:
         print(f"{result.test_name}: {result.status}, {result.violations} violations")
     return any(result.violations for result in results)

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 
 from footfall.schemas import SILVER, VIEW_KEY
 
+
+def _columns_through(last: str) -> list[str]:
+    return SILVER.names[: SILVER.names.index(last) + 1]
+
+
 # Which row of a view is the newest; a tie goes to the greatest row in table order.
 VERSION_ORDER = ("_processed_time", *SILVER.names)
 # Which view of a page-view id is the latest. Two views differ in url at the latest, so the columns
 # after it never break a tie and can be pruned from the shuffle.
-WATCH_ID_ORDER = ("event_time", "_processed_time", *SILVER.names[: SILVER.names.index("url") + 1])
+WATCH_ID_ORDER = ("event_time", "_processed_time", *_columns_through("url"))
 
 # Spark compares the first sort column by a cheap prefix, so the most selective one leads.
 VIEW_KEY_BY_TIME = ("event_time", "user_id", "url")
@@ -38,12 +43,20 @@ def replace_versions(silver: DataFrame, order: Sequence[str] = VERSION_ORDER) ->
     return latest_per_key(silver, VIEW_KEY_BY_TIME, order)
 
 
-def current_hits(silver: DataFrame) -> DataFrame:
+def current_hits(silver: DataFrame, through: str = SILVER.names[-1]) -> DataFrame:
     """The hits that count: the newest row of each view, then the latest of each page-view id.
 
-    Neither step has a time limit, and a row that the first drops takes no part in the second.
+    Neither step has a time limit, and a row that the first drops takes no part in the second. Ties
+    are broken in table order, so Spark cannot prune columns by itself. A caller that needs only
+    those up to ``through`` gets only those, and the later ones are neither read nor shuffled.
     """
-    return latest_per_key(replace_versions(silver), ["watch_id"], WATCH_ID_ORDER)
+    wanted = _columns_through(through)
+    version_order, watch_id_order = (
+        [name for name in order if name in (*wanted, "event_time", "_processed_time")]
+        for order in (VERSION_ORDER, WATCH_ID_ORDER)
+    )
+    views = replace_versions(silver, [*version_order, "watch_id"])
+    return latest_per_key(views, ["watch_id"], watch_id_order).selectExpr(wanted)
 
 
 def distinct_views(silver: DataFrame, *columns: str) -> DataFrame:

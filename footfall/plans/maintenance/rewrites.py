@@ -36,9 +36,9 @@ def upsert(silver: Table, incoming: DataFrame, whole_table: bool = False) -> Dat
     The result tells for each view of those months which row won; it costs nothing unless read.
     """
     old = silver.folders(None if whole_table else silver.months_of(incoming))
-    merged = _merge(silver.read_folders(old), incoming)
-    silver.commit(silver.write(merged), removed=old)
-    return merged.select(*VIEW_KEY, "watch_id", "file_name", "outcome")
+    stored = silver.read_folders(old)
+    silver.commit(silver.write(_merge(stored, incoming, _CONTENT)), removed=old)
+    return _merge(stored, incoming, ["watch_id"]).drop("_processed_time")
 
 
 def expire_rows(
@@ -60,13 +60,13 @@ def expire_rows(
     return {month: gone for month, gone, _ in census}
 
 
-def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _merge(stored: DataFrame, incoming: DataFrame, content: list[str]) -> DataFrame:
     """Both sides are cut to one row per view first, which also partitions them for the join."""
-    stored = replace_versions(stored, ["_processed_time", "watch_id", *_CONTENT]).select(
-        *VIEW_KEY, F.struct(_CONTENT).alias("old"), F.col("_processed_time").alias("old_version")
+    stored = replace_versions(stored, ["_processed_time", "watch_id", *content]).select(
+        *VIEW_KEY, F.struct(content).alias("old"), F.col("_processed_time").alias("old_version")
     )
-    incoming = replace_versions(incoming, ["file_name", "watch_id", *_CONTENT]).select(
-        *VIEW_KEY, F.struct(_CONTENT).alias("new"), "_processed_time", "file_name"
+    incoming = replace_versions(incoming, ["file_name", "watch_id", *content]).select(
+        *VIEW_KEY, F.struct(content).alias("new"), "_processed_time", "file_name"
     )
     old, new = F.col("old"), F.col("new")
     # A row that arrives unchanged keeps its version, so a repeated merge changes nothing.
@@ -75,7 +75,7 @@ def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     winner = F.coalesce(new, old)
     return stored.join(incoming, list(VIEW_KEY), "full").select(
         *VIEW_KEY,
-        *[winner[name].alias(name) for name in _CONTENT],
+        *[winner[name].alias(name) for name in content],
         F.coalesce(version, "_processed_time").alias("_processed_time"),
         "file_name",
         outcome.alias("outcome"),

@@ -14,6 +14,7 @@ from footfall.functions.text import site_name
 from footfall.functions.times import week_start
 from footfall.operators.dedup import distinct_views
 from footfall.operators.groups import named_values, top_per_group
+from footfall.schemas import REVENUE
 from footfall.sources.scratch import materialize
 
 DIMENSIONS = (
@@ -29,17 +30,27 @@ LEAST_BASELINE = 5
 
 
 def breakdown(hits: DataFrame) -> DataFrame:
-    """Visitors, views, bounces and revenue per segment of each dimension, in one pass."""
+    """Visitors, views, bounces and revenue per segment of each dimension, in one pass.
+
+    A visitor's device rarely changes, so hits are summed per visitor and combination of segments
+    before they are copied into the dimensions.
+    """
+    screen = ("resolution_width", "resolution_height")
     segments = {name: F.col(name).cast("string") for name in DIMENSIONS}
-    segments["resolution"] = F.concat_ws("x", "resolution_width", "resolution_height")
+    segments["resolution"] = F.concat_ws("x", *screen)
+    visitors = hits.groupBy("user_id", *DIMENSIONS, *screen).agg(
+        measures.total_views().alias("views"),
+        measures.total_bounces().alias("bounces"),
+        measures.total_revenue().alias("revenue"),
+    )
     totals = materialize(
-        hits.select("*", named_values(segments, "dimension", "segment"))
+        visitors.select("*", named_values(segments, "dimension", "segment"))
         .groupBy("dimension", "segment")
         .agg(
             measures.unique_users().alias("visitors"),
-            measures.total_views().alias("views"),
-            measures.total_bounces().alias("bounces"),
-            measures.total_revenue().alias("revenue"),
+            F.sum("views").alias("views"),
+            F.sum("bounces").alias("bounces"),
+            F.sum("revenue").cast(REVENUE).alias("revenue"),
         )
     )
     all_views = totals.where(F.col("dimension") == DIMENSIONS[0]).agg(F.sum("views")).scalar()

@@ -13,14 +13,15 @@ from footfall.sources.warehouse import STAMPS, stack_layers
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations and status of each of the four tests of staged silver."""
     snapshot = Snapshot(spark, data_dir)
-    tests = data_tests.violations(current_hits(snapshot.silver), snapshot.bronze)
-    return data_tests.summarize(tests)
+    hits = current_hits(snapshot.silver, through="user_id")
+    return data_tests.summarize(data_tests.violations(hits, snapshot.bronze))
 
 
 def robots_in_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current hits whose page-view id is also on a robot row in bronze."""
     snapshot = Snapshot(spark, data_dir)
-    return data_tests.check_no_robots(current_hits(snapshot.silver), snapshot.bronze)
+    hits = current_hits(snapshot.silver, through="user_id")
+    return data_tests.check_no_robots(hits, snapshot.bronze)
 
 
 def repeated_watch_ids(spark: SparkSession, data_dir: str) -> DataFrame:

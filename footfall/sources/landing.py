@@ -18,6 +18,8 @@ from footfall.sources.scratch import new_folder
 
 SUFFIX = ".parquet"
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
+# Where Hadoop writers keep files that are not complete yet.
+_BEING_WRITTEN = "_temporary"
 
 # Texts in Spark's errors that put the blame on a file's content, with the status each stands for.
 _FILE_FAULTS = {
@@ -75,7 +77,7 @@ class LandingFolder:
             if name.endswith(SUFFIX):
                 if not is_folder or _parts(folder / name):
                     yield prefix + name
-            elif is_folder and (folder / name).absolute != archive:
+            elif is_folder and name != _BEING_WRITTEN and (folder / name).absolute != archive:
                 yield from self._walk(folder / name, f"{prefix}{name}/", archive)
 
     def holds(self, name: str) -> bool:
@@ -102,7 +104,10 @@ class LandingFolder:
         paths: dict[T.StructType, list[str]] = {}
         for file in files:
             paths.setdefault(file.schema, []).append((self.location / file.file_name).literal)
-        scans = [self.spark.read.schema(schema).parquet(*group) for schema, group in paths.items()]
+        scans = [
+            self.spark.read.schema(schema).option("ignoreCorruptFiles", False).parquet(*group)
+            for schema, group in paths.items()
+        ]
         return [scan.withColumn("file_name", self._file_name()) for scan in scans]
 
     def stream_hits(self, schema: T.StructType = LANDING) -> DataFrame:
@@ -111,6 +116,7 @@ class LandingFolder:
             pathGlobFilter=f"*{SUFFIX}",
             recursiveFileLookup=True,
             maxFilesPerTrigger=1,
+            ignoreCorruptFiles=False,
             # No file is too old, and a replayed batch may find its file archived.
             maxFileAge="36500d",
             ignoreMissingFiles=True,

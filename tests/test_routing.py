@@ -143,6 +143,14 @@ def test_a_version_tie_goes_to_the_greatest_row(spark):
     assert rows_of(replace_versions(silver_frame(spark, rows)).select("param_price")) == [(3,)]
 
 
+@pytest.mark.parametrize("through", ["event_date", "user_id", "utm_source", "is_not_bounce"])
+def test_leaving_out_later_columns_changes_no_winner(spark, tangled_dir, through):
+    silver = Snapshot(spark, tangled_dir).silver
+    narrow = current_hits(silver, through)
+    assert narrow.columns[-1] == through
+    assert_same_result(narrow, current_hits(silver).select(narrow.columns))
+
+
 def test_deduplication_is_idempotent_and_ignores_partitioning(spark, tangled_dir):
     silver = Snapshot(spark, tangled_dir).silver
     assert_same_result(current_hits(current_hits(silver.repartition(7))), current_hits(silver))
