@@ -17,9 +17,6 @@ VERSION_ORDER = ("_processed_time", *SILVER.names)
 # after it never break a tie and can be pruned from the shuffle.
 WATCH_ID_ORDER = ("event_time", "_processed_time", *_columns_through("url"))
 
-# Spark compares the first sort column by a cheap prefix, so the most selective one leads.
-VIEW_KEY_BY_TIME = ("event_time", "user_id", "url")
-
 
 def place_sql(keys: Sequence[str], order: Sequence[str]) -> str:
     """SQL for a row's place among the rows of its key, from the greatest in ``order`` down."""
@@ -40,7 +37,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def replace_versions(silver: DataFrame, order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """Keep the newest row of each view, even if its page-view id has changed."""
-    return latest_per_key(silver, VIEW_KEY_BY_TIME, order)
+    return latest_per_key(silver, VIEW_KEY, order)
 
 
 def current_hits(silver: DataFrame, through: str = SILVER.names[-1]) -> DataFrame:

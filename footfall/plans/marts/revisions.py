@@ -7,14 +7,13 @@ from footfall.functions.measures import total_revenue
 from footfall.functions.times import DAY, HOUR
 from footfall.operators.dedup import (
     VERSION_ORDER,
-    VIEW_KEY_BY_TIME,
     WATCH_ID_ORDER,
     current_hits,
     latest_per_key,
     replace_versions,
 )
 from footfall.operators.groups import union_all
-from footfall.schemas import REVENUE
+from footfall.schemas import REVENUE, VIEW_KEY
 
 # A day is first reported at 06:00 UTC on the next one.
 REPORT_DELAY = DAY + 6 * HOUR
@@ -66,11 +65,10 @@ def restatements(silver: DataFrame, report_delay: int = REPORT_DELAY) -> DataFra
 
 def _version_ranges(silver: DataFrame, report_delay: int) -> DataFrame:
     """Rows with the reports ``since`` and ``until`` which they are the newest of their view."""
-    view = list(VIEW_KEY_BY_TIME)
     first_report_to_see = F.ceil((F.col("_processed_time").cast("double") - report_delay) / DAY)
     seen = silver.withColumn("since", first_report_to_see)
-    next_version = F.lead("since").over(Window.partitionBy(view).orderBy("since"))
-    return latest_per_key(seen, [*view, "since"], VERSION_ORDER).withColumn(
+    next_version = F.lead("since").over(Window.partitionBy(*VIEW_KEY).orderBy("since"))
+    return latest_per_key(seen, [*VIEW_KEY, "since"], VERSION_ORDER).withColumn(
         "until", F.coalesce(next_version - 1, F.lit(_FINAL_REPORT))
     )
 
