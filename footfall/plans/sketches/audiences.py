@@ -62,7 +62,8 @@ def audience_overlap(silver: DataFrame) -> DataFrame:
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_LOG_SIZE))
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        one.join(other, ["tile_row", "tile_column"])
+        # Spark's estimate of these rows ignores their copies, so it must not choose a broadcast.
+        one.join(other.hint("merge"), ["tile_row", "tile_column"])
         .where("source_a < source_b")
         .select("source_a", "source_b", either.alias("either_visitors"), shared.alias("shared"))
         .withColumn("shared_visitors", F.least("shared", "either_visitors"))

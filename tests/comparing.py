@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,11 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def stored_silver(data_dir: str | Path) -> pa.Table:
+    """The silver rows of a snapshot, read without Spark."""
+    return pq.read_table(f"{data_dir}/silver_hits.parquet")
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples in a fixed order, with times in UTC. Doubles decide the order last."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

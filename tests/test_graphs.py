@@ -16,7 +16,7 @@ from footfall.operators.graphs import (
 )
 from footfall.plans.graphs import markov, queries
 from footfall.sources.literals import literal_rows
-from tests.comparing import rows_of, run_sql
+from tests.comparing import rows_of, stored_silver
 from tests.made_up import hit, silver_frame
 
 
@@ -27,7 +27,7 @@ def data_dir(request):
 
 @pytest.fixture
 def silver_rows(data_dir):
-    return run_sql(data_dir, "FROM silver_hits").to_pylist()
+    return stored_silver(data_dir).to_pylist()
 
 
 def page(address):

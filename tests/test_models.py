@@ -1,5 +1,6 @@
 """The models are accurate on held-out rows, learn nothing from them and cope with odd ones."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from footfall.plans.models import forecast, queries, scoring, segments, topics
 from footfall.sources.snapshot import Snapshot
-from tests.comparing import assert_same_result, rows_of, run_sql
-from tests.made_up import DAY, bronze_frame, hit, silver_frame
+from footfall.sqltext import sql_text
+from tests.comparing import assert_same_result, rows_of, run_sql, stored_silver
+from tests.made_up import DAY, bronze_frame, hit, silver_frame, write_snapshot
 
 TODAY = date(2024, 2, 19)
 MODELS = [
@@ -34,15 +36,14 @@ def area_under_roc(labels, scores):
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def products_by_visitor(data_dir, condition):
-    statement = f"""
-        SELECT user_id, regexp_extract(url, '^[^?#]*') AS page FROM silver_hits
-        WHERE contains(page, '/item-') AND event_date {condition} DATE '{TODAY}'
-    """
-    products = defaultdict(set)
-    for user, page in rows_of(run_sql(data_dir, statement)):
-        products[user].add(page)
-    return products
+def products_by_visitor(data_dir):
+    """The products that each visitor viewed before ``TODAY``, and from then on."""
+    before, after = defaultdict(set), defaultdict(set)
+    for row in stored_silver(data_dir).to_pylist():
+        page = re.split("[?#]", row["url"])[0]
+        if "/item-" in page:
+            (before if row["event_date"] < TODAY else after)[row["user_id"]].add(page)
+    return before, after
 
 
 @pytest.mark.parametrize("query", MODELS, ids=lambda query: query.__name__)
@@ -67,6 +68,55 @@ def test_scores_rank_and_are_calibrated(spark, large_sample_dir, query, label, l
     assert scored.score.mean() == pytest.approx(scored[label].mean(), rel=0.3)
 
 
+def test_a_robot_is_known_by_its_browser_whatever_else_is_new(spark, tmp_path):
+    earlier = [hit(n, user_agent=n % 3, is_robot=4 * (n % 3 == 0)) for n in range(90)]
+    odd = {"os": -5, "url": "", "resolution_width": 0, "goals_reached": [None]}
+    later = [hit(n, 40 * DAY, user_agent=n % 4, is_robot=int(n % 4 == 0), **odd) for n in range(8)]
+    data_dir = write_snapshot(tmp_path, bronze_hits=earlier + later * 2)
+    scored = as_pandas(queries.robot_classifier(spark, data_dir))
+    assert len(scored) == 16 and area_under_roc(scored.flagged, scored.score) == 1
+
+
+def test_arrivals_from_a_source_that_bounced_before_score_higher(spark, tmp_path):
+    sources = ["ЧАЙ\t", "", "mail"]
+    rows = [
+        hit(n * DAY // 3, utm_source=sources[n % 3], is_not_bounce=min(n % 3, 1)) for n in range(90)
+    ]
+    internal_click = hit(29 * DAY + 1, trafic_source_id=-1)
+    data_dir = write_snapshot(tmp_path, silver_hits=[*rows, *rows, internal_click])
+    scored = as_pandas(queries.bounce_prediction(spark, data_dir))
+    assert len(scored) == 15 and area_under_roc(scored.bounced, scored.score) == 1
+
+
+def test_visitors_who_fill_carts_are_the_likelier_buyers(spark, tmp_path):
+    rows = [hit(-19_000 * DAY, user_id=-1)]
+    for user in range(60):
+        first_day = -30 if user < 40 else 5
+        rows.append(hit(first_day * DAY, user_id=user, goals_reached=[101] * (user % 2)))
+        if user % 2:
+            rows.append(hit((first_day + 25) * DAY, user_id=user, param_price=5))
+    data_dir = write_snapshot(tmp_path, silver_hits=rows)
+    newcomers = as_pandas(queries.purchase_propensity(spark, data_dir)).query("user_id >= 40")
+    assert len(newcomers) == 20 and area_under_roc(newcomers.bought, newcomers.score) == 1
+
+
+def test_a_weekly_pattern_is_forecast_and_a_dead_site_gets_nothing(spark, tmp_path):
+    rows = [hit(day * DAY + n) for day in range(-59, 46) for n in range(9 if day % 7 < 5 else 2)]
+    data_dir = write_snapshot(tmp_path, silver_hits=[*rows * 2, hit(-5000 * DAY, url_domain="")])
+    days = as_pandas(queries.traffic_forecast(spark, data_dir))
+    assert len(days) == 28
+    assert list(days.forecast_views) == pytest.approx(list(days.actual_views), abs=0.1)
+
+
+def test_a_visitor_is_offered_their_own_section_before_bestsellers(spark, tmp_path):
+    viewed = {1: ["tea/item-1?a", "tea/item-1#b"], 2: ["tea/item-1", "tea/item-2", "?/item-9"]}
+    viewed |= {user: ["pans/item-1"] for user in (3, 4)}
+    viewed |= {user: [f"pans/item-{user}"] for user in range(10, 30)}
+    rows = [hit(user_id=user, url=url) for user, urls in viewed.items() for url in urls]
+    offers = queries.page_recommendations(spark, write_snapshot(tmp_path, silver_hits=rows))
+    assert rows_of(offers)[:2] == [(1, 1, "tea/item-2"), (1, 2, "pans/item-1")]
+
+
 def test_robot_scores_ignore_the_flags_of_the_scored_rows(spark, tangled_dir):
     bronze, is_training = Snapshot(spark, tangled_dir).bronze, F.col("os") == 0
     relabelled = bronze.withColumn("is_robot", F.when(is_training, F.col("is_robot")).otherwise(1))
@@ -89,16 +139,8 @@ def test_one_label_to_learn_from_gives_equal_scores(spark, flag):
 
 def test_segments_are_tight_and_stable(spark, large_sample_dir):
     result = queries.visitor_segments(spark, large_sample_dir)
-    counts = """
-        SELECT
-            user_id,
-            count(DISTINCT (event_time, url)),
-            count(DISTINCT event_date),
-            count(DISTINCT event_time) FILTER (list_contains(goals_reached, 101)),
-            count(DISTINCT param_order_id) FILTER (param_price > 0)
-        FROM silver_hits GROUP BY user_id
-    """
-    assert rows_of(result.drop("segment")) == rows_of(run_sql(large_sample_dir, counts))
+    counts = run_sql(large_sample_dir, sql_text("visitor_activity"))
+    assert_same_result(result.drop("segment"), counts)
     visitors = as_pandas(result)
     points = np.log1p(visitors[list(segments.ACTIVITY)])
     means = points.groupby(visitors.segment).mean()
@@ -116,12 +158,7 @@ def test_fewer_distinct_visitors_than_segments(spark):
 
 def test_the_forecast_beats_the_mean_of_thirteen_weeks(spark, large_sample_dir):
     days = as_pandas(queries.traffic_forecast(spark, large_sample_dir))
-    means = """
-        SELECT url_domain,
-            count(DISTINCT (user_id, event_time, url)) FILTER (event_date >= '2023-12-04') / 91
-        FROM silver_hits WHERE event_date < '2024-03-04' GROUP BY url_domain
-    """
-    means = dict(rows_of(run_sql(large_sample_dir, means)))
+    means = dict(rows_of(run_sql(large_sample_dir, sql_text("mean_daily_views"))))
     assert Counter(days.url_domain) == dict.fromkeys(means, 14)
     plain_error = (days.actual_views - days.url_domain.map(means)).abs().sum()
     assert (days.actual_views - days.forecast_views).abs().sum() < 0.9 * plain_error
@@ -136,7 +173,7 @@ def test_a_short_history_does_not_drag_the_forecast_down(spark):
 @pytest.mark.parametrize("snapshot", ["large_sample_dir", "tangled_dir"])
 def test_recommendations_are_complete_unseen_and_beat_bestsellers(spark, request, snapshot):
     data_dir = request.getfixturevalue(snapshot)
-    seen, later = products_by_visitor(data_dir, "<"), products_by_visitor(data_dir, ">=")
+    seen, later = products_by_visitor(data_dir)
     popularity = Counter(sorted(page for pages in seen.values() for page in pages))
     bestsellers = [page for page, _ in popularity.most_common()]
     offered = defaultdict(dict)
@@ -169,10 +206,8 @@ def test_topics_gather_the_words_that_lead_to_one_section(spark):
 def test_topics_foretell_the_section_that_later_searches_land_in(spark, large_sample_dir):
     silver = Snapshot(spark, large_sample_dir).silver
     learned = as_pandas(topics.phrase_topics(silver.where(F.col("event_date") < TODAY)))
-    later = f"""
-        SELECT search_phrase AS phrase, regexp_extract(url, '/catalog/([a-z]+)', 1) AS section
-        FROM silver_hits WHERE event_date >= DATE '{TODAY}' AND section <> ''
-    """
-    arrivals = run_sql(large_sample_dir, later).to_pandas().merge(learned)
-    counts = pd.crosstab(arrivals.topic, arrivals.section)
+    rows = stored_silver(large_sample_dir).to_pandas()
+    later = rows[rows.event_date >= TODAY]
+    arrivals = later.merge(learned, left_on="search_phrase", right_on="phrase")
+    counts = pd.crosstab(arrivals.topic, arrivals.url.str.extract("/catalog/([a-z]+)")[0])
     assert counts.max(axis=1).sum() > 2 * counts.sum().max()

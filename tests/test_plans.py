@@ -40,7 +40,7 @@ def whole_plans(spark):
         (behaviour.top_page_paths, 5),
         (marts.mart_restatements, 5),
         (marketing.last_touch_attribution, 7),
-        (sketches.approx_audience_overlap, 0),
+        (sketches.approx_audience_overlap, 2),
     ],
 )
 def test_no_python_no_cross_join_and_no_extra_shuffle(spark, tangled_dir, query, shuffles):

@@ -1,5 +1,7 @@
 """The estimates keep within their error bounds."""
 
+from itertools import product
+
 import pytest
 
 from footfall.operators import bloom
@@ -15,54 +17,36 @@ def data_dir(request):
 
 def side_by_side(estimates, data_dir, statement, key_columns):
     """Pairs of the estimated and the exact values of each key; both must have the same keys."""
-    found, exact = rows_of(estimates), rows_of(run_sql(data_dir, statement))
+    found, exact = rows_of(estimates), rows_of(run_sql(data_dir, sql_text(statement)))
     assert [row[:key_columns] for row in found] == [row[:key_columns] for row in exact]
     return [(a[key_columns:], b[key_columns:]) for a, b in zip(found, exact)]
 
 
 def test_unique_visitors(spark, data_dir):
-    exact = """
-        SELECT utm_source, grain, date_trunc(grain, event_date)::DATE, count(DISTINCT user_id)
-        FROM silver_hits, unnest(['day', 'week', 'month']) AS grains(grain) GROUP BY ALL
-    """
     estimates = queries.approx_unique_visitors(spark, data_dir)
-    for found, true in side_by_side(estimates, data_dir, exact, 3):
+    for found, true in side_by_side(estimates, data_dir, "exact_visitors_by_period", 3):
         assert found == pytest.approx(true, rel=0.05, abs=2)
 
 
 def test_audience_overlap(spark, data_dir):
-    exact = """
-        WITH sources AS (
-            SELECT utm_source AS name, list(DISTINCT user_id) AS ids
-            FROM silver_hits WHERE utm_source <> '' GROUP BY name
-        )
-        SELECT a.name, b.name, list_unique(a.ids || b.ids), len(list_intersect(a.ids, b.ids))
-        FROM sources AS a JOIN sources AS b ON a.name < b.name
-    """
     estimates = queries.approx_audience_overlap(spark, data_dir)
-    for found, true in side_by_side(estimates, data_dir, exact, 2):
+    for found, true in side_by_side(estimates, data_dir, "exact_audience_overlap", 2):
         assert found == pytest.approx(true, abs=max(2, 0.03 * true[0]))
 
 
 def test_order_value_quantiles(spark, data_dir):
-    exact = f"""
-        SELECT year(ordered_at) * 100 + month(ordered_at), pct, pct AS percent, list(amount)
-        FROM ({sql_text("placed_orders")}), unnest([25, 50, 75, 90, 99]) AS pcts(pct) GROUP BY ALL
-    """
-    estimates = queries.approx_order_value_quantiles(spark, data_dir)
-    for (count, amount), (percent, amounts) in side_by_side(estimates, data_dir, exact, 2):
+    months = dict(rows_of(run_sql(data_dir, sql_text("order_amounts_by_month"))))
+    estimates = rows_of(queries.approx_order_value_quantiles(spark, data_dir))
+    assert [row[:2] for row in estimates] == list(product(months, [25, 50, 75, 90, 99]))
+    for month, percent, count, amount in estimates:
+        amounts = months[month]
         assert count == len(amounts) and amount in amounts
         assert sum(other < amount for other in amounts) <= (percent + 1) * count / 100 + 1
         assert sum(other <= amount for other in amounts) >= (percent - 1) * count / 100 - 1
 
 
 def test_heavy_hitters(spark, data_dir):
-    exact = """
-        SELECT name, item, count(*)
-        FROM (SELECT CAST(user_id AS VARCHAR) AS user_id, url, referer FROM bronze_hits)
-        UNPIVOT (item FOR name IN (user_id, url, referer)) GROUP BY ALL
-    """
-    counts = {(name, item): count for name, item, count in rows_of(run_sql(data_dir, exact))}
+    counts = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, sql_text("exact_item_counts")))}
     found = {row[:2]: row[2] for row in rows_of(queries.approx_heavy_hitters(spark, data_dir))}
     per_mille = sum(counts.values()) / 3 / 1000
     assert {key for key, count in counts.items() if count >= 2 * per_mille} <= set(found)
@@ -71,12 +55,9 @@ def test_heavy_hitters(spark, data_dir):
 
 
 def test_resent_hits(spark, data_dir):
-    exact = """
-        SELECT file_name, count(DISTINCT nullif(WatchID, 0)), count(DISTINCT nullif(watch_id, 0))
-        FROM landing_hits LEFT JOIN silver_hits ON WatchID = watch_id GROUP BY file_name
-    """
     estimates = queries.approx_resent_hits(spark, data_dir)
-    for (ids, maybe_loaded), (true_ids, loaded) in side_by_side(estimates, data_dir, exact, 1):
+    files = side_by_side(estimates, data_dir, "exact_loaded_ids", 1)
+    for (ids, maybe_loaded), (true_ids, loaded) in files:
         assert ids == true_ids
         assert loaded <= maybe_loaded <= loaded + 0.01 * (ids - loaded) + 3
 
