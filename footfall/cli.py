@@ -104,12 +104,15 @@ def mart(warehouse: Warehouse, arguments: Arguments) -> None:
         marketing_mart.rebuild(warehouse.marketing_mart, warehouse.silver.read())
 
 
-def check(warehouse: Warehouse, _: Arguments) -> bool:
+def check(warehouse: Warehouse, arguments: Arguments) -> bool:
     """Run the data tests; fails if any has violations."""
     hits = current_hits(warehouse.silver.read(), through="user_id")
-    results = data_tests.summarize(data_tests.violations(hits, warehouse.bronze.read())).collect()
+    tests = data_tests.violations(hits, warehouse.bronze.read())
+    results = data_tests.summarize(tests).collect()
     for result in results:
         print(f"{result.test_name}: {result.status}, {result.violations} violations")
+        if result.violations and arguments.output:
+            tests[result.test_name].write.parquet(f"{arguments.output}/{result.test_name}")
     return any(result.violations for result in results)
 
 
@@ -192,8 +195,9 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--max-invalid", type=float, default=MAX_INVALID_PERCENT, help="percent")
     results.add_argument("--output", help="a new folder for the result; without it, show some rows")
 
-    for plain in (setup, check, backfill, unused):
+    for plain in (setup, backfill, unused):
         command(plain)
+    command(check).add_argument("--output", help="a new folder for the rows of failed tests")
     batch = command(ingest, loading)
     batch.add_argument("--next", action="store_true", help="load only the first file by name")
     batch.add_argument("--files-per-load", type=int, default=FILES_PER_LOAD, metavar="N")

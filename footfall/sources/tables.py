@@ -22,6 +22,7 @@ from footfall.sources.literals import literal_rows
 from footfall.sources.locations import Location
 
 MONTH = "event_month"
+_WRITE = "write"
 Marks = Mapping[str, Any]
 
 
@@ -49,6 +50,7 @@ class Table:
         self.spark = location.spark
         self.location = location
         self.layout = layout
+        self._data = location / "data"
         self._version = 0
         self._view_names: set[str] = set()
 
@@ -83,18 +85,13 @@ class Table:
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders, which never change."""
-        schema = self.layout.schema
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        paths = [(self.location / "data" / folder).literal for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._scan(folders, self.layout.schema)
 
     def stream(self) -> DataFrame:
         """All rows ever written, as a stream; a retried or rewritten row comes once more."""
-        data = self.location / "data"
-        data.make_folder()
+        self._data.make_folder()
         reader = self.spark.readStream.schema(self.layout.schema)
-        return reader.parquet(data.literal, recursiveFileLookup=True)
+        return reader.parquet(self._data.literal, recursiveFileLookup=True)
 
     def months_of(self, rows: DataFrame) -> list[int]:
         """The months of this table that rows belong to; the calendar bounds the list."""
@@ -102,9 +99,16 @@ class Table:
         return sorted(month for (month,) in months.collect())
 
     def register(self, name: str) -> None:
-        """Expose the table to SQL as a view that follows every commit made through this object."""
+        """Expose the table to SQL as a view that follows every commit made through this object.
+
+        The view of a split table also has ``event_month``; a filter on it skips whole folders.
+        """
         self._view_names.add(name)
-        self.read().createOrReplaceTempView(name)
+        schema = T.StructType(list(self.layout.schema)).add(_WRITE, "string")
+        if self.layout.split_by:
+            schema.add(MONTH, "integer")
+        rows = self._scan(self.folders(), schema, basePath=self._data.path)
+        rows.drop(_WRITE).createOrReplaceTempView(name)
 
     def append(
         self, rows: DataFrame, marks: Marks | None = None, rebalance: bool = True
@@ -138,8 +142,8 @@ class Table:
         Rebalancing by day gathers small days and splits large ones, so files are of even size and
         a large table's files hold a day each. Rows that come grouped by time can skip the shuffle.
         """
-        name = uuid.uuid4().hex
-        target = self.location / "data" / name
+        name = f"{_WRITE}={uuid.uuid4().hex}"
+        target = self._data / name
         rows = rows.selectExpr(self.layout.schema.names).to(self.layout.schema)
         day, split = self.layout.split_by, []
         if rebalance:
@@ -164,11 +168,11 @@ class Table:
         manifest = Manifest([*kept, *added], {**current.marks, **(marks or {})})
         self._manifest_file(self._version + 1).create_text(json.dumps(asdict(manifest)))
         for name in self._view_names:
-            self.read().createOrReplaceTempView(name)
+            self.register(name)
 
     def unused_folders(self) -> list[str]:
         """Paths of replaced or abandoned writes, to be purged while no job uses the table."""
-        data, used = self.location / "data", set(self.folders())
+        data, used = self._data, set(self.folders())
         used_writes = {folder.split("/")[0] for folder in used}
         unused = [write for write in data.entries() if write not in used_writes]
         for write in used_writes:
@@ -176,6 +180,12 @@ class Table:
             unused += [month for month in months if month not in used]
         return sorted((data / folder).path for folder in unused)
 
+    def _scan(self, folders: Collection[str], schema: T.StructType, **options: str) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        paths = [(self._data / folder).literal for folder in folders]
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)
+
     def _manifest_file(self, version: int) -> Location:
         return self.location / f"manifests/{version:010d}.json"
 

@@ -17,7 +17,8 @@ def test_a_warehouse_from_setup_to_expiry(spark, footfall, landing, warehouse, t
 
     assert footfall("setup") == footfall("ingest", landing.location, "--next") == 0
     assert footfall("check") == footfall("mart") == 0
-    assert footfall("ingest", landing.location) == footfall("check") == 1
+    assert footfall("ingest", landing.location) == footfall("check", "--output", tmp_path) == 1
+    assert spark.read.parquet(str(tmp_path / "no_robots")).count() == 1
     assert footfall("replay", "--waive", "region") == footfall("backfill") == 0
     assert footfall("compact") == footfall("mart", "--incremental") == 0
 

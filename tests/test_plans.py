@@ -15,6 +15,7 @@ from footfall.plans.quality import queries as quality
 from footfall.plans.sketches import queries as sketches
 from footfall.sources.snapshot import Snapshot
 from tests.comparing import settings
+from tests.made_up import DAY, hit, silver_frame
 
 
 def plan_of(rows) -> str:
@@ -61,6 +62,15 @@ def test_columns_and_filters_reach_the_scan(spark, tangled_dir):
     assert columns.count(":") == 5
 
 
+def test_a_filter_on_the_month_of_a_registered_table_skips_folders(spark, warehouse):
+    warehouse.silver.register("hits")
+    for _ in range(2):
+        warehouse.silver.append(silver_frame(spark, [hit(0), hit(40 * DAY)]))
+    march = spark.sql("SELECT url FROM hits WHERE event_month = 202403")
+    assert re.search(r"PartitionFilters: \[[^]]*= 202403", plan_of(march))
+    assert march.count() == 2
+
+
 def test_a_hot_key_is_split_between_two_aggregations_by_that_key(spark):
     no_broadcast_and_tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
