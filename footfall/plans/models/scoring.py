@@ -100,33 +100,32 @@ def purchase_scores(
 ) -> DataFrame:
     """Each known visitor's chance of buying within the horizon, from hits dated before today.
 
-    The model is fitted one horizon back, where history itself tells who went on to buy.
+    The model learns from how visitors looked at three earlier moments, each at least a horizon
+    back, for which history itself tells who went on to buy.
     """
-    day = F.col("event_date")
     events = {"carts": reaches(CART_GOAL), "checkouts": reaches(CHECKOUT_GOAL), "orders": is_paid()}
-    days = materialize(
-        history.where(day < today)
-        .groupBy("user_id", day)
+    moments = [0, horizon.days, horizon.days * 3 // 2, horizon.days * 2]
+    age = F.datediff(F.lit(today), "event_date") - F.col("days_back")
+    amounts = {
+        "days": F.count_if(age > 0),
+        "absence": F.min(F.when(age > 0, age)),
+        **{name: F.count_if((age > 0) & F.col(name)) for name in events},
+    }
+    profiles = materialize(
+        history.where(F.col("event_date") < today)
+        .groupBy("user_id", "event_date")
         .agg(*[F.bool_or(happened).alias(name) for name, happened in events.items()])
-    )
-
-    def visitors_on(moment: date) -> DataFrame:
-        is_past = day < moment
-        amounts = {
-            "days": F.count_if(is_past),
-            "absence": F.datediff(F.lit(moment), F.max(F.when(is_past, day))),
-            **{name: F.count_if(is_past & F.col(name)) for name in events},
-        }
-        profiles = days.groupBy("user_id").agg(
-            F.bool_or(~is_past & F.col("orders")).alias("buys"),
+        .withColumn("days_back", F.explode(F.lit(moments)))
+        .groupBy("user_id", "days_back")
+        .agg(
+            F.bool_or(age.between(1 - horizon.days, 0) & F.col("orders")).alias("buys"),
             *[F.log1p(amount).alias(name) for name, amount in amounts.items()],
         )
-        return profiles.where("days > 0")
-
-    features = {name: F.col(name) for name in ("days", "absence", *events)}
-    training = visitors_on(today - horizon)
-    scored = learn_and_score(training, visitors_on(today), "buys", features, penalty=3.0)
-    return scored.select("user_id", "score")
+        .where("days > 0")
+    )
+    earlier, now = profiles.where("days_back > 0"), profiles.where("days_back = 0")
+    features = {name: F.col(name) for name in amounts}
+    return learn_and_score(earlier, now, "buys", features, penalty=3.0).select("user_id", "score")
 
 
 def _categories(*names: str) -> dict[str, Column]:
