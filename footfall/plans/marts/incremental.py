@@ -77,7 +77,9 @@ class IncrementalMart:
         silver = self.warehouse.silver
         folders, known = silver.folders(), set(self.table.mark(_SILVER_FOLDERS, []))
         appended = silver.read_folders([folder for folder in folders if folder not in known])
-        new_rows = appended if known.issubset(folders) else None
+        # The stored hits are ahead of the mart if the last refresh stopped between the two.
+        only_grew = known.union(self.hits.table.mark(_SILVER_FOLDERS, [])).issubset(folders)
+        new_rows = appended if only_grew else None
         return self.update(silver.read_folders(folders), new_rows, {_SILVER_FOLDERS: folders})
 
     def update(
@@ -87,7 +89,7 @@ class IncrementalMart:
 
         Other days of the same months are carried over, and other months keep their files.
         """
-        affected = self.hits.update(silver, new_rows)
+        affected = self.hits.update(silver, new_rows, marks)
         days = None if affected is None else _days_of(affected)
         months, is_affected = _months_of(days), _is_on(days)
         before, recomputed = self.table.read(months), marketing_mart(self.hits.read(days))

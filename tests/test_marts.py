@@ -1,6 +1,7 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 from footfall.operators.dedup import current_hits
 from footfall.plans.loading.ingest import IngestJob
@@ -8,7 +9,9 @@ from footfall.plans.marts import marketing_mart, staging
 from footfall.plans.marts.incremental import IncrementalMart
 from footfall.schemas import SILVER
 from footfall.sources.snapshot import Snapshot
+from footfall.sources.tables import Table
 from tests.comparing import assert_same_result, rows_of
+from tests.faults import Killed, fail_once, table_named
 from tests.made_up import DAY, arrow_table, bronze_frame, hit, silver_frame, tangled_tables
 
 
@@ -64,6 +67,17 @@ def test_refreshing_load_by_load_equals_a_rebuild(spark, warehouse):
         assert_same_result(warehouse.marketing_mart.read(), rebuilt)
 
 
+def test_rows_that_go_after_a_half_done_refresh_leave_no_trace(spark, warehouse, monkeypatch):
+    mart, silver = IncrementalMart(warehouse), warehouse.silver
+    silver.append(silver_frame(spark, [hit(0)]))
+    fail_once(monkeypatch, Table, "commit", Killed(), table_named("marketing_mart"))
+    with pytest.raises(Killed):
+        mart.refresh()
+    silver.replace(silver_frame(spark, [hit(1)]))
+    mart.refresh()
+    assert rows_of(mart.table.read().select("total_views")) == [(1,)]
+
+
 def test_a_refresh_touches_only_what_changed_and_notices_removed_rows(spark, warehouse):
     mart, silver = IncrementalMart(warehouse), warehouse.silver
 
