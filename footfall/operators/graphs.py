@@ -11,14 +11,13 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.concurrency import map_in_parallel
 from footfall.operators.groups import look_up, union_all, with_group_totals
 from footfall.sources.scratch import materialize
 
 # Steps that run as one Spark query: more save scratch tables, fewer save planning. Spreading keeps
 # the result of every step, which makes its plan grow faster, although each step runs only once.
 SEARCH_STEPS_PER_PASS = 7
-SPREAD_STEPS_PER_PASS = 4
+SPREAD_STEPS_PER_PASS = 5
 
 
 def spread(start: DataFrame, edges: DataFrame) -> Iterator[DataFrame]:
@@ -51,16 +50,22 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     can run without stopping for a global sum. The weights follow from the total mass of each step.
     """
     links = materialize(links)
-    edges = with_group_totals(links, ["source"], total=F.sum("weight")).select(
-        _node_id("source").alias("source"),
-        _node_id("target").alias("target"),
-        (damping * F.col("weight") / F.col("total")).alias("share"),
+    ends = union_all(
+        links.selectExpr("source AS name", "weight"), links.selectExpr("target AS name")
+    )
+    # Numbers are cheaper to shuffle than names; they are fixed once the rows are stored.
+    numbered = {"node": F.monotonically_increasing_id(), "step": F.lit(0), "mass": F.lit(1.0)}
+    nodes = ends.groupBy("name").agg(F.sum("weight").alias("total")).withColumns(numbered)
+    nodes = materialize(nodes)
+    edges = materialize(
+        links.join(nodes.selectExpr("name AS source", "node AS tail", "total"), "source")
+        .join(nodes.selectExpr("name AS target", "node AS head"), "target")
+        .select("tail", "head", damping * F.col("weight") / F.col("total"))
+        .toDF("source", "target", "share")
     )
-    names = links.select(F.explode(F.array("source", "target")).alias("name")).distinct()
-    nodes = names.withColumns({"node": _node_id("name"), "step": F.lit(0), "mass": F.lit(1.0)})
-    edges, nodes = map_in_parallel(links.sparkSession, materialize, [edges, nodes])
 
-    passes = islice(spread(nodes.drop("name"), edges), ceil(iterations / SPREAD_STEPS_PER_PASS))
+    start = nodes.select(*numbered)
+    passes = islice(spread(start, edges), ceil(iterations / SPREAD_STEPS_PER_PASS))
     steps = union_all(nodes, *passes).where(F.col("step") <= iterations)
     totals = dict(steps.groupBy("step").sum("mass").collect())
     # What each node gets evenly in an iteration is whatever makes the scores add up to 1.
@@ -159,8 +164,3 @@ def _downward(rows: DataFrame, one_end: Column, other_end: Column) -> DataFrame:
     """Distinct links without loops, from the greater ``node`` to the lesser ``other``."""
     ends = F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("other")
     return rows.select(*ends).where("node <> other").distinct()
-
-
-def _node_id(name: str) -> Column:
-    """A 128-bit digest, which is cheaper to shuffle in every iteration than a long name."""
-    return F.unhex(F.substring(F.sha2(name, 256), 1, 32))
