@@ -29,6 +29,8 @@ def spread(start: DataFrame, edges: DataFrame) -> Iterator[DataFrame]:
     walk = [name for name in start.columns if name not in ("node", "step", "mass")]
     received = F.sum(F.col("mass") * F.col("share")).alias("mass")
     arrival = F.col("target").alias("node"), (F.col("step") + 1).alias("step")
+    # Spark adds this filter to a step only where another follows, and would then not reuse it.
+    edges = edges.where("target IS NOT NULL")
     front = start
     for last_step in count(SPREAD_STEPS_PER_PASS, SPREAD_STEPS_PER_PASS):
         fronts = []
