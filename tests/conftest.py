@@ -41,6 +41,13 @@ def tangled_dir(tmp_path_factory) -> str:
     return made_up.write_snapshot(tmp_path_factory.mktemp("tangled"), **made_up.tangled_tables())
 
 
+@pytest.fixture(scope="session")
+def wandering_dir(tmp_path_factory) -> str:
+    """A snapshot of long trails that cross the blocks of time which visitors are cut into."""
+    folder = tmp_path_factory.mktemp("wandering")
+    return made_up.write_snapshot(folder, silver_hits=made_up.wandering_hits())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """A snapshot whose tables have no rows."""

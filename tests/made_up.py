@@ -210,3 +210,31 @@ def tangled_tables(seed: int = 0) -> dict[str, list[dict]]:
         "quarantine_hits": [row | pick(_FAULTS) for row in raw_hits(silver)],
         "load_runs": runs,
     }
+
+
+def wandering_hits(seed: int = 0) -> list[dict]:
+    """Long trails over a few pages, pausing at the limits of visits, funnels and attribution."""
+    pick = random.Random(seed).choice
+    short = [0, 1, 3, 59, 60, 900, 1799, 1800]
+    long = [1801, 3600, 3601, DAY - 1800, DAY, DAY + 1, 30 * DAY - 1, 30 * DAY, 30 * DAY + 1]
+    rows = []
+    for user in range(1, 120):
+        second, pauses = pick(short), pick([short[:3], short, short[5:], short * 3 + long, long])
+        pages = pick(["/a /b /c", "/a /a /a?x /a#y /a /a /b"]).split()
+        for _ in range(40):
+            second += pick(pauses)
+            price = pick([0, 0, 0, 3, 70_001])
+            row = hit(
+                second,
+                loaded=second + pick([0, DAY, 3 * DAY]),
+                watch_id=user * 100 + pick(range(25)),
+                user_id=user,
+                url=pick(pages),
+                referer=pick(pages),
+                utm_source=pick(["", "", "mail", f"partner-{user}"]),
+                goals_reached=pick([[], [], [], [101], [102], [103]]),
+                param_price=price,
+                param_order_id=f"order-{len(rows)}" if price else "",
+            )
+            rows.append(row)
+    return rows

@@ -95,3 +95,28 @@ def test_query_matches_its_statement(spark, request, query, snapshot):
             query(spark, data_dir)
     else:
         assert_same_result(query(spark, data_dir), run_sql(data_dir, sql_text(STATEMENTS[query])))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        behaviour.build_visits,
+        behaviour.page_performance,
+        behaviour.top_page_paths,
+        behaviour.goal_funnel,
+        behaviour.burst_visitors,
+        graphs.referral_chain_origin,
+        marketing.last_touch_attribution,
+        marketing.linear_attribution,
+        marketing.rolling_active_visitors,
+        marts.mart_restatements,
+        streaming.stream_latest_hits,
+        streaming.stream_visits,
+        streaming.stream_abandoned_carts,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_its_statement_on_long_trails(spark, wandering_dir, query):
+    expected = run_sql(wandering_dir, sql_text(STATEMENTS[query]))
+    assert expected.num_rows
+    assert_same_result(query(spark, wandering_dir), expected)
