@@ -42,16 +42,17 @@ def scratch_scope() -> Iterator[None]:
             _remove(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
     """Compute rows once, store them as a scratch table and return that table.
 
     This cuts lineage in a way that survives lost executors. It also gives Spark the true size of
     the rows, so a later join broadcasts them only if they are small, and otherwise shuffles them
-    afresh, which is what lets adaptive execution split a hot key on the other side.
+    afresh, which is what lets adaptive execution split a hot key on the other side. The table
+    is read in the session of the rows, unless ``read_in`` names another.
     """
     folder = new_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)
+    return (read_in or rows.sparkSession).read.schema(rows.schema).parquet(folder.literal)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.sources.locations import Location
-from footfall.sources.scratch import scratch_scope
+from footfall.sources.scratch import materialize, scratch_scope
 from footfall.sources.tables import Marks, Table
 
 _LAST_BATCH = "last_batch"
@@ -58,6 +58,14 @@ class StreamJob(ABC):
         with _defaults(spark, _STATE_STORE | partitions):
             return start_query(writer, self.location / "checkpoint", every)
 
+    def _settle(self, changes: DataFrame) -> DataFrame:
+        """Run the stateful part of a batch once and go on with its rows in the job's own session.
+
+        In the stream's session adaptive execution is off, so joins would not adapt and every state
+        partition would write a small file of its own.
+        """
+        return materialize(changes, read_in=self.location.spark)
+
     def _on_batch(self, changes: DataFrame, batch_id: int) -> None:
         if batch_id <= self.output.mark(_LAST_BATCH, -1):
             # The output has this batch, but Spark's own state only gets it if the batch is run.

@@ -43,7 +43,7 @@ class LiveVisits(StreamJob):
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
         """Merge the batch's stretches of views with the stored visits that they touch."""
-        fresh = materialize(
+        fresh = self._settle(
             changes.groupBy("user_id", visit_slot(self.gap)).agg(
                 F.min("event_time").alias("started_at"),
                 F.max("event_time").alias("ended_at"),
@@ -105,7 +105,7 @@ class AbandonedCarts(StreamJob):
         )
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
-        changes = materialize(changes)
+        changes = self._settle(changes)
         (clock,) = changes.agg(F.greatest(F.max("latest"), F.lit(self.output.mark(_CLOCK)))).first()
         carts, purchases = (
             changes.select("user_id", "slot", F.explode(seconds).alias("second"))

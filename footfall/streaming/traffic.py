@@ -14,7 +14,6 @@ from footfall.plans.loading.loader import Alert, LoadOptions
 from footfall.schemas import VIEW_KEY
 from footfall.sources.changelog import CounterTable, KeyedTable
 from footfall.sources.locations import Location
-from footfall.sources.scratch import materialize
 from footfall.sources.tables import Layout, Marks
 from footfall.streaming.job import StreamJob, first_seen_now, with_batch_time
 
@@ -47,7 +46,7 @@ class QualityAlerts(StreamJob):
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
         """Alerts go out before the commit, so a stop can repeat one but not lose it."""
-        changes = materialize(changes)
+        changes = self._settle(changes)
         for window in changes.where("alert").collect():
             start = window.window_start.astimezone(UTC)
             detail = f"{window.invalid_percent}% invalid in the window from {start}"
@@ -93,7 +92,7 @@ class LiveTraffic(StreamJob):
             .groupBy(self.counts.key)
             .agg(F.count_if(is_view).alias("views"), F.count_if(~is_view).alias("visitors"))
         )
-        self.counts.add(added, marks)
+        self.counts.add(self._settle(added), marks)
 
     def read(self) -> DataFrame:
         return self.counts.read()
