@@ -18,6 +18,15 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
+# On one machine tables are small: cut them finer to use all cores, and do not let every sort start
+# by clearing a large memory page.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512KB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def build_session(
@@ -30,9 +39,5 @@ def build_session(
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a single-machine session with one shuffle partition per core."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return build_session(settings={**local, **(settings or {})})
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(settings={**LOCAL_SETTINGS, **sized, **(settings or {})})
