@@ -20,6 +20,8 @@ SUFFIX = ".parquet"
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 # Where Hadoop writers keep files that are not complete yet.
 _BEING_WRITTEN = "_temporary"
+# Small row groups let several tasks share a file that is loaded alone.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
 
 # Texts in Spark's errors that put the blame on a file's content, with the status each stands for.
 _FILE_FAULTS = {
@@ -150,7 +152,8 @@ class LandingFolder:
         staging = new_folder(self.spark, "delivery")
         numbers = literal_rows(self.spark, enumerate(names), "number int, file_name string")
         numbered = rows.join(numbers, "file_name").drop("file_name")
-        numbered.hint("rebalance", "number").write.partitionBy("number").parquet(staging.path)
+        writer = numbered.hint("rebalance", "number").write.partitionBy("number")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(staging.path)
 
         def publish(entry: tuple[int, str]) -> None:
             position, name = entry
