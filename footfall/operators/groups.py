@@ -20,7 +20,9 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows that may have a hot key to a table with one row per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle and no
@@ -28,7 +30,29 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     join would prevent it. Joining on the key's hash as well gives a partitioning that none shares.
     """
     rows, table = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, table))
-    return rows.join(table, [*keys, "_key_hash"]).drop("_key_hash")
+    return rows.join(table, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def salted_look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """Left-join rows to a table with one row per key, dealing each key's rows over all tasks.
+
+    Adaptive execution goes by compressed bytes, so it overlooks a hot key whose rows are copies.
+    Here ``spread_by`` picks a salt for each row, and a row of the table is repeated only for the
+    salts that its key has. The rows are read twice.
+    """
+    salt = unused_name("salt", rows, table)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    repeated = rows.select(key, salt).distinct().join(table, key)
+    return rows.join(repeated, [key, salt], "left").drop(salt)
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the frames."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:

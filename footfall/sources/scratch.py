@@ -9,7 +9,7 @@ import functools
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,6 +55,15 @@ def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFra
     return (read_in or rows.sparkSession).read.schema(rows.schema).parquet(folder.literal)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of some steps as a scratch table, and remove those that the steps made."""
+    folder = new_folder(spark, "rows")
+    with scratch_scope():
+        rows = steps()
+        rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.literal)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
