@@ -4,7 +4,7 @@ The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each a
 ``<name>.parquet``. Where an operator's output is as large as its input, the query returns digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import (
@@ -13,7 +13,12 @@ from footfall.llm import (
     quality_rules,
     sentence_pieces,
     token_counts,
+    toxicity,
 )
+from footfall.llm.embedding_dedup import PivotIndex
+from footfall.llm.jaccard_join import JaccardJoin
+from footfall.llm.lexicon import Lexicon
+from footfall.llm.suffix_dedup import SuffixDedup
 from footfall.llm.vocabularies import tokenizer_file
 from footfall.sources.locations import Location
 from footfall.sources.scratch import materialize
@@ -38,6 +43,43 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a Jaccard similarity of 0.75 over five words."""
+    return JaccardJoin().components(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_texts(docs, learned_lexicon(docs, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def learned_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
+    """The lexicon that the folder's labels teach, but for the third that is held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.learn_lexicon(docs, labels.where(~_is_held_out()))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start)")
+    cut = SuffixDedup().remove_repeats(docs)
+    return cut.select(
+        "doc_id",
+        (removed + F.length("kept")).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group of near duplicates, at a cosine of 0.95."""
+    return PivotIndex().near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens."""
     return packing_layout(read_table(spark, data_dir, "documents"))
@@ -68,3 +110,7 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     articles = html_extraction.extract_articles(read_table(spark, data_dir, "pages"))
     return articles.select("page_id", "url", "text", "n_chars")
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
