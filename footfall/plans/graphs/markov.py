@@ -4,22 +4,19 @@ Everything follows from the expected number of visits to each state, so the chai
 not once more for every source that is taken away.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import is_paid, is_tagged_entry
 from footfall.functions.times import shift_time
-from footfall.operators.graphs import spread
-from footfall.operators.groups import union_all, with_group_totals
-from footfall.operators.ordered import with_neighbours
-from footfall.sources.literals import literal_rows
-from footfall.sources.scratch import materialize
+from footfall.operators.groups import look_up, union_all
+from footfall.operators.ordered import rank_by_count, with_neighbours
+from footfall.operators.walks import TILE, walk_weights
+from footfall.sources.scratch import materialize, materialize_steps
 
 START, BUY, LOST, SOURCE_PREFIX = "start", "buy", "lost", "source:"
-# A chain up to this size is solved as a matrix of at most 8 MB, a larger one by joins.
-MATRIX_STATES = 1_000
-_NEGLIGIBLE = 1e-14
+# A share of the conversion below which a difference is rounding error.
+_NEGLIGIBLE = 1e-12
 
 
 def transitions(silver: DataFrame) -> DataFrame:
@@ -48,25 +45,13 @@ def transitions(silver: DataFrame) -> DataFrame:
     return steps.groupBy(F.coalesce("previous", F.lit(START)).alias("source"), "target").count()
 
 
-def removal_effects(counts: DataFrame, matrix_states: int = MATRIX_STATES) -> DataFrame:
+def removal_effects(counts: DataFrame, tile: int = TILE) -> DataFrame:
     """The chance of buying, with and without each source, from the counts of transitions."""
-    counts = materialize(counts)
-    edges = (
-        with_group_totals(counts, ["source"], total=F.sum("count"))
-        .where(F.col("target") != LOST)
-        .selectExpr("source", "target", "count / total AS share")
-    )
-    states = counts.select("source").distinct()
-    few_states = [state for (state,) in states.take(matrix_states + 1)]
-    if len(few_states) <= matrix_states:
-        visits = _visits_by_matrix(edges, few_states)
-    else:
-        visits = _visits_by_joins(materialize(edges), states)
-
+    visits = materialize_steps(counts.sparkSession, lambda: _visits(counts, tile))
     conversion = F.col("conversion")
     # Removing a source loses the journeys that get to it and would go on from there to buy.
     remaining = conversion - F.col("from_start") / F.col("from_itself") * F.col("to_buy")
-    without = F.when(remaining > 100 * _NEGLIGIBLE * conversion, remaining).otherwise(0.0)
+    without = F.when(remaining > _NEGLIGIBLE * conversion, remaining).otherwise(0.0)
     return (
         visits.where(F.col("state") != START)
         .withColumn("conversion", visits.where(F.col("state") == START).select("to_buy").scalar())
@@ -79,43 +64,30 @@ def removal_effects(counts: DataFrame, matrix_states: int = MATRIX_STATES) -> Da
     )
 
 
-def _visits_by_matrix(edges: DataFrame, states: list[str]) -> DataFrame:
-    """Sum the powers of the matrix by squaring; with no subtraction, what is impossible stays 0."""
-    index = {state: number for number, state in enumerate(sorted({START, BUY, *states}))}
-    power, visits = np.zeros((len(index), len(index))), np.identity(len(index))
-    for source, target, share in edges.collect():
-        power[index[source], index[target]] = share
-    while power.max() > _NEGLIGIBLE**2:
-        visits += visits @ power
-        power = power @ power
-    from_start, from_itself, to_buy = visits[index[START]], visits.diagonal(), visits[:, index[BUY]]
-    rows = [row for row in zip(index, from_start, from_itself, to_buy) if row[0] != BUY]
-    columns = "state string, from_start double, from_itself double, to_buy double"
-    return literal_rows(edges.sparkSession, rows, columns)
-
-
-def _visits_by_joins(edges: DataFrame, states: DataFrame) -> DataFrame:
-    """Walk from all states at once until next to no probability is still under way."""
-    start = states.selectExpr("source AS origin", "source AS node", "0 AS step", "1D AS mass")
-    walked = [materialize(start)]
-    for steps in spread(walked[0], edges):
-        walked.append(steps)
-        if steps.where(F.col("mass") > _NEGLIGIBLE).isEmpty():
-            break
+def _visits(counts: DataFrame, tile: int) -> DataFrame:
+    """Each ``state`` with its visits ``from_start`` and ``from_itself``, and its chance ``to_buy``.
 
-    origin, node, state = F.col("origin"), F.col("node"), F.col("state")
-
-    def visits(walk_from: Column | str, walk_to: Column | str) -> Column:
-        return F.sum(F.col("mass") * ((origin == walk_from) & (node == walk_to)).cast("int"))
-
-    return materialize(
-        union_all(*walked)
-        .where((origin == START) | (origin == node) | (node == BUY))
-        .withColumn("state", F.when(node == BUY, origin).otherwise(node))
-        .groupBy(state)
-        .agg(
-            visits(START, state).alias("from_start"),
-            visits(state, state).alias("from_itself"),
-            visits(state, BUY).alias("to_buy"),
-        )
+    Staying in a state changes nobody's fate, so such steps are left out, however likely they are.
+    """
+    counts = materialize(counts.where("source <> target"))
+    totals = counts.groupBy(F.col("source").alias("state")).agg(F.sum("count").alias("total"))
+    states = union_all(totals, counts.sparkSession.range(1).select(F.lit(BUY).alias("state")))
+    # The start is node 0 and buying is node 1. The other states follow, the busiest first.
+    state = F.col("state")
+    traffic = F.when(state == START, 2**52).when(state == BUY, 2**51).otherwise(F.col("total"))
+    states = states.withColumns({"chain": F.lit(True), "traffic": traffic})
+    states = rank_by_count(states, "chain", "traffic", "state")
+    states = materialize(states.selectExpr("state", "rank - 1 AS node", "total"))
+    edges = look_up(counts, states.toDF("source", "tail", "total"), ["source"])
+    edges = look_up(edges, states.selectExpr("state AS target", "node AS head"), ["target"])
+    edges = edges.selectExpr("tail AS source", "head AS target", "count / total AS weight")
+
+    walks = materialize(walk_weights(edges, states.count(), tile))
+    found = union_all(
+        states.selectExpr("state", "node", "0D AS from_start", "1D AS from_itself", "0D AS to_buy"),
+        walks.where("source = 0").selectExpr("target AS node", "weight AS from_start"),
+        walks.where("source = target").selectExpr("target AS node", "weight AS from_itself"),
+        walks.where("target = 1").selectExpr("source AS node", "least(weight, 1D) AS to_buy"),
     )
+    sums = [F.sum(name).alias(name) for name in ("from_start", "from_itself", "to_buy")]
+    return found.groupBy("node").agg(F.max(state).alias("state"), *sums).where(state != BUY)

@@ -19,30 +19,29 @@ def daily_views(silver: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("views"))
 
 
-def forecast(daily: DataFrame, first_day: date, days: int = 14, weeks_back: int = 13) -> DataFrame:
+def forecast(daily: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """``forecast_views`` for each site with earlier views and each of the days from ``first_day``.
 
     The level is a weighted mean over whole weeks, so the weekdays do not bias it, and a day without
-    views counts as 0. Weeks from before any site had traffic are left out.
+    views counts as 0. All history counts, but for weeks in which no site had any traffic.
     """
     days_ago = F.datediff(F.lit(first_day), "event_date")
     history = daily.where(days_ago > 0).select(
         "url_domain",
         F.pmod(-days_ago, F.lit(7)).alias("weekday"),
         F.floor((days_ago - 1) / 7).alias("weeks_ago"),
-        F.when(days_ago <= 7 * weeks_back, F.col("views")).otherwise(0).alias("views"),
+        "views",
     )
     by_weekday = F.array(
         [F.sum(F.when(F.col("weekday") == n, F.col("views")).otherwise(0)) for n in range(7)]
     )
-    all_by_weekday, oldest_week = history.agg(by_weekday, F.max("weeks_ago")).first()
+    weight = F.pow(0.5 ** (7 / LEVEL_HALF_LIFE_DAYS), "weeks_ago")
+    all_by_weekday, all_weights = history.agg(by_weekday, F.sum_distinct(weight)).first()
     smoothed = [(views or 0) + 1 for views in all_by_weekday]
     pooled_shares = F.lit([views / sum(smoothed) for views in smoothed])
-    decay = 0.5 ** (7 / LEVEL_HALF_LIFE_DAYS)
-    all_weights = sum(decay**week for week in range(min((oldest_week or 0) + 1, weeks_back)))
 
     sites = history.groupBy("url_domain").agg(
-        (F.sum(F.col("views") * F.pow(decay, "weeks_ago")) / all_weights).alias("weekly_level"),
+        (F.sum(F.col("views") * weight) / (all_weights or 1)).alias("weekly_level"),
         by_weekday.alias("by_weekday"),
         F.sum("views").alias("views"),
     )

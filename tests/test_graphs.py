@@ -14,6 +14,7 @@ from footfall.operators.graphs import (
     nearest_starts,
     trace_roots,
 )
+from footfall.operators.walks import TILE
 from footfall.plans.graphs import markov, queries
 from footfall.sources.literals import literal_rows
 from tests.comparing import rows_of, stored_silver
@@ -95,9 +96,9 @@ def test_markov_attribution(spark, data_dir, silver_rows):
     assert rows_of(queries.markov_attribution(spark, data_dir)) == chain_effects(silver_rows)
 
 
-@pytest.mark.parametrize("matrix_states", [0, markov.MATRIX_STATES])
+@pytest.mark.parametrize("tile", [2, TILE])
 @pytest.mark.parametrize("price", [0, 5])
-def test_both_solvers_handle_loops_dead_ends_and_no_purchases(spark, matrix_states, price):
+def test_loops_dead_ends_and_no_purchases_in_tiles_of_any_size(spark, tile, price):
     journeys = ["aab", "ba", "z", *["a", "b"] * 8]
     rows = [
         hit(second, user_id=user, utm_source=source, param_price=price * (user + second == 2))
@@ -105,11 +106,36 @@ def test_both_solvers_handle_loops_dead_ends_and_no_purchases(spark, matrix_stat
         for second, source in enumerate(journey)
     ]
     counts = markov.transitions(silver_frame(spark, rows))
-    effects = rows_of(markov.removal_effects(counts, matrix_states))
+    effects = rows_of(markov.removal_effects(counts, tile))
     assert effects == chain_effects(rows)
     assert effects[-1][-1] == (0.0 if price else None)
 
 
+def test_a_thousand_sources_with_sticky_loops_match_a_direct_solve(spark):
+    sources, draw = 1_100, np.random.default_rng(3)
+    # The sources come first, then the start, buying and being lost.
+    counts = np.zeros((sources + 1, sources + 3), int)
+    for state in range(sources):
+        counts[state, [(state + 1) % sources, draw.integers(sources), -1]] = draw.integers(1, 9, 3)
+    counts[sources, :sources:3] = counts[:sources:5, -2] = 1
+    counts[0, 0] = 999 * counts[0].sum()
+    counts[1, 2] = counts[2, 1] = 100_000
+    names = [f"{markov.SOURCE_PREFIX}{n}" for n in range(sources)] + ["start", "buy", "lost"]
+    rows = [(names[a], names[b], int(counts[a, b])) for a, b in np.argwhere(counts)]
+    table = literal_rows(spark, rows, "source string, target string, count long")
+    effects = {int(name): rest for name, *rest in rows_of(markov.removal_effects(table))}
+
+    def conversion(removed):
+        shares = counts / counts.sum(axis=1, keepdims=True)
+        shares[removed] = 0
+        return np.linalg.solve(np.identity(sources + 1) - shares[:, :-2], shares[:, -2])[-1]
+
+    assert len(effects) == sources and all(0 <= x <= 1 for row in effects.values() for x in row)
+    for source in (0, 1, 2, 555, 1_099):
+        whole, without = conversion([]), conversion([source])
+        assert effects[source] == pytest.approx([whole, without, 1 - without / whole], abs=1e-10)
+
+
 def test_components_of_long_chains_with_shuffled_ids(spark):
     nodes = random.Random(5).sample(range(-500, 500), 330)
     chains = [nodes[:300], nodes[300:328], nodes[328:]]
