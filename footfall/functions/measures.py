@@ -22,6 +22,16 @@ def is_tagged_entry() -> Column:
     return is_entry() & (F.col("utm_source") != "")
 
 
+def is_ad_entry() -> Column:
+    """Whether the hit is an arrival through a named ad of a campaign."""
+    return is_entry() & (F.col("utm_campaign") != "") & (F.col("utm_content") != "")
+
+
+def is_search_entry() -> Column:
+    """Whether the hit is an arrival with a search phrase or a paid keyword."""
+    return is_entry() & ((F.col("search_phrase") != "") | (F.col("utm_term") != ""))
+
+
 def has_order_id() -> Column:
     """Whether the hit names an order."""
     return ~F.col("param_order_id").isin(*NO_ORDER_IDS)

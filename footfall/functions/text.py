@@ -41,6 +41,21 @@ def page_of(address: Column | str) -> Column:
     return F.substring_index(F.substring_index(address, "?", 1), "#", 1)
 
 
+def url_parameter(address: Column | str, name: str) -> Column:
+    """The first value of a parameter in the query string, undecoded; the name's case is ignored."""
+    query = F.regexp_extract(address, r"^[^?#]*+\?([^#]*)", 1)
+    return F.regexp_extract(query, f"(?:^|&)(?i:{name})=([^&]*)", 1)
+
+
+def form_decoded(value: Column) -> Column:
+    """A parameter's value with '+' as a space, and its escapes decoded if all of them are UTF-8."""
+    spaced = F.translate(value, "+", " ")
+    # Spark decodes a stray byte as U+FFFD, so those that the value really has are set aside.
+    probe = F.try_url_decode(F.regexp_replace(spaced, "(?i)%EF%BF%BD|\ufffd", "?"))
+    is_sound = ~spaced.rlike("%(?![0-9A-Fa-f]{2})") & ~probe.contains("\ufffd")
+    return F.when(is_sound, F.try_url_decode(spaced)).otherwise(spaced)
+
+
 def is_home_page(page: Column | str) -> Column:
     """Whether a page is the root of a web site."""
     return F.rlike(page, F.lit(_HOME_PAGE))

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from footfall.operators.groups import look_up
 from footfall.schemas import SILVER, VIEW_KEY
+from footfall.sources.scratch import materialize
 
 
 def _columns_through(last: str) -> list[str]:
@@ -56,6 +58,19 @@ def current_hits(silver: DataFrame, through: str = SILVER.names[-1]) -> DataFram
     return latest_per_key(views, ["watch_id"], watch_id_order).selectExpr(wanted)
 
 
+def current_hits_where(silver: DataFrame, condition: Column) -> DataFrame:
+    """The current hits that meet a selective condition, without deduplicating all the others.
+
+    Filtering first would bring back hits that a row outside the condition has superseded. So the
+    ids of the rows that meet it are found, then all views with those ids, and all versions of
+    these are deduplicated. Finding them shuffles three numbers per row.
+    """
+    moment = ["user_id", "event_time"]
+    ids = materialize(silver.where(condition).select("watch_id").distinct())
+    moments = materialize(look_up(silver, ids, ["watch_id"]).select(moment).distinct())
+    return current_hits(look_up(silver, moments, moment)).where(condition)
+
+
 def distinct_views(silver: DataFrame, *columns: str) -> DataFrame:
     """Each visitor, time and url once, per value of any further columns."""
     return silver.select(*VIEW_KEY, *columns).distinct()

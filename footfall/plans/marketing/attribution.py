@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import is_tagged_entry
-from footfall.functions.times import DAY, HOUR
+from footfall.functions.text import normalize_text
+from footfall.functions.times import DAY, HOUR, event_day
 from footfall.operators.groups import named_values, union_all
 from footfall.operators.ordered import as_of_join, running
 from footfall.plans.marketing.campaigns import CAMPAIGN
+from footfall.schemas import REVENUE
 from footfall.sources.scratch import materialize
 
 LOOKBACK = 30 * DAY
@@ -33,6 +35,28 @@ def last_touch(orders: DataFrame, all_touches: DataFrame, lookback: int = LOOKBA
     return matched.select(*orders.columns, "match.*")
 
 
+def return_on_spend(credited: DataFrame, spend: DataFrame) -> DataFrame:
+    """Per day and campaign, what was billed and what the orders from ``last_touch`` brought in.
+
+    An order counts on the day of its touch, which is the day that was paid for. Without a touch it
+    counts on its own day, under empty tags. The tags of billing lines are cleaned as those of hits.
+    """
+    day = event_day(F.coalesce("touched_at", "ordered_at")).alias("event_date")
+    lines = spend.select("event_date", *[normalize_text(t).alias(t) for t in CAMPAIGN], "cost")
+    cost, revenue = (F.coalesce(F.sum(of), F.lit(0)).cast(REVENUE) for of in ("cost", "amount"))
+    return (
+        union_all(lines, credited.select(day, *CAMPAIGN, "amount"))
+        .fillna("", list(CAMPAIGN))
+        .groupBy("event_date", *CAMPAIGN)
+        .agg(
+            cost.alias("cost"),
+            F.count("amount").alias("order_count"),
+            revenue.alias("revenue"),
+            F.when(cost > 0, revenue.cast("double") / cost).alias("return_on_spend"),
+        )
+    )
+
+
 def linear(orders: DataFrame, all_touches: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     """Orders and revenue per campaign when the touches before an order share it equally.
 

@@ -62,7 +62,7 @@ def goal_conversions(hits: DataFrame) -> DataFrame:
 def ad_content_test(hits: DataFrame) -> DataFrame:
     """A two-proportion z-test of each ad's bounce rate against the other ads of its campaign."""
     variants = materialize(
-        hits.where(measures.is_entry() & F.expr("utm_campaign <> '' AND utm_content <> ''"))
+        hits.where(measures.is_ad_entry())
         .groupBy(*CAMPAIGN, "utm_content")
         .agg(F.count("*").alias("entries"), measures.total_bounces().alias("bounces"))
     )

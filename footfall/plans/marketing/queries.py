@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.dedup import current_hits
+from footfall.functions.measures import is_ad_entry, is_paid, is_search_entry
+from footfall.operators.dedup import current_hits, current_hits_where
 from footfall.plans.marketing import attribution, audience, campaigns, orders
 from footfall.sources.snapshot import Snapshot
 
@@ -19,7 +20,8 @@ def goal_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_content_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ad variant bounces more or less than the others of its campaign."""
-    return campaigns.ad_content_test(current_hits(Snapshot(spark, data_dir).silver))
+    silver = Snapshot(spark, data_dir).silver
+    return campaigns.ad_content_test(current_hits_where(silver, is_ad_entry()))
 
 
 def campaign_robot_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,8 @@ def campaign_robot_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitors and bounces that each word of searches and paid keywords brings."""
-    return campaigns.search_terms(current_hits(Snapshot(spark, data_dir).silver))
+    silver = Snapshot(spark, data_dir).silver
+    return campaigns.search_terms(current_hits_where(silver, is_search_entry()))
 
 
 def audience_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, with the revenue that the mart counts too often."""
-    return orders.ledger(current_hits(Snapshot(spark, data_dir).silver))
+    return orders.ledger(current_hits_where(Snapshot(spark, data_dir).silver, is_paid()))
 
 
 def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +85,9 @@ def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per campaign, shared among the tagged arrivals of thirty days."""
     silver = Snapshot(spark, data_dir).silver
     return attribution.linear(orders.orders(silver), attribution.touches(silver))
+
+
+def campaign_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advertising cost against last-touch revenue, per campaign and day."""
+    credited = last_touch_attribution(spark, data_dir)
+    return attribution.return_on_spend(credited, Snapshot(spark, data_dir).ad_spend)

@@ -5,9 +5,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import is_paid
+from footfall.functions.measures import is_paid, is_search_entry
 from footfall.functions.times import instant
-from footfall.operators.dedup import current_hits
+from footfall.operators.dedup import current_hits, current_hits_where
 from footfall.plans.models import forecast, recommendations, scoring, segments, topics
 from footfall.sources.scratch import materialize
 from footfall.sources.snapshot import Snapshot
@@ -66,4 +66,5 @@ def page_recommendations(
 
 def search_phrase_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search phrase and paid keyword with its learned topic and its traffic."""
-    return topics.phrase_topics(current_hits(Snapshot(spark, data_dir).silver))
+    silver = Snapshot(spark, data_dir).silver
+    return topics.phrase_topics(current_hits_where(silver, is_search_entry()))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import page_of
-from footfall.operators.groups import top_per_group, with_group_totals
+from footfall.operators.groups import salted_look_up, top_per_group, with_group_totals
 from footfall.operators.ordered import rank_by_count
 from footfall.sources.scratch import materialize
 
@@ -37,9 +37,14 @@ def recommend(viewed: DataFrame, places: int = 5) -> DataFrame:
     sections = F.array(F.substring_index("page", PRODUCT_MARK, 1), F.lit(_CATALOGUE))
     views = viewed.withColumn("section", F.explode(sections))
     weight = F.when(F.col("section") == _CATALOGUE, 1).otherwise(F.col("seen"))
+    interests = views.groupBy("user_id", "section").agg(F.count("*").alias("seen"))
+    slot = F.struct("section", F.col("rank").cast("long").alias("rank")).alias("slot")
+    tries = materialize(_ranks_to_try(interests, places).select("user_id", "section", "seen", slot))
+    # Every visitor tries the first ranks of the catalogue, so those keys are salted by visitor.
+    offers = _rankings(views).select(slot, "page", "share")
     candidates = (
-        _ranks_to_try(views.groupBy("user_id", "section").agg(F.count("*").alias("seen")), places)
-        .join(_rankings(views), ["section", "rank"])
+        salted_look_up(tries, offers, "slot", F.col("user_id"))
+        .where("page IS NOT NULL")
         .groupBy("user_id", "page")
         .agg(F.max(weight * F.col("share")).alias("score"))
         .join(viewed, ["user_id", "page"], "left_anti")

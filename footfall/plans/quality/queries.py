@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators.conform import conform
 from footfall.operators.dedup import current_hits
 from footfall.operators.rules import unrouted_rows
-from footfall.plans.quality import data_tests, loads, profiles, validation
+from footfall.plans.quality import data_tests, loads, profiles, tags, validation
 from footfall.sources.snapshot import Snapshot
 from footfall.sources.warehouse import STAMPS, stack_layers
 
@@ -59,6 +59,11 @@ def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.spelling_variants(Snapshot(spark, data_dir).bronze)
 
 
+def url_tag_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrivals whose address carries campaign tags that the stored ones lack or contradict."""
+    return tags.url_tag_mismatches(Snapshot(spark, data_dir).silver)
+
+
 def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each integer and text column of bronze."""
     return profiles.profile_columns(Snapshot(spark, data_dir).bronze)
