@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from importlib import import_module
@@ -18,13 +19,14 @@ from footfall.operators.rules import RULES
 from footfall.plans.loading.audit import MAX_INVALID_PERCENT
 from footfall.plans.loading.ingest import FILES_PER_LOAD, IngestJob
 from footfall.plans.loading.loader import LoadOptions
-from footfall.plans.maintenance import repairs, rewrites
-from footfall.plans.marts import marketing_mart
+from footfall.plans.maintenance import removals, repairs, rewrites
+from footfall.plans.marts import cycle, marketing_mart
 from footfall.plans.marts.incremental import IncrementalMart
 from footfall.plans.marts.staging import staging_views
 from footfall.plans.quality import data_tests
 from footfall.session import build_session
 from footfall.sources.landing import LandingFolder
+from footfall.sources.snapshot import Snapshot
 from footfall.sources.warehouse import EXPIRING_LAYERS, STAMPS, Warehouse
 from footfall.streaming.current import LatestHits, LiveMart
 from footfall.streaming.ingest import POLL_INTERVAL, start_ingest
@@ -34,7 +36,7 @@ from footfall.streaming.traffic import LiveTraffic
 Query = Callable[[SparkSession, str], DataFrame]
 Arguments = argparse.Namespace
 
-# None of these jobs minds a row that comes again, as the rows of a table's stream may.
+# None of these jobs minds a row that comes again, as those beside an upsert do.
 LIVE_TABLES = {
     "latest_hits": LatestHits,
     "marketing_mart": LiveMart,
@@ -92,7 +94,10 @@ def watch(warehouse: Warehouse, arguments: Arguments) -> None:
 def follow(warehouse: Warehouse, arguments: Arguments) -> None:
     """Keep a live table up to date from the rows that reach silver."""
     job = LIVE_TABLES[arguments.table](warehouse.location / "live" / arguments.table)
-    job.start(warehouse.silver.stream(), arguments.every).awaitTermination()
+    job.catch_up(warehouse.silver)
+    while arguments.every:
+        time.sleep(arguments.every)
+        job.catch_up(warehouse.silver)
     _deliver(job.read(), arguments)
 
 
@@ -104,6 +109,15 @@ def mart(warehouse: Warehouse, arguments: Arguments) -> None:
         marketing_mart.rebuild(warehouse.marketing_mart, warehouse.silver.read())
 
 
+def refresh(warehouse: Warehouse, arguments: Arguments) -> bool:
+    """Load the waiting files, rebuild the mart and test it; fails if a file or a test does."""
+    done = cycle.refresh_warehouse(warehouse.spark, arguments.landing, warehouse.location.path)
+    for before, after in zip(done.before.tests, done.after.tests):
+        print(f"{after.test_name}: {after.violations} violations, {before.violations} before")
+    violations = sum(test.violations for test in done.after.tests)
+    return bool(done.load.refusals or done.load.failed_files or violations)
+
+
 def check(warehouse: Warehouse, arguments: Arguments) -> bool:
     """Run the data tests; fails if any has violations."""
     hits = current_hits(warehouse.silver.read(), through="user_id")
@@ -143,6 +157,18 @@ def replay(warehouse: Warehouse, arguments: Arguments) -> None:
     days.groupBy().sum().show()
 
 
+def erase(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Remove some visitors from all layers and the mart, and list the files to purge."""
+    removals.erase_visitors(warehouse, warehouse.spark.read.parquet(arguments.visitors))
+    unused(warehouse, arguments)
+
+
+def rollback(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Take the runs that failed the gate out of all layers and the mart."""
+    runs = Snapshot(warehouse.spark, warehouse.location.path).load_runs
+    _deliver(removals.roll_back_failed_runs(warehouse, runs, arguments.max_invalid), arguments)
+
+
 def sql(warehouse: Warehouse, arguments: Arguments) -> None:
     """Run Spark SQL over the tables and the two staging views."""
     staging_views(warehouse)
@@ -156,7 +182,8 @@ def query(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def unused(warehouse: Warehouse, _: Arguments) -> None:
     """List the folders that are no longer part of any table."""
-    for table in (*warehouse.tables.values(), IncrementalMart(warehouse).hits.table):
+    hits = IncrementalMart(warehouse).hits
+    for table in (*warehouse.tables.values(), hits.table, hits.ids):
         for folder in table.unused_folders():
             print(folder)
 
@@ -204,12 +231,16 @@ def _parser() -> argparse.ArgumentParser:
     command(watch, loading).add_argument("--every", default=POLL_INTERVAL, metavar="INTERVAL")
     live = command(follow, results)
     live.add_argument("table", choices=LIVE_TABLES)
-    live.add_argument("--every", metavar="INTERVAL", help="without it, catch up and stop")
+    live.add_argument("--every", type=float, metavar="SECONDS", help="else catch up and stop")
     command(mart).add_argument("--incremental", action="store_true")
     command(compact).add_argument("--months", type=int, nargs="+", metavar="YYYYMM")
     command(expire).add_argument("--now", type=datetime.fromisoformat, help="UTC unless it says")
     rules = [rule.name for rule in RULES]
     command(replay).add_argument("--waive", nargs="+", required=True, choices=rules)
+    command(refresh).add_argument("landing", help="the folder in which files arrive")
+    command(erase).add_argument("visitors", help="a Parquet table with the column user_id")
+    undo = command(rollback, results)
+    undo.add_argument("--max-invalid", type=float, default=MAX_INVALID_PERCENT, help="percent")
     command(sql, results).add_argument("statement")
     names = sorted(named_queries())
     command(query, results).add_argument("name", choices=names, metavar="name", help="%(choices)s")

@@ -1,7 +1,9 @@
 """Selecting rows by time."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from footfall.functions.times import DAY, MINUTE, seconds_between, shift_time, t
 
 RETENTION_YEARS = 3
 _SLOTS_PER_INTERVAL = 32
+# The most ranges in one filter; beyond that, the narrowest gaps between them are read too.
+_RANGES_PER_FILTER = 32
 # From ten minutes to twenty years, in seconds.
 SLOT_WIDTHS = tuple(10 * MINUTE * _SLOTS_PER_INTERVAL**level for level in range(5))
 
@@ -18,19 +22,37 @@ def recent_rows(rows: DataFrame, stamp: str, now: Column, seconds: int) -> DataF
     return rows.where(F.col(stamp) >= shift_time(now, seconds=-seconds))
 
 
-def within_times_of(rows: DataFrame, others: DataFrame, time: str) -> DataFrame:
-    """Skip the rows that cannot share a time with any of the others.
+class TimeRanges:
+    """A few ranges that cover the times of some rows: for each day, from the first to the last.
 
-    For each four weeks the others' first and last time make a range. Those few ranges reach the
-    scan as a filter, so files and row groups outside them are not read.
+    They are widened by ``before`` and ``after`` seconds. As a filter they reach the scan, so the
+    files and row groups outside them are not read.
     """
-    micros = F.unix_micros(time)
-    spans = others.groupBy(time_slot(time, 28 * DAY)).agg(F.min(micros), F.max(micros)).collect()
-    ranges = [
-        f"`{time}` BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        for _, first, last in spans
-    ]
-    return rows.where(" OR ".join(ranges) or "false")
+
+    def __init__(self, rows: DataFrame, time: str, before: int = 0, after: int = 0):
+        second = F.unix_seconds(time)
+        days = rows.groupBy(time_slot(time, DAY)).agg(F.min(second), F.max(second)).collect()
+        starts = sorted(first - before for _, first, _ in days)
+        ends = sorted(last + 1 + after for _, _, last in days)
+        gaps = [(starts[day] - ends[day - 1], day) for day in range(1, len(days))]
+        cuts = sorted(day for gap, day in sorted(gaps)[1 - _RANGES_PER_FILTER :] if gap > 0)
+        bounds = pairwise([0, *cuts, len(days)]) if days else []
+        self._ranges = [(starts[first], ends[end - 1]) for first, end in bounds]
+
+    def contain(self, time: str) -> Column:
+        """Whether a time lies in any of the ranges."""
+        tests = [
+            f"`{time}` >= timestamp_seconds({start}) AND `{time}` < timestamp_seconds({end})"
+            for start, end in self._ranges
+        ]
+        return F.expr(" OR ".join(tests) or "false")
+
+    def months(self) -> set[int]:
+        """The months that the ranges touch, as year * 100 + month."""
+        seconds = np.array([(start, end - 1) for start, end in self._ranges], "datetime64[s]")
+        since_1970 = seconds.astype("datetime64[M]").astype(int).tolist()
+        months = {month for first, last in since_1970 for month in range(first, last + 1)}
+        return {(1970 + month // 12) * 100 + month % 12 + 1 for month in months}
 
 
 def is_expired(stamp: str, now: Column, years: int = RETENTION_YEARS) -> Column:

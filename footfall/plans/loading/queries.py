@@ -115,7 +115,7 @@ def resume_ingest_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     for stop_after in ("bronze", "audit"):
         job = IngestJob(LandingFolder(spark, landing_dir), Warehouse(spark, warehouse_dir))
         job.resume()
-        for file in job.sound_files(job.landing.waiting()[:1]):
+        for file in job.sound_files(job.landing.waiting(limit=1)):
             load = job.loader.append_to_bronze(job.landing.scan_hits([file]), [file.file_name])
             if stop_after == "audit":
                 job.loader.route(load)

@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.concurrency import map_in_parallel
+from footfall.functions import measures
 from footfall.functions.times import instant, month_key
 from footfall.operators.cleaning import clean_hits
 from footfall.operators.conform import conform, stamp_defaults
 from footfall.operators.groups import union_all
 from footfall.operators.rules import valid_rows
-from footfall.plans.maintenance import repairs, rewrites
+from footfall.plans.maintenance import removals, repairs, rewrites
+from footfall.plans.marts import marketing_mart
+from footfall.schemas import REVENUE
 from footfall.sources.literals import literal_rows
 from footfall.sources.snapshot import Snapshot
-from footfall.sources.warehouse import EXPIRING_LAYERS, STAMPS
+from footfall.sources.warehouse import EXPIRING_LAYERS, STAMPS, Warehouse
 
 RETENTION_CLOCK = datetime(2027, 2, 28, 12, tzinfo=UTC)
 # What a tracking outage leaves blank.
@@ -73,3 +76,40 @@ def backfill_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to silver the valid bronze views that never reached it, and list them."""
     snapshot = Snapshot(spark, data_dir)
     return repairs.backfill(snapshot.restore_warehouse("silver").silver, snapshot.bronze)
+
+
+def erase_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry out the deletion requests and show what is left of each day in each table."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.restore_warehouse(*STAMPS)
+    marketing_mart.rebuild(warehouse.marketing_mart, warehouse.silver.read())
+    before = _days(warehouse).selectExpr("layer", "event_date", "total_views AS hits_before")
+    removals.erase_visitors(warehouse, snapshot.erasure_requests)
+    return (
+        union_all(before, _days(warehouse))
+        .groupBy("layer", "event_date")
+        .agg(
+            F.sum("hits_before").alias("hits_before"),
+            F.sum("total_views").alias("hits_after"),
+            F.sum("unique_users").alias("visitors_after"),
+            F.sum("total_revenue").cast(REVENUE).alias("revenue_after"),
+        )
+        .fillna(0)
+    )
+
+
+def roll_back_failed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the runs that failed the gate out of all tables, and report what each has cost."""
+    snapshot = Snapshot(spark, data_dir)
+    return removals.roll_back_failed_runs(snapshot.restore_warehouse(*STAMPS), snapshot.load_runs)
+
+
+def _days(warehouse: Warehouse) -> DataFrame:
+    """The mart's groups, and the same measures for each day of each layer."""
+    layers = warehouse.all_hits().groupBy("layer", "event_date")
+    layers = layers.agg(
+        measures.total_views().alias("total_views"),
+        measures.unique_users().alias("unique_users"),
+        measures.total_revenue().alias("total_revenue"),
+    )
+    return union_all(layers, warehouse.marketing_mart.read().withColumn("layer", F.lit("mart")))

@@ -34,7 +34,7 @@ def replay(
     passes = is_accepted(without(waived, rules))
     held = quarantine.read()
     added = _append_missing_views(silver, held.where(passes))
-    quarantine.rewrite(lambda rows: rows.where(~passes), quarantine.months_of(held.where(passes)))
+    quarantine.rewrite(lambda rows: rows.where(~passes), quarantine.parts_of(held.where(passes)))
     rows = union_all(held.withColumn("released", passes), added.select("event_time", "copies"))
     return rows.groupBy(event_day("event_time").alias("event_day")).agg(
         F.count_if("released").alias("released_rows"),

@@ -35,9 +35,10 @@ def upsert(silver: Table, incoming: DataFrame, whole_table: bool = False) -> Dat
     receive rows are rewritten, unless ``whole_table`` asks to compact the others in the same pass.
     The result tells for each view of those months which row won; it costs nothing unless read.
     """
-    old = silver.folders(None if whole_table else silver.months_of(incoming))
+    old = silver.folders(None if whole_table else silver.parts_of(incoming))
     stored = silver.read_folders(old)
-    silver.commit(silver.write(_merge(stored, incoming, _CONTENT)), removed=old)
+    merged = silver.write(_merge(stored, incoming, _CONTENT))
+    silver.commit(merged, removed=old, merges_new_rows=True)
     return _merge(stored, incoming, ["watch_id"]).drop("_processed_time")
 
 

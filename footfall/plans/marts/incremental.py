@@ -5,60 +5,81 @@ for an older hit, or take over an id from a hit of another month. So the work is
 that new rows touch, not by a range of dates. Every step recomputes from silver and may be repeated.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from footfall.concurrency import in_parallel
 from footfall.operators.dedup import current_hits
 from footfall.operators.groups import look_up
-from footfall.operators.intervals import within_times_of
+from footfall.operators.intervals import TimeRanges
 from footfall.plans.marts.marketing_mart import MART_INPUTS, MART_KEY, marketing_mart
 from footfall.schemas import MARKETING_MART, SILVER
 from footfall.sources.changelog import KeyedTable
 from footfall.sources.locations import Location
 from footfall.sources.scratch import materialize
-from footfall.sources.tables import Layout, Marks
+from footfall.sources.tables import Layout, Marks, Table
 from footfall.sources.warehouse import Warehouse
 
 # Some days, or None for all.
 Days = Collection[date] | None
+# Gives at least those silver rows whose time lies in some months, or in any for None.
+Silver = Callable[[Collection[int] | None], DataFrame]
+
+ID_PARTS = 16
 
 _MEASURES = [name for name in MARKETING_MART.names if name not in MART_KEY]
 _MOMENT = ["user_id", "event_time"]
-_SILVER_FOLDERS = "silver_folders"
+_ID_COLUMNS = ["watch_id", *_MOMENT, "event_date"]
+_SILVER_VERSION, _ID_PARTS = "silver_version", "parts"
 
 
 class CurrentHitsTable:
-    """The current hits of silver, or some of their columns, as a stored table."""
+    """The current hits of silver, or some of their columns, as a stored table.
+
+    Beside it lies a narrow table that says where each page-view id occurs. That is split by id into
+    ``id_parts`` parts, fixed when it is first written, and an update reads those of its own ids.
+    """
 
-    def __init__(self, location: Location, columns: Collection[str] = SILVER.names):
+    def __init__(
+        self, location: Location, columns: Collection[str] = SILVER.names, id_parts: int = ID_PARTS
+    ):
         # With the day in the key, some days can be read without folding the changes of the others.
         key = ("watch_id", "event_date")
         schema = T.StructType([f for f in SILVER if f.name in key or f.name in columns])
         self.stored = KeyedTable(location, Layout(schema, "event_date", ("event_date",)), key)
         self.table = self.stored.table
+        narrow = T.StructType([SILVER[name] for name in _ID_COLUMNS])
+        by_id = Layout(narrow, "watch_id", ("watch_id",), self.table.mark(_ID_PARTS, id_parts))
+        self.ids = Table(location / "ids", by_id)
 
     def read(self, days: Days = None) -> DataFrame:
         """The current hits of some days, by default all."""
         return self.stored.read(lambda log: log.where(_is_on(days)), _months_of(days))
 
     def update(
-        self, silver: DataFrame, new_rows: DataFrame | None, marks: Marks | None = None
+        self, silver: Silver, new_rows: DataFrame | None, marks: Marks | None = None
     ) -> DataFrame | None:
         """Take in new rows, which silver already holds; without them, rebuild from all of silver.
 
         Returns rows with the ``event_date`` of every hit that may have changed, None for any.
         """
         if new_rows is None or not self.table.exists():
-            self.stored.replace(current_hits(silver), marks)
+            marks = {**(marks or {}), _ID_PARTS: self.ids.layout.hash_parts}
+            self.ids.replace(silver(None))
+            self.stored.replace(current_hits(silver(None)), marks)
             return None
-        touched_ids = materialize(_versions_of(new_rows, silver).select("watch_id").distinct())
-        # An id has no time limit, so this alone scans all of silver, for four narrow columns.
-        rivals = silver.select(*_MOMENT, "watch_id", "event_date")
-        rivals = materialize(look_up(rivals, touched_ids, ["watch_id"]).distinct())
+        touched_ids, _ = in_parallel(
+            self.table.spark,
+            lambda: _versions_of(new_rows, silver).select("watch_id").distinct(),
+            lambda: self.ids.append_once(new_rows, marks) if marks else self.ids.append(new_rows),
+        )
+        touched_ids = materialize(touched_ids)
+        rivals = look_up(self.ids.read(self.ids.parts_of(touched_ids)), touched_ids, ["watch_id"])
+        rivals = materialize(rivals.distinct())
         winners = current_hits(_versions_of(rivals, silver))
         self.stored.merge(winners.join(touched_ids, "watch_id", "left_semi"), rivals, marks)
         return rivals
@@ -75,15 +96,19 @@ class IncrementalMart:
     def refresh(self) -> DataFrame:
         """Take in what the warehouse's silver has gained; rebuild if some of it was rewritten."""
         silver = self.warehouse.silver
-        folders, known = silver.folders(), set(self.table.mark(_SILVER_FOLDERS, []))
-        appended = silver.read_folders([folder for folder in folders if folder not in known])
-        # The stored hits are ahead of the mart if the last refresh stopped between the two.
-        only_grew = known.union(self.hits.table.mark(_SILVER_FOLDERS, [])).issubset(folders)
-        new_rows = appended if only_grew else None
-        return self.update(silver.read_folders(folders), new_rows, {_SILVER_FOLDERS: folders})
+        version, folders = silver.manifests.current()
+        known = self.table.mark(_SILVER_VERSION)
+        if known == version:
+            return mart_changes(self.table.read([]), self.table.read([]))
+        commits = [] if known is None else list(silver.manifests.commits(known, version))
+        new_rows = None
+        if commits and not any(commit.removed for commit in commits):
+            new_rows = silver.read_folders([added for commit in commits for added in commit.added])
+        rows = silver.read_folders(folders)
+        return self.update(lambda _: rows, new_rows, {_SILVER_VERSION: version})
 
     def update(
-        self, silver: DataFrame, new_rows: DataFrame | None, marks: Marks | None = None
+        self, silver: Silver, new_rows: DataFrame | None, marks: Marks | None = None
     ) -> DataFrame:
         """Recompute the days that new rows affect and return how their groups have changed.
 
@@ -109,9 +134,10 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _versions_of(rows: DataFrame, silver: DataFrame) -> DataFrame:
+def _versions_of(rows: DataFrame, silver: Silver) -> DataFrame:
     """The silver rows with the visitor and time of any of the rows: all versions of their views."""
-    nearby = within_times_of(silver, rows, "event_time")
+    times = TimeRanges(rows, "event_time")
+    nearby = silver(times.months()).where(times.contain("event_time"))
     return look_up(nearby, rows.select(_MOMENT).distinct(), _MOMENT)
 
 

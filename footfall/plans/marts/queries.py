@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import instant
 from footfall.operators.dedup import current_hits
-from footfall.plans.marts import marketing_mart, revisions, staging
+from footfall.plans.marts import cycle, marketing_mart, revisions, staging
 from footfall.plans.marts.incremental import IncrementalMart
+from footfall.sources.landing import LandingFolder
+from footfall.sources.scratch import new_folder
 from footfall.sources.snapshot import Snapshot
 
 LAST_REFRESH = datetime(2024, 3, 11, tzinfo=UTC)
@@ -16,12 +18,12 @@ LAST_REFRESH = datetime(2024, 3, 11, tzinfo=UTC)
 
 def stage_bronze_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the typed view of bronze and return it."""
-    return staging.stage_bronze(spark, Snapshot(spark, data_dir).relation("bronze_hits"))
+    return staging.stage_bronze(spark, Snapshot(spark, data_dir).relation("bronze"))
 
 
 def stage_silver_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the typed view of silver, with one row per page-view id, and return it."""
-    return staging.stage_silver(spark, Snapshot(spark, data_dir).relation("silver_hits"))
+    return staging.stage_silver(spark, Snapshot(spark, data_dir).relation("silver"))
 
 
 def landing_to_marketing_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +46,19 @@ def incremental_mart_refresh(
     snapshot = Snapshot(spark, data_dir)
     is_new = F.col("_processed_time") >= instant(last_refresh)
     mart = IncrementalMart(snapshot.restore_warehouse())
-    mart.update(snapshot.silver.where(~is_new), new_rows=None)
-    return mart.update(snapshot.silver, snapshot.silver.where(is_new))
+    mart.update(lambda _: snapshot.silver.where(~is_new), new_rows=None)
+    return mart.update(lambda _: snapshot.silver, snapshot.silver.where(is_new))
+
+
+def refresh_live_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and test the mart before and after loading the waiting files, and compare each day."""
+    snapshot = Snapshot(spark, data_dir)
+    landing = LandingFolder(spark, new_folder(spark, "landing"))
+    landing.deliver(snapshot.landing_hits, snapshot.numbered_files())
+    warehouse = snapshot.restore_warehouse("bronze", "silver", "quarantine")
+    done = cycle.refresh_warehouse(spark, landing.location.path, warehouse.location.path)
+    before = done.before.days.select(F.lit("before").alias("phase"), "*")
+    return before.union(done.after.days.select(F.lit("after"), "*"))
 
 
 def marketing_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

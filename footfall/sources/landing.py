@@ -1,7 +1,11 @@
 """The folder in which files of hits arrive."""
 
+import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +15,6 @@ from pyspark.sql import types as T
 
 from footfall.concurrency import map_in_parallel
 from footfall.operators.conform import BAD_VALUE_MESSAGE, SchemaMismatch, check_sent_columns
-from footfall.schemas import LANDING
 from footfall.sources.literals import literal_rows
 from footfall.sources.locations import Location
 from footfall.sources.scratch import new_folder
@@ -23,13 +26,20 @@ _BEING_WRITTEN = "_temporary"
 # Small row groups let several tasks share a file that is loaded alone.
 _ROW_GROUP_BYTES = 2 * 1024 * 1024
 
-# Texts in Spark's errors that put the blame on a file's content, with the status each stands for.
+# Spark skips names that start with one of these signs, and Hadoop takes a colon for a scheme.
+_AWKWARD_NAME = re.compile("^[_.]|:")
+_ALIAS_PREFIX = "loading~"
+
+# Patterns in errors that put the blame on a file's content, with the status each stands for. Any
+# other failure to read may be an outage of the storage, and refuses no file.
 _FILE_FAULTS = {
-    f"[USER_RAISED_EXCEPTION] {BAD_VALUE_MESSAGE}": "bad_value",
-    "PARQUET_COLUMN_DATA_TYPE_MISMATCH": "wrong_type",
-    "FAILED_READ_FILE": "unreadable",
-    "CANNOT_READ_FILE_FOOTER": "unreadable",
-    "UNABLE_TO_INFER_SCHEMA": "unreadable",
+    rf"\[USER_RAISED_EXCEPTION\] {BAD_VALUE_MESSAGE}": "bad_value",
+    "PARQUET_COLUMN_DATA_TYPE_MISMATCH|PARQUET_TYPE_": "wrong_type",
+    "is not a Parquet file|corrupted file|can not read class org.apache.parquet": "unreadable",
+    r"\.parquet\.[\w.]*Exception|could not decompress|FAILED_TO_UNCOMPRESS": "unreadable",
+    "(?s)FAILED_READ_FILE.*(Checksum|Zstd|Zip|OutOfBounds|NegativeArraySize)(IO)?Exception": (
+        "unreadable"
+    ),
 }
 
 
@@ -53,7 +63,7 @@ class Refusal:
 def file_fault(error: Exception) -> str | None:
     """The status of a file that caused this error, or None if no file is to blame."""
     message = str(error)
-    return next((status for text, status in _FILE_FAULTS.items() if text in message), None)
+    return next((status for text, status in _FILE_FAULTS.items() if re.search(text, message)), None)
 
 
 class LandingFolder:
@@ -62,6 +72,9 @@ class LandingFolder:
     A folder with such a name, as Spark itself writes them, counts as one file. Loaded files are
     moved to an archive on the same file system, never deleted. By default that is the folder
     ``<path>_archive`` or, if ``path`` is the root of a bucket, its subfolder ``_archive``.
+
+    A file whose name Spark cannot read is renamed in place for its load, and is archived under that
+    alias. Everywhere else it keeps its own name.
     """
 
     def __init__(self, spark: SparkSession, path: object, archive: object | None = None):
@@ -69,61 +82,75 @@ class LandingFolder:
         self.location = Location(spark, path)
         ending = "/_archive" if self.location.absolute == "/" else "_archive"
         self.archive_location = Location(spark, archive or f"{self.location}{ending}")
+        self._schemas: dict[str, T.StructType] = {}
 
-    def waiting(self) -> list[str]:
-        """The names of all waiting files, in subfolders too, in code-point order."""
-        return sorted(self._walk(self.location, "", self.archive_location.absolute))
+    def waiting(self, limit: int | None = None) -> list[str]:
+        """The names of the first or all waiting files, in subfolders too, in code-point order."""
+        return list(islice(self._walk(self.location, "", self.archive_location.absolute), limit))
 
     def _walk(self, folder: Location, prefix: str, archive: str) -> Iterator[str]:
+        """A subfolder is listed only when its turn has come."""
+        found = set()
         for name, is_folder in folder.entries().items():
             if name.endswith(SUFFIX):
                 if not is_folder or _parts(folder / name):
-                    yield prefix + name
+                    found.add(_own_name(name))
             elif is_folder and name != _BEING_WRITTEN and (folder / name).absolute != archive:
-                yield from self._walk(folder / name, f"{prefix}{name}/", archive)
-
-    def holds(self, name: str) -> bool:
-        """Whether a file of that name is here."""
-        return (self.location / name).exists()
+                found.add(f"{name}/")
+        for name in sorted(found):
+            if name.endswith("/"):
+                yield from self._walk(folder / name, prefix + name, archive)
+            else:
+                yield prefix + name
+
+    def state_of(self, name: str) -> tuple[int, int] | None:
+        """What tells a waiting file from an earlier one of its name."""
+        file = self.location / name
+        return file.state() if file.exists() else None
 
     def check(self, names: Sequence[str]) -> list[SoundFile | Refusal]:
         """Check the footer of each file. Extra columns and the order of columns do not matter."""
         return map_in_parallel(self.spark, self._check_one, names)
 
     def _check_one(self, name: str) -> SoundFile | Refusal:
+        file = self.location / _alias(name)
+        if _alias(name) != name and not file.exists():
+            (self.location / name).move_to(file)
         try:
-            schema = self.spark.read.parquet((self.location / name).literal).schema
-            return SoundFile(name, check_sent_columns(schema))
+            parts = [file / part for part in _parts(file)] if file.is_folder() else [file]
+            schemas = {check_sent_columns(self._schema_of(part)) for part in parts}
         except SchemaMismatch as mismatch:
             return Refusal(name, mismatch.status, str(mismatch))
         except SPARK_ERRORS as error:
             if not (status := file_fault(error)):
                 raise
             return Refusal(name, status, "the file has no readable Parquet footer")
+        if len(schemas) > 1:
+            return Refusal(name, "wrong_type", "its parts differ in their column types")
+        return SoundFile(name, *schemas)
+
+    def _schema_of(self, file: Location) -> T.StructType:
+        """Reading a footer takes no Spark job; only column types not seen before need one."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self.spark._jsc.hadoopConfiguration(), file.hadoop_path)
+        declared = footer.getFileMetaData().getSchema().toString()
+        if declared not in self._schemas:
+            self._schemas[declared] = self.spark.read.parquet(file.literal).schema
+        return self._schemas[declared]
 
     def scan_hits(self, files: Sequence[SoundFile]) -> list[DataFrame]:
         """The sent columns and ``file_name``; files that agree in their types share one scan."""
         paths: dict[T.StructType, list[str]] = {}
         for file in files:
-            paths.setdefault(file.schema, []).append((self.location / file.file_name).literal)
+            path = self.location / _alias(file.file_name)
+            paths.setdefault(file.schema, []).append(path.literal)
         scans = [
             self.spark.read.schema(schema).option("ignoreCorruptFiles", False).parquet(*group)
             for schema, group in paths.items()
         ]
-        return [scan.withColumn("file_name", self._file_name()) for scan in scans]
-
-    def stream_hits(self, schema: T.StructType = LANDING) -> DataFrame:
-        """The sent columns and ``file_name`` as a stream, one file or part of one per batch."""
-        reader = self.spark.readStream.schema(schema).options(
-            pathGlobFilter=f"*{SUFFIX}",
-            recursiveFileLookup=True,
-            maxFilesPerTrigger=1,
-            ignoreCorruptFiles=False,
-            # No file is too old, and a replayed batch may find its file archived.
-            maxFileAge="36500d",
-            ignoreMissingFiles=True,
-        )
-        return reader.parquet(self.location.literal).withColumn("file_name", self._file_name())
+        names = [file.file_name for file in files]
+        own_names = F.map_from_arrays(F.lit(list(map(_alias, names))), F.lit(names))
+        return [scan.withColumn("file_name", own_names[self._file_name()]) for scan in scans]
 
     def _file_name(self) -> Column:
         """A row's landing file: the file that it is read from, or the folder of that part."""
@@ -134,9 +161,18 @@ class LandingFolder:
 
     def archive(self, name: str, run_id: str) -> None:
         """Move a loaded file to ``<archive>/<run id>/<name>``, unless that run has done so."""
-        target = self.archive_location / run_id / name
-        if not target.exists() and self.holds(name):
-            (self.location / name).move_to(target)
+        file, target = self.location / _alias(name), self.archive_location / run_id / _alias(name)
+        if not target.exists() and file.exists():
+            file.move_to(target)
+
+    def put_back(self, name: str) -> None:
+        """Give a refused file its own name again; archive it if a newer one has taken that."""
+        if _alias(name) == name:
+            return
+        if (self.location / name).exists():
+            self.archive(name, f"refused_{uuid.uuid4().hex}")
+        else:
+            (self.location / _alias(name)).move_to(self.location / name)
 
     def deliver(self, rows: DataFrame, names: Mapping[str, str]) -> None:
         """Write the rows of each ``file_name`` in ``names`` as the landing file that it maps to.
@@ -168,3 +204,16 @@ class LandingFolder:
 
 def _parts(folder: Location) -> list[str]:
     return [name for name in folder.entries() if name.endswith(SUFFIX)]
+
+
+def _alias(name: str) -> str:
+    """The name under which a file is read, which is its own unless Spark cannot read that."""
+    folder, slash, last = name.rpartition("/")
+    if not _AWKWARD_NAME.search(last):
+        return name
+    return folder + slash + _ALIAS_PREFIX + last.replace("%", "%25").replace(":", "%3A")
+
+
+def _own_name(stored: str) -> str:
+    name = unquote(stored.removeprefix(_ALIAS_PREFIX))
+    return name if _alias(name) == stored else stored

@@ -35,17 +35,32 @@ class Location:
         """The path with glob characters escaped, as Spark's readers need it."""
         return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.path)
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     @property
     def absolute(self) -> str:
         """The path from the root of its file system, without scheme and host."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().getPath()
 
+    def relation(self, file_format: str, pattern: str = "") -> str:
+        """The name by which SQL reads these files, or those in this folder that match a pattern."""
+        path = f"{self.literal}/{pattern}" if pattern else self.literal
+        return f"{file_format}.`{path.replace('`', '``')}`"
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
     def is_folder(self) -> bool:
         return self.file_system.getFileStatus(self.hadoop_path).isDirectory()
 
+    def state(self) -> tuple[int, int]:
+        """The size and the time of the last change."""
+        status = self.file_system.getFileStatus(self.hadoop_path)
+        return status.getLen(), status.getModificationTime()
+
     def entries(self) -> dict[str, bool]:
         """Map each name in this folder to whether it is a folder; empty if there is no folder."""
         if not self.exists():
@@ -61,7 +76,11 @@ class Location:
         if target.exists():
             raise FileExistsError(target.path)
         self.file_system.mkdirs(target.hadoop_path.getParent())
-        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+        files = self.file_system
+        if ":" in self.name + target.name and files.getScheme() == "file":
+            # On a local disk Hadoop cannot name the checksum file that goes with such a name.
+            files = files.getRawFileSystem()
+        if not files.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
     def read_text(self) -> str:

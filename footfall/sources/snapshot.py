@@ -20,6 +20,8 @@ TABLES = (
     "silver_hits",
     "quarantine_hits",
     "load_runs",
+    "ad_spend",
+    "erasure_requests",
 )
 
 
@@ -34,9 +36,12 @@ class Snapshot:
     def _path(self, table: str) -> str:
         return (self.location / f"{table}.parquet").literal
 
-    def relation(self, table: str) -> str:
-        """The name by which SQL reads a table's files."""
-        return "parquet.`{}`".format(self._path(table).replace("`", "``"))
+    def relation(self, layer: str) -> str:
+        """SQL by which a view reads a layer, so that it shows rows that are appended later."""
+        table = self._live.layers[layer]
+        if table.exists():
+            return f"({table.query()})"
+        return (self.location / f"{layer}_hits.parquet").relation("parquet")
 
     def layer(self, name: str) -> DataFrame:
         """The rows of 'bronze', 'silver' or 'quarantine'."""
@@ -75,6 +80,16 @@ class Snapshot:
             return self._live.audit_log.read().selectExpr("run_id", "file_name", *times)
         return self.spark.read.parquet(self._path("load_runs"))
 
+    @property
+    def ad_spend(self) -> DataFrame:
+        """Billing lines: ``event_date``, ``utm_source``, ``utm_campaign`` and ``cost``."""
+        return self.spark.read.parquet(self._path("ad_spend"))
+
+    @property
+    def erasure_requests(self) -> DataFrame:
+        """Requests to have the data of a ``user_id`` deleted."""
+        return self.spark.read.parquet(self._path("erasure_requests"))
+
     def restore_warehouse(self, *layers: str) -> Warehouse:
         """A scratch warehouse that holds a copy of the named layers and is otherwise empty."""
         warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"))

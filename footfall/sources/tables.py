@@ -1,7 +1,7 @@
 """Parquet tables whose writes appear whole or not at all.
 
-Spark writes every change into a fresh folder under ``data/``. A small numbered manifest then names
-the folders that make up the table. A job that stops before that last step has changed nothing, and
+Spark writes every change into a fresh folder under ``data/``. A small numbered commit then adds it
+to the folders that make up the table. A job that stops before that step has changed nothing, and
 a reader is never disturbed by a rewrite. Files are not deleted or overwritten: those that have
 left the table are listed by :meth:`Table.unused_folders`. A table has one writer at a time.
 """
@@ -11,36 +11,52 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.functions.times import month_key
+from footfall.functions.times import event_day, month_key
 from footfall.sources.literals import literal_rows
 from footfall.sources.locations import Location
+from footfall.sources.manifests import Commit, Manifests
 
 MONTH = "event_month"
 _WRITE = "write"
+_BLANK = f"{_WRITE}=blank"
+_LAST_APPEND = "last_append"
 Marks = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the date column that splits it by month, and its order in each file."""
+    """A table's columns, the column that splits it into parts, and its order in each file.
+
+    The parts are the months of a date or time, such as 202403, or else so many ``hash_parts``.
+    """
 
     schema: T.StructType
     split_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    hash_parts: int | None = None
 
+    @property
+    def part_name(self) -> str:
+        """What the folders of the parts are called."""
+        return "part" if self.hash_parts else MONTH
 
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table. Marks are notes of progress that jobs commit with their rows."""
+    def cluster(self) -> Column:
+        """What the rows in one file of a large table have in common: their day, or their part."""
+        if self.hash_parts:
+            return F.pmod(F.xxhash64(self.split_by), F.lit(self.hash_parts))
+        is_time = isinstance(self.schema[self.split_by].dataType, T.TimestampType)
+        return event_day(self.split_by) if is_time else F.col(self.split_by)
 
-    folders: list[str] = field(default_factory=list)
-    marks: dict[str, Any] = field(default_factory=dict)
+    def part(self) -> Column:
+        """The part that a row belongs to."""
+        return self.cluster() if self.hash_parts else month_key(self.cluster())
 
 
 class Table:
@@ -51,12 +67,11 @@ class Table:
         self.location = location
         self.layout = layout
         self._data = location / "data"
-        self._version = 0
-        self._view_names: set[str] = set()
+        self.manifests = Manifests(location)
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self._latest_version() > 0
+        return self.manifests.version() > 0
 
     def create(self) -> None:
         """Declare the table, with its types and column comments, unless it exists."""
@@ -67,48 +82,67 @@ class Table:
         if not self.exists():
             self.commit()
 
-    def folders(self, months: Collection[int] | None = None) -> list[str]:
-        """The folders that make up the table, or some months of it."""
-        folders = self._manifest().folders
-        if months is None:
+    def folders(self, parts: Collection[int] | None = None) -> list[str]:
+        """The folders that make up the table, or some parts of it."""
+        _, folders = self.manifests.current()
+        if parts is None:
             return folders
-        endings = tuple(f"/{MONTH}={month}" for month in months)
-        return [folder for folder in folders if folder.endswith(endings)]
+        names = {f"{self.layout.part_name}={part}" for part in parts}
+        return [folder for folder in folders if folder.rpartition("/")[2] in names]
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The note last committed under a name."""
-        return self._manifest().marks.get(name, default)
+        return self.manifests.mark(name, default)
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        """The rows as they are now. Files of other months are not even listed."""
-        return self.read_folders(self.folders(months))
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are now. Files of other parts are not even listed."""
+        return self.read_folders(self.folders(parts))
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders, which never change."""
-        return self._scan(folders, self.layout.schema)
+        if not folders:
+            return literal_rows(self.spark, [], self.layout.schema)
+        paths = [(self._data / folder).literal for folder in folders]
+        return self.spark.read.schema(self.layout.schema).parquet(*paths)
 
-    def stream(self) -> DataFrame:
-        """All rows ever written, as a stream; a retried or rewritten row comes once more."""
-        self._data.make_folder()
-        reader = self.spark.readStream.schema(self.layout.schema)
-        return reader.parquet(self._data.literal, recursiveFileLookup=True)
+    def stream(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders as a stream, which skips files that it has had."""
+        reader = self.spark.readStream.schema(self.layout.schema).option("maxFileAge", "36500d")
+        paths = f"{self._data.literal}/{{{','.join(folders)}}}"
+        return reader.parquet(paths, recursiveFileLookup=True)
 
-    def months_of(self, rows: DataFrame) -> list[int]:
-        """The months of this table that rows belong to; the calendar bounds the list."""
-        months = rows.select(month_key(self.layout.split_by)).distinct()
-        return sorted(month for (month,) in months.collect())
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts of this table that rows belong to; the calendar or the layout bounds them."""
+        return sorted(part for (part,) in rows.select(self.layout.part()).distinct().collect())
 
-    def register(self, name: str) -> None:
-        """Expose the table to SQL as a view that follows every commit made through this object.
+    def query(self) -> str:
+        """SQL for the rows that the table has whenever it is run, whoever has committed them.
 
-        The view of a split table also has ``event_month``; a filter on it skips whole folders.
+        It reads the commits too, and skips the folders that they leave out. A split table also
+        shows ``event_month`` or ``part``; a filter on that skips whole folders as well.
         """
-        self._view_names.add(name)
-        schema = T.StructType(list(self.layout.schema)).add(_WRITE, "string")
-        if self.layout.split_by:
-            schema.add(MONTH, "integer")
-        rows = self._scan(self.folders(), schema, basePath=self._data.path)
-        rows.drop(_WRITE).createOrReplaceTempView(name)
+        split = [self.layout.part_name] if self.layout.split_by else []
+        if not self.folders():
+            # SQL takes the columns from a file, so there has to be one.
+            self.create()
+            blank = self._data / "/".join([_BLANK, *[f"{name}=0" for name in split]])
+            self.read().write.mode("ignore").parquet(blank.path)
+        folder = " || '/' || ".join(f"'{name}=' || {name}" for name in (_WRITE, *split))
+        return f"""
+            WITH commits AS (
+                SELECT from_json(value, 'added array<string>, removed array<string>') AS change
+                FROM {self.manifests.commit_folder.relation("text", "*.json")}
+            )
+            SELECT * EXCEPT ({_WRITE}) FROM {self._data.relation("parquet")}
+            WHERE array_contains((
+                SELECT array_except(
+                    flatten(collect_list(change.added)), flatten(collect_list(change.removed))
+                ) FROM commits
+            ), {folder})"""
+
+    def register(self, name: str) -> None:
+        """Expose the table to SQL as a view that follows the commits of every writer."""
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {self.query()}")
 
     def append(
         self, rows: DataFrame, marks: Marks | None = None, rebalance: bool = True
@@ -118,6 +152,14 @@ class Table:
         self.commit(added, marks=marks)
         return self.read_folders(added)
 
+    def append_once(self, rows: DataFrame, marks: Marks, rebalance: bool = True) -> DataFrame:
+        """Add rows, unless the last call had the same marks, and return them as stored."""
+        last = self.mark(_LAST_APPEND)
+        if not last or last["marks"] != marks:
+            last = {"marks": dict(marks), "folders": self.write(rows, rebalance)}
+            self.commit(last["folders"], marks={_LAST_APPEND: last})
+        return self.read_folders(last["folders"])
+
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make rows the whole content of the table."""
         self.rewrite(lambda _: rows, marks=marks)
@@ -125,11 +167,11 @@ class Table:
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
-        months: Collection[int] | None = None,
+        parts: Collection[int] | None = None,
         marks: Marks | None = None,
     ) -> None:
-        """Replace the rows of some months, by default all, with what ``change`` makes of them."""
-        old = self.folders(months)
+        """Replace the rows of some parts, by default all, with what ``change`` makes of them."""
+        old = self.folders(parts)
         self.commit(self.write(change(self.read_folders(old))), removed=old, marks=marks)
 
     def truncate(self) -> None:
@@ -142,66 +184,48 @@ class Table:
         Rebalancing by day gathers small days and splits large ones, so files are of even size and
         a large table's files hold a day each. Rows that come grouped by time can skip the shuffle.
         """
-        name = f"{_WRITE}={uuid.uuid4().hex}"
+        name = f"{_WRITE}=w{uuid.uuid4().hex}"
         target = self._data / name
         rows = rows.selectExpr(self.layout.schema.names).to(self.layout.schema)
-        day, split = self.layout.split_by, []
-        if rebalance:
-            rows = rows.hint("rebalance", day) if day else rows.hint("rebalance")
-        if day:
-            rows, split = rows.withColumn(MONTH, month_key(day)), [MONTH]
+        layout, split = self.layout, []
+        if layout.split_by:
+            split = [layout.part_name]
+            if rebalance:
+                rows = rows.withColumn(*split, layout.cluster()).hint("rebalance", *split)
+            rows = rows.withColumn(*split, layout.part())
+        elif rebalance:
+            rows = rows.hint("rebalance")
         if order := [*split, *self.layout.sort_by]:
             rows = rows.sortWithinPartitions(*order)
         rows.write.partitionBy(*split).parquet(target.path)
         if not split:
             return [name]
-        return sorted(f"{name}/{entry}" for entry in target.entries() if entry.startswith(MONTH))
+        return sorted(self._part_folders(name))
 
     def commit(
-        self, added: Collection[str] = (), removed: Collection[str] = (), marks: Marks | None = None
+        self,
+        added: Collection[str] = (),
+        removed: Collection[str] = (),
+        marks: Marks | None = None,
+        merges_new_rows: bool = False,
     ) -> None:
-        """Add and take out folders and update marks, all in one step."""
-        current, gone = self._manifest(), set(removed)
-        if not gone.issubset(current.folders):
-            raise RuntimeError(f"another job has rewritten {self.location} in the meantime")
-        kept = [folder for folder in current.folders if folder not in gone]
-        manifest = Manifest([*kept, *added], {**current.marks, **(marks or {})})
-        self._manifest_file(self._version + 1).create_text(json.dumps(asdict(manifest)))
-        for name in self._view_names:
-            self.register(name)
+        """Add and take out folders and update marks, all in one step.
+
+        Jobs that follow the table skip a commit that takes folders out, as it only rewrites rows,
+        unless it says that it ``merges_new_rows`` in.
+        """
+        has_new_rows = merges_new_rows or not removed
+        self.manifests.add(Commit(list(added), list(removed), dict(marks or {}), has_new_rows))
 
     def unused_folders(self) -> list[str]:
         """Paths of replaced or abandoned writes, to be purged while no job uses the table."""
         data, used = self._data, set(self.folders())
         used_writes = {folder.split("/")[0] for folder in used}
-        unused = [write for write in data.entries() if write not in used_writes]
+        unused = list(data.entries().keys() - used_writes - {_BLANK})
         for write in used_writes:
-            months = (f"{write}/{e}" for e in (data / write).entries() if e.startswith(MONTH))
-            unused += [month for month in months if month not in used]
+            unused += [part for part in self._part_folders(write) if part not in used]
         return sorted((data / folder).path for folder in unused)
 
-    def _scan(self, folders: Collection[str], schema: T.StructType, **options: str) -> DataFrame:
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        paths = [(self._data / folder).literal for folder in folders]
-        return self.spark.read.schema(schema).options(**options).parquet(*paths)
-
-    def _manifest_file(self, version: int) -> Location:
-        return self.location / f"manifests/{version:010d}.json"
-
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so doubling steps find the last one without a listing."""
-        step = 1
-        while step:
-            if self._manifest_file(self._version + step).exists():
-                self._version += step
-                step *= 2
-            else:
-                step //= 2
-        return self._version
-
-    def _manifest(self) -> Manifest:
-        version = self._latest_version()
-        if not version:
-            return Manifest()
-        return Manifest(**json.loads(self._manifest_file(version).read_text()))
+    def _part_folders(self, write: str) -> list[str]:
+        start = f"{self.layout.part_name}="
+        return [f"{write}/{e}" for e in (self._data / write).entries() if e.startswith(start)]

@@ -11,23 +11,25 @@ from pyspark.sql import DataFrame
 from footfall.plans.marts.incremental import CurrentHitsTable, IncrementalMart
 from footfall.schemas import SILVER
 from footfall.sources.locations import Location
-from footfall.sources.tables import Marks
+from footfall.sources.tables import Layout, Marks, Table
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.job import StreamJob
 
+_SEEN = Layout(SILVER, "event_time", sort_by=("event_time",))
+
 
 class LatestHits(StreamJob):
     """One row per page-view id, upserted and deleted after each batch."""
 
     def __init__(self, location: Location, columns: Collection[str] = SILVER.names):
-        self.seen = Warehouse(location.spark, location).silver
+        self.seen = Table(location / "seen", _SEEN)
         self.hits = CurrentHitsTable(location / "current_hits", columns)
         self.columns = list(columns)
         super().__init__(location, self.hits.table)
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
-        new_rows = self.seen.append(changes, rebalance=False)
-        self.hits.update(self.seen.read(), new_rows, marks)
+        new_rows = self.seen.append_once(changes, marks, rebalance=False)
+        self.hits.update(self.seen.read, new_rows, marks)
 
     def read(self) -> DataFrame:
         return self.hits.read().select(self.columns)
@@ -37,13 +39,13 @@ class LiveMart(StreamJob):
     """The daily marketing mart; after each batch it equals a rebuild from all rows so far."""
 
     def __init__(self, location: Location):
-        warehouse = Warehouse(location.spark, location)
-        self.seen, self.mart = warehouse.silver, IncrementalMart(warehouse)
+        self.seen = Table(location / "seen", _SEEN)
+        self.mart = IncrementalMart(Warehouse(location.spark, location))
         super().__init__(location, self.mart.table)
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
-        new_rows = self.seen.append(changes, rebalance=False)
-        self.mart.update(self.seen.read(), new_rows, marks)
+        new_rows = self.seen.append_once(changes, marks, rebalance=False)
+        self.mart.update(self.seen.read, new_rows, marks)
 
     def read(self) -> DataFrame:
         return self.output.read()

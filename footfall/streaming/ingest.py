@@ -1,13 +1,15 @@
-"""The load job as a file stream."""
+"""The load job as a stream that watches a landing folder.
+
+Spark's file source would force one schema on all files, skip some names and never offer a name a
+second time. So each trigger looks at the folder itself, and every file is then checked, read and
+committed exactly as the batch job does it. A file's progress is saved in the tables.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.plans.loading.ingest import IngestJob
-from footfall.plans.loading.loader import Alert, LoadOptions
-from footfall.schemas import LANDING
-from footfall.sources.landing import SPARK_ERRORS, LandingFolder, SoundFile, file_fault
+from footfall.plans.loading.loader import LoadOptions
+from footfall.sources.landing import LandingFolder
 from footfall.sources.warehouse import Warehouse
 from footfall.streaming.job import start_query
 
@@ -19,50 +21,35 @@ def start_ingest(
     warehouse: Warehouse,
     options: LoadOptions | None = None,
     every: str | None = POLL_INTERVAL,
-    schema: T.StructType = LANDING,
 ) -> StreamingQuery:
-    """Load, audit, gate and archive each file as it arrives, one file per batch.
+    """Load, audit, gate and archive each file that arrives, whatever its name and column types.
 
     The checkpoint lies in the warehouse, and a restart first finishes the load that was under way.
-    With ``every=None`` the stream ends when no file is left. All files must have the types of
-    ``schema``. Spark offers each name only once, so a file that comes again under a name that was
-    loaded or refused before waits for the batch job.
+    With ``every=None`` the stream ends when no file is left. A refused file is reported once, and
+    tried again when it has changed or the stream is restarted.
     """
-    IngestJob(landing, warehouse, options).resume()
-    examined: set[str] = set()
-
-    def on_batch(rows: DataFrame, _batch_id: int) -> None:
-        job = IngestJob(landing, warehouse, options)
-        if not route_batch(job, rows):
-            _load_empty_files(job, examined)
-
-    writer = landing.stream_hits(schema).writeStream.foreachBatch(on_batch)
-    return start_query(writer, warehouse.location / "ingest_checkpoint", every)
-
-
-def route_batch(job: IngestJob, rows: DataFrame) -> str | None:
-    """Load the file of a batch, unless it is archived already; return its name if rows tell it."""
-    try:
-        first = rows.select("file_name").first()
-    except SPARK_ERRORS as error:
-        if not file_fault(error):
-            raise
-        job.loader.options.on_alert(Alert("refused_file", job.landing.location.path, str(error)))
-        return None
-    if first is None:
-        return None
-    if job.landing.holds(first.file_name):
-        # A batch has only one part of a folder, and the whole folder is to be one run.
-        is_whole = not (job.landing.location / first.file_name).is_folder()
-        job.load_file(first.file_name, rows if is_whole else None)
-    return first.file_name
-
-
-def _load_empty_files(job: IngestJob, examined: set[str]) -> None:
-    """A batch without rows does not tell its file, which needs its audit row all the same."""
-    waiting = job.landing.waiting()
-    for file in job.landing.check([name for name in waiting if name not in examined]):
-        if isinstance(file, SoundFile) and job.landing.scan_hits([file])[0].isEmpty():
-            job.load_file(file.file_name)
-    examined.clear()
-    examined.update(waiting)
+    watcher = LandingWatcher(landing, warehouse, options)
+    polls = landing.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = polls.writeStream.foreachBatch(lambda *_: watcher.poll())
+    return start_query(writer, warehouse.location / "watch_checkpoint", every)
+
+
+class LandingWatcher:
+    """Takes in the waiting files in name order, each as a batch of its own."""
+
+    def __init__(self, landing: LandingFolder, warehouse: Warehouse, options: LoadOptions | None):
+        self.landing, self.warehouse, self.options = landing, warehouse, options
+        self._refused: set[tuple] = set()
+
+    def poll(self) -> None:
+        """Load all that waits now, but for files that were refused in their present state."""
+        IngestJob(self.landing, self.warehouse, self.options).resume()
+        deliveries = [(name, self.landing.state_of(name)) for name in self.landing.waiting()]
+        self._refused.intersection_update(deliveries)
+        for name, state in deliveries:
+            if (name, state) not in self._refused and not self.route_batch(name):
+                self._refused.add((name, state))
+
+    def route_batch(self, name: str) -> bool:
+        """Send one file through all layers, the audit and the gate; false if it is refused."""
+        return IngestJob(self.landing, self.warehouse, self.options).load_file(name) is not None

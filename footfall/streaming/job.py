@@ -12,7 +12,7 @@ from footfall.sources.locations import Location
 from footfall.sources.scratch import materialize, scratch_scope
 from footfall.sources.tables import Marks, Table
 
-_LAST_BATCH = "last_batch"
+_LAST_BATCH, _FOLLOWED = "last_batch", "followed_version"
 # Without a watermark state only grows, so it is kept off the heap and checkpointed as changes.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,11 +53,31 @@ class StreamJob(ABC):
         """Start or resume: for good at an interval such as '1 minute', or until caught up."""
         spark = self.location.spark
         writer = self.changes(rows).writeStream.outputMode("update").foreachBatch(self._on_batch)
-        # Adaptive execution cannot merge state partitions, so by default there is one per core.
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        # State partitions are fixed for good. One machine needs one per core, but the cores that
+        # a cluster has at the first start say nothing about those that it will have.
+        context, partitions = spark.sparkContext, {}
+        if context.master.startswith("local["):
+            partitions = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
         with _defaults(spark, _STATE_STORE | partitions):
             return start_query(writer, self.location / "checkpoint", every)
 
+    def catch_up(self, table: Table) -> None:
+        """Take in a table's rows: at first those that it has, and later those committed since.
+
+        Rows that have left the table before the first call, rows that were never committed and
+        rows that were only rewritten do not reach the job.
+        """
+        version, folders = table.manifests.current()
+        followed = self.output.mark(_FOLLOWED)
+        if followed == version:
+            return
+        if followed is not None:
+            commits = table.manifests.commits(followed, version)
+            folders = [added for commit in commits if commit.has_new_rows for added in commit.added]
+        if folders:
+            self.start(table.stream(folders)).awaitTermination()
+        self.output.commit(marks={_FOLLOWED: version})
+
     def _settle(self, changes: DataFrame) -> DataFrame:
         """Run the stateful part of a batch once and go on with its rows in the job's own session.
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.measures import reaches
-from footfall.functions.times import HOUR
+from footfall.functions.times import HOUR, seconds_between
 from footfall.operators.groups import union_all
+from footfall.operators.intervals import TimeRanges
 from footfall.plans.behaviour.visits import VISIT_GAP, number_visits, visit_slot
 from footfall.schemas import CART_GOAL, PURCHASE_GOAL, VIEW_KEY
 from footfall.sources.changelog import KeyedTable
@@ -19,11 +20,15 @@ from footfall.sources.scratch import materialize
 from footfall.sources.tables import Layout, Marks
 from footfall.streaming.job import StreamJob, first_seen_now, with_batch_time
 
-_CLOCK = "latest_event_second"
+_CLOCK, _LONGEST = "latest_event_second", "longest_visit_seconds"
 
 
 class LiveVisits(StreamJob):
-    """Visits that grow as views arrive; a late view can join two of them into one."""
+    """Visits that grow as views arrive; a late view can join two of them into one.
+
+    Visits are stored by their end. No view is too late, but it can only touch a visit that ends
+    after it, by no more than the longest visit so far, or just before it. Only those are read.
+    """
 
     inputs = (*VIEW_KEY, "goals_reached")
 
@@ -33,7 +38,8 @@ class LiveVisits(StreamJob):
             "user_id bigint, started_at timestamp, ended_at timestamp, views bigint,"
             " purchased boolean"
         )
-        self.visits = KeyedTable(location / "visits", Layout(schema), schema.names[:2])
+        by_end = Layout(schema, "ended_at", sort_by=("ended_at",))
+        self.visits = KeyedTable(location / "visits", by_end, schema.names[:3])
         super().__init__(location, self.visits.table)
 
     def changes(self, rows: DataFrame) -> DataFrame:
@@ -52,7 +58,13 @@ class LiveVisits(StreamJob):
             )
         )
         visitors = fresh.select("user_id")
-        stored = self.visits.read(lambda log: log.join(visitors, "user_id", "left_semi"))
+        longest = self.output.mark(_LONGEST, 0)
+        # A stretch of views lasts less than the gap.
+        ends = TimeRanges(fresh, "started_at", before=self.gap, after=2 * self.gap + longest)
+        stored = self.visits.read(
+            lambda log: log.where(ends.contain("ended_at")).join(visitors, "user_id", "left_semi"),
+            ends.months(),
+        )
         visit = Window.partitionBy("user_id", "visit_number")
         touched = (
             number_visits(union_all(fresh, stored), self.gap)
@@ -66,7 +78,9 @@ class LiveVisits(StreamJob):
             F.sum("views").alias("views"),
             F.bool_or("purchased").alias("purchased"),
         )
-        self.visits.merge(merged, deletes=touched.where("slot IS NULL"), marks=marks)
+        lengths = F.max(seconds_between("started_at", "ended_at"))
+        (longest,) = merged.agg(F.greatest(lengths, F.lit(longest))).first()
+        self.visits.merge(merged, touched.where("slot IS NULL"), {**marks, _LONGEST: longest})
 
     def read(self) -> DataFrame:
         return self.visits.read()

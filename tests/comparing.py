@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.snapshot import TABLES
+from footfall.sources.tables import Table
 
 
 @contextmanager
@@ -29,6 +30,18 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def folders_read(monkeypatch) -> set[str]:
+    """A set that receives every folder that any table reads from now on."""
+    read, original = set(), Table.read_folders
+
+    def recording(table: Table, folders: list[str]) -> DataFrame:
+        read.update(folders)
+        return original(table, folders)
+
+    monkeypatch.setattr(Table, "read_folders", recording)
+    return read
+
+
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """The result of a statement over the tables of a snapshot."""
     with duckdb.connect() as database:

@@ -27,6 +27,10 @@ _SCHEMAS = {
         [T.StructField(name, _TEXT) for name in ("run_id", "file_name")]
         + [T.StructField(name, _TIME) for name in ("started_at", "audited_at")]
     ),
+    "ad_spend": T.StructType([SILVER[c] for c in ("event_date", "utm_source", "utm_campaign")]).add(
+        "cost", T.DecimalType(18, 2)
+    ),
+    "erasure_requests": T.StructType().add("user_id", T.LongType()),
 }
 
 
@@ -202,6 +206,10 @@ def tangled_tables(seed: int = 0) -> dict[str, list[dict]]:
         }
         for number, load in enumerate(loads * 2)
     ]
+    spend = [
+        random_hit() | {"utm_source": pick([None, *_TAGS]), "cost": pick([None, -9, 0, 7, 10**15])}
+        for _ in range(150)
+    ]
     return {
         "landing_hits": [as_sent(row) for row in sent],
         "landing_files": [{"file_name": name, "uploaded_at": at(pick(loads))} for name in listed],
@@ -209,6 +217,8 @@ def tangled_tables(seed: int = 0) -> dict[str, list[dict]]:
         "silver_hits": silver,
         "quarantine_hits": [row | pick(_FAULTS) for row in raw_hits(silver)],
         "load_runs": runs,
+        "ad_spend": spend * 2,
+        "erasure_requests": [{"user_id": user} for user in (5, 5, -3, 2**63 - 2, 0, None)],
     }
 
 

@@ -12,6 +12,7 @@ from footfall.plans.quality import queries as quality
 from footfall.sqltext import sql_text
 from footfall.streaming import queries as streaming
 from tests.comparing import assert_same_result, run_sql
+from tests.made_up import hit, write_snapshot
 
 STATEMENTS = {
     loading.ingest_landing_files: "file_audits",
@@ -29,6 +30,7 @@ STATEMENTS = {
     marts.stage_bronze_hits: "staged_bronze",
     marts.stage_silver_hits: "staged_silver",
     marts.incremental_mart_refresh: "mart_changes",
+    marts.refresh_live_warehouse: "days_around_a_load",
     marts.marketing_rollup: "campaign_subtotals",
     marts.mart_restatements: "first_and_final_figures",
     marts.dedup_impact: "rows_removed_by_dedup",
@@ -37,6 +39,9 @@ STATEMENTS = {
     maintenance.expire_old_rows: "retention_by_month",
     maintenance.replay_quarantine: "released_by_day",
     maintenance.backfill_silver: "views_missing_from_silver",
+    maintenance.erase_visitors: "layers_after_erasure",
+    maintenance.roll_back_failed_loads: "losses_of_failed_runs",
+    quality.url_tag_mismatches: "tags_against_addresses",
     quality.run_data_tests: "data_test_results",
     quality.robots_in_silver: "hits_sharing_robot_ids",
     quality.repeated_watch_ids: "repeated_watch_ids",
@@ -68,6 +73,7 @@ STATEMENTS = {
     marketing.buyer_value_scores: "buyer_scores",
     marketing.last_touch_attribution: "last_touches",
     marketing.linear_attribution: "linear_credits",
+    marketing.campaign_return_on_spend: "return_on_spend",
     behaviour.build_visits: "visits",
     behaviour.campaign_visits: "campaign_visits",
     behaviour.page_performance: "page_performance",
@@ -120,3 +126,24 @@ def test_query_matches_its_statement_on_long_trails(spark, wandering_dir, query)
     expected = run_sql(wandering_dir, sql_text(STATEMENTS[query]))
     assert expected.num_rows
     assert_same_result(query(spark, wandering_dir), expected)
+
+
+def test_tags_are_read_from_odd_addresses(spark, tmp_path):
+    # Made-up query strings, with the source that each one names.
+    sources = {
+        "a=1&UTM_Source&utm_SOURCE=+Mail%2B+&utm_source=b#c": "mail+",
+        "utm_source=%D0%A7%2541=?": "Ч%41=?",
+        "utm_source=%41%FF+%EF%BF%BD": "%41%ff %ef%bf%bd",
+        "utm_source=%41%EF%BF%BD": "a\N{REPLACEMENT CHARACTER}",
+        "utm_source=%41%-0": "%41%-0",
+        "utm_source=&utm_source=b": None,
+        "xutm_source=a?utm_source=b#&utm_source=c": None,
+    }
+    rows = [hit(url=f"/?{query}") for query in sources]
+    rows += [rows[0] | hit(loaded=9, url=rows[0]["url"], utm_source=tag) for tag in ("mail+", "x")]
+    data_dir = write_snapshot(tmp_path, silver_hits=rows)
+    found = quality.url_tag_mismatches(spark, data_dir)
+    assert_same_result(found, run_sql(data_dir, sql_text("tags_against_addresses")))
+    assert {(row.url_value, row.corrected) for row in found.collect()} == {
+        (source, source == "mail+") for source in sources.values() if source
+    }

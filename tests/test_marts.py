@@ -4,15 +4,26 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.operators.dedup import current_hits
-from footfall.plans.loading.ingest import IngestJob
-from footfall.plans.marts import marketing_mart, staging
-from footfall.plans.marts.incremental import IncrementalMart
+from footfall.plans.loading.ingest import IngestJob, ingest_folder
+from footfall.plans.marts import marketing_mart, queries, staging
+from footfall.plans.marts.incremental import CurrentHitsTable, IncrementalMart
+from footfall.plans.quality import data_tests
 from footfall.schemas import SILVER
+from footfall.sources.literals import literal_rows
 from footfall.sources.snapshot import Snapshot
 from footfall.sources.tables import Table
-from tests.comparing import assert_same_result, rows_of
+from tests.comparing import assert_same_result, folders_read, rows_of
 from tests.faults import Killed, fail_once, table_named
-from tests.made_up import DAY, arrow_table, bronze_frame, hit, silver_frame, tangled_tables
+from tests.made_up import (
+    DAY,
+    START,
+    arrow_table,
+    bronze_frame,
+    hit,
+    silver_frame,
+    tangled_tables,
+    write_file,
+)
 
 
 def test_measures_of_one_group(spark):
@@ -50,6 +61,47 @@ def test_staging_views_show_rows_appended_later(spark, warehouse):
     assert rows_of(spark.table(staging.SILVER_VIEW).select("watch_id", "os")) == [(2**64 - 1, 1)]
 
 
+def test_staging_views_follow_other_writers_and_show_only_live_rows(spark, landing, warehouse):
+    def staged():
+        return [spark.table(view).count() for view in (staging.BRONZE_VIEW, staging.SILVER_VIEW)]
+
+    warehouse.setup()
+    queries.stage_bronze_hits(spark, warehouse.location.path)
+    queries.stage_silver_hits(spark, warehouse.location.path)
+    for load in (1, 2):
+        write_file(landing.location, "a.parquet", [hit(load), hit(is_robot=1)])
+        ingest_folder(spark, landing.location.path, warehouse.location.path)
+        assert staged() == [2 * load, load]
+    warehouse.silver.write(silver_frame(spark, [hit(9)]))
+    warehouse.bronze.rewrite(lambda rows: rows.where("is_robot = 0"))
+    assert staged() == [2, 2]
+
+
+def test_each_data_test_fails_on_planted_violations(spark):
+    day = START.date()
+    rows = [(None, 1), (day, None), (day, None), *[(day, n) for n in (2, 2, 2, 3, 3, 4, 4, 5)]]
+    hits = literal_rows(spark, rows, "event_date date, watch_id long").selectExpr("*", "7 user_id")
+    bronze = bronze_frame(spark, [hit(watch_id=5, is_robot=1)] * 4 + [hit(watch_id=1)])
+    assert rows_of(data_tests.summarize(data_tests.violations(hits, bronze))) == [
+        ("no_robots", 4, "fail"),
+        ("not_null_event_date", 1, "fail"),
+        ("not_null_watch_id", 2, "fail"),
+        ("unique_watch_id", 3, "fail"),
+    ]
+
+
+def test_a_small_update_reads_few_of_the_stored_folders(spark, warehouse, monkeypatch):
+    silver, hits = warehouse.silver, CurrentHitsTable(warehouse.location / "hits")
+    silver.append(silver_frame(spark, [hit(day * DAY, watch_id=day) for day in range(1, 360)]))
+    hits.update(silver.read, None)
+    resent = silver.append(silver_frame(spark, [hit(400 * DAY, watch_id=5)]))
+    read = folders_read(monkeypatch)
+    hits.update(silver.read, resent)
+    assert len(read & set(silver.folders())) == 2 < len(silver.folders()) / 6
+    assert len(read & set(hits.ids.folders())) == 2 < len(hits.ids.folders()) / 6
+    assert_same_result(hits.read(), current_hits(silver.read()))
+
+
 def test_a_view_over_plain_parquet_shows_files_added_later(spark, tmp_path):
     pq.write_table(arrow_table([hit(0)], SILVER), tmp_path / "first.parquet")
     assert staging.stage_silver(spark, f"parquet.`{tmp_path}`", "staged_files").count() == 1
@@ -90,6 +142,6 @@ def test_a_refresh_touches_only_what_changed_and_notices_removed_rows(spark, war
     resent = silver.append(silver_frame(spark, [hit(DAY + 1, watch_id=1), hit(2 * DAY)]))
     assert days(mart.refresh()) == [(1, "delete"), (2, "update"), (3, "insert")]
     assert mart.table.folders([202401]) == january
-    assert days(mart.update(silver.read(), resent)) == []
+    assert days(mart.update(silver.read, resent)) == []
     silver.rewrite(lambda rows: rows.where("month(event_date) = 2"))
     assert days(mart.refresh()) == [(31, "delete")]

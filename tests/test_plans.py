@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.dedup import current_hits
+from footfall.functions.measures import is_paid
+from footfall.operators.dedup import current_hits, current_hits_where
 from footfall.operators.groups import with_group_totals
 from footfall.plans.behaviour import queries as behaviour
 from footfall.plans.loading import queries as loading
@@ -14,7 +15,7 @@ from footfall.plans.marts import queries as marts
 from footfall.plans.quality import queries as quality
 from footfall.plans.sketches import queries as sketches
 from footfall.sources.snapshot import Snapshot
-from tests.comparing import settings
+from tests.comparing import rows_of, settings
 from tests.made_up import DAY, hit, silver_frame
 
 
@@ -55,6 +56,30 @@ def test_both_deduplication_steps_trim_hot_keys_before_their_shuffles(spark, tan
     assert len(re.findall("WindowGroupLimit .* Partial", plan)) == 2
 
 
+def test_selective_deduplication_still_sees_the_rows_that_it_does_not_select(spark):
+    rows = [
+        *(hit(0, watch_id=1, param_price=1), hit(1, watch_id=1)),
+        *(hit(2, watch_id=2, param_price=2), hit(2, loaded=5, watch_id=3)),
+        *(hit(3, watch_id=4, param_price=3), hit(4, watch_id=4), hit(4, loaded=5, watch_id=5)),
+    ]
+    paid = current_hits_where(silver_frame(spark, rows), is_paid())
+    assert rows_of(paid.select("param_price")) == [(3,)]
+
+
+def test_selective_deduplication_shuffles_less_even_without_broadcasts(spark, large_sample_dir):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    silver, totals = Snapshot(spark, large_sample_dir).silver, [shuffled_bytes()]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for hits in (lambda: current_hits(silver), lambda: current_hits_where(silver, is_paid())):
+            hits().where(is_paid()).write.format("noop").mode("append").save()
+            totals.append(shuffled_bytes())
+    assert totals[2] - totals[1] < 0.75 * (totals[1] - totals[0])
+
+
 def test_columns_and_filters_reach_the_scan(spark, tangled_dir):
     plan = plan_of(sketches.approx_order_value_quantiles(spark, tangled_dir))
     (columns,) = re.findall("ReadSchema: struct<(.*)>", plan)
@@ -67,7 +92,8 @@ def test_a_filter_on_the_month_of_a_registered_table_skips_folders(spark, wareho
     for _ in range(2):
         warehouse.silver.append(silver_frame(spark, [hit(0), hit(40 * DAY)]))
     march = spark.sql("SELECT url FROM hits WHERE event_month = 202403")
-    assert re.search(r"PartitionFilters: \[[^]]*= 202403", plan_of(march))
+    folder_filters = re.findall("PartitionFilters: (.*), PushedFilters", plan_of(march))[0]
+    assert "= 202403" in folder_filters and "array_contains" in folder_filters
     assert march.count() == 2
 
 

@@ -15,9 +15,9 @@ from footfall.sqltext import sql_text
 from footfall.streaming.current import LatestHits, LiveMart
 from footfall.streaming.journeys import AbandonedCarts, LiveVisits
 from footfall.streaming.traffic import LiveTraffic, QualityAlerts
-from tests.comparing import assert_same_result, rows_of, run_sql
+from tests.comparing import assert_same_result, folders_read, rows_of, run_sql
 from tests.faults import fail_once
-from tests.made_up import arrow_table, hit, tangled_tables
+from tests.made_up import DAY, arrow_table, hit, silver_frame, tangled_tables
 
 
 @pytest.fixture
@@ -74,6 +74,35 @@ def test_a_superseded_hit_becomes_current_again(feed):
     assert rows_of(second.select("watch_id", "os")) == [(1, 1), (2, 3)]
 
 
+def test_a_live_table_gets_each_committed_row_once(spark, warehouse, monkeypatch):
+    silver, job = warehouse.silver, LatestHits(warehouse.location / "live")
+    silver.append(silver_frame(spark, [hit(0), hit(1)]))
+    silver.rewrite(lambda rows: rows.where("second(event_time) = 1"))
+    silver.write(silver_frame(spark, [hit(2)]))
+    job.catch_up(silver)
+    silver.append(silver_frame(spark, [hit(3), hit(40 * DAY + 4)]))
+    silver.rewrite(lambda rows: rows)
+    fail_once(monkeypatch, Table, "commit", OSError("lost"), lambda t, *_, **__: t is job.output)
+    with pytest.raises(StreamingQueryException, match="lost"):
+        job.catch_up(silver)
+    job.catch_up(silver)
+    silver.rewrite(lambda rows: rows)
+    job.catch_up(silver)
+    assert rows_of(job.seen.read().selectExpr("second(event_time)")) == [(1,), (3,), (4,)]
+    assert_same_result(job.read(), silver.read())
+
+
+def test_a_view_reads_only_the_visits_that_it_can_touch(feed, monkeypatch):
+    long_visit = [hit(28 * DAY + second) for second in range(0, 3 * DAY, 1800)]
+    feed(LiveVisits, long_visit + [hit(day * DAY) for day in range(70, 400, 30)])
+    read = folders_read(monkeypatch)
+    with monkeypatch.context() as without_result:
+        without_result.setattr(LiveVisits, "read", lambda _: None)
+        feed(LiveVisits, [hit(28 * DAY - 1800)])
+    assert {folder[-6:] for folder in read} == {"202403"}
+    assert rows_of(feed(LiveVisits, []).select("views")) == [(1,)] * 11 + [(len(long_visit) + 1,)]
+
+
 def test_a_late_view_joins_two_visits_and_a_resent_one_adds_only_its_goal(feed):
     apart = feed(LiveVisits, [hit(0), hit(3600), hit(5401)])
     assert rows_of(apart.select("views", "purchased")) == [(1, False)] * 3

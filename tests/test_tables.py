@@ -76,6 +76,17 @@ def test_a_new_process_finds_the_latest_version(spark, warehouse):
         assert Warehouse(spark, warehouse.location).silver.mark("number") == number
 
 
+def test_the_bytes_of_commits_grow_in_proportion_to_their_number(spark, warehouse):
+    table, sizes = warehouse.bronze, []
+    for number in range(1, 1_001):
+        table.commit([f"write={number:032}/event_month={month}" for month in range(202401, 202406)])
+        if number in (250, 1_000):
+            sizes.append(sum(f.stat().st_size for f in Path(table.location.path).rglob("*.json")))
+    assert sizes[1] < 5 * sizes[0]
+    assert Warehouse(spark, warehouse.location).bronze.folders() == table.folders()
+    assert len(table.folders()) == 5_000
+
+
 def test_setup_empties_only_bronze_and_may_be_repeated(spark, warehouse, silver):
     for table in (warehouse.bronze, warehouse.quarantine):
         table.append(bronze_frame(spark, [hit()]))
