@@ -31,6 +31,10 @@ class Lexicon:
     safe_words: frozenset[str] = frozenset()
     edit_factor: float = 0.5
 
+    def spells(self, word: str) -> bool:
+        """Whether a word matches letter for letter."""
+        return word in self.terms or word.startswith(tuple(self.stems))
+
 
 def allowed_edits(term: str) -> int:
     """By how many edits a word may differ from a term."""

@@ -7,7 +7,7 @@ quotes or reports abuse cannot reach the threshold. A text's score is that of it
 
 import re
 from bisect import bisect_right
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from math import log, prod
@@ -37,11 +37,14 @@ _REPORTING = frozenset(
 )
 _ADDRESSING = frozenset("you your yourself bist dich dir eres toi tu tú usted vous".split())
 _CUE_WORDS = 4
-_WINDOW_WORDS = 40
+# Matches add up within so many words. Misspelled ones may be chance, and must be closer.
+_WINDOW_WORDS, _MISSPELLED_WINDOW_WORDS = 250, 40
 _QUOTED_FACTOR = 0.4
 
 _STEM_LENGTHS = range(4, 9)
-_MIN_STEM_WORDS = 3
+# The uses that are added to a term's own: clean ones, and ones like those of its stem.
+_PRIOR_CLEAN_USES = 0.25
+_PRIOR_STEM_USES = 20
 _REMEMBERED_WORDS = 500_000
 _COUNTED_BYTES = 8 << 20
 
@@ -120,7 +123,7 @@ class Scorer:
     """Scores texts one after another, remembering the words that it has weighed."""
 
     def __init__(self, lexicon: Lexicon):
-        self._matcher = Matcher(lexicon)
+        self._lexicon, self._matcher = lexicon, Matcher(lexicon)
         self._harmless: set[str] = set()
 
     def score(self, text: str) -> float:
@@ -129,16 +132,16 @@ class Scorer:
         words = _WORD.findall(text)
         if not (weights := self._weigh(words)):
             return 0.0
-        worst, window = 0.0, deque()
+        worst, window = 0.0, []
         for use in _uses(text, words, weights):
             nearby = words[max(use.place - _CUE_WORDS, 0) : use.place + _CUE_WORDS + 1]
             doubt = (1 - weights[use.word]) ** (1 if _ADDRESSING.isdisjoint(nearby) else 2)
-            window.append((use, doubt))
-            while window[0][0].place <= use.place - _WINDOW_WORDS:
-                window.popleft()
+            reach = _WINDOW_WORDS if self._lexicon.spells(use.word) else _MISSPELLED_WINDOW_WORDS
+            window = [match for match in window if match[-1] > use.place]
+            window.append((use, doubt, use.place + reach))
             # Saying a word again is no new evidence.
             own, quoted = {}, {}
-            for seen, doubt in window:
+            for seen, doubt, _ in window:
                 doubts = quoted if seen.is_quoted else own
                 doubts[seen.word] = min(doubts.get(seen.word, 1), doubt)
             from_quotes = _QUOTED_FACTOR * (1 - prod(quoted.values()))
@@ -193,7 +196,8 @@ def _candidates(words: DataFrame) -> DataFrame:
     """The words and stems that toxic texts use more than chance explains, most telling first.
 
     The evidence is a log-likelihood ratio, and must exceed what the luckiest of all words would
-    reach. ``is_sure`` if it does even when each text counts once.
+    reach. ``is_sure`` if it does even when each text counts once. A stem must owe most of its
+    evidence to no single word.
     """
     totals = words.selectExpr("sum(toxic)", "sum(clean)", "count_if(toxic + clean > 1)").first()
     toxic_uses, clean_uses, tested = (total or 0 for total in totals)
@@ -214,33 +218,48 @@ def _candidates(words: DataFrame) -> DataFrame:
             F.expr("sum(toxic) FILTER (WHERE is_first) AS toxic"),
             F.expr("sum(clean) FILTER (WHERE is_first) AS clean"),
             F.expr("collect_set(doc) AS docs"),
-            F.expr("count_if(is_first AND toxic > 0) AS forms"),
+            F.expr("max(toxic) AS commonest"),
         )
-        .where(F.col("forms") >= _MIN_STEM_WORDS)
+        .where("2 * commonest < toxic")
+        .select(*words.columns, F.lit(True).alias("is_stem"))
     )
     once_per_text = F.least("toxic", F.size("docs"))
     return (
-        words.unionByName(stems, allowMissingColumns=True)
+        words.withColumn("is_stem", F.lit(False))
+        .union(stems)
         .where(F.col("toxic") > max(share, 0.5) * (F.col("toxic") + F.col("clean")))
         .withColumn("evidence", evidence(F.col("toxic")))
         .where(F.col("evidence") > bar)
-        .withColumn("is_sure", (evidence(once_per_text) > bar) & F.col("forms").isNull())
-        .orderBy(F.desc("evidence"), F.desc(F.length("word")), "word", "forms")
+        .withColumn("is_sure", evidence(once_per_text) > bar)
+        .orderBy(F.desc("evidence"), F.desc(F.length("word")), "word", "is_stem")
     )
 
 
 def _choose_terms(candidates: DataFrame) -> Lexicon:
-    """Take each candidate that explains more toxic texts anew than it accuses clean ones.
+    """Take the candidates that are sure or explain more toxic texts, and weigh them.
 
-    That leaves out the words that merely occur beside abuse.
+    Most words that merely occur beside abuse are neither. A toxic text is shared among all the
+    terms that it uses, so a term that clean texts use now and then does not suffice by itself.
     """
-    terms, stems, explained = {}, {}, set()
+    terms, stems, explained, uses = {}, {}, set(), 0
     for found in candidates.toLocalIterator():
-        if len(set(found.docs) - explained) + found.is_sure > found.clean:
-            chosen = stems if found.forms else terms
-            chosen[found.word] = found.toxic / (found.toxic + found.clean + 1)
-            explained.update(found.docs)
-    return Lexicon(terms, stems)
+        word, toxic, clean = found.word, found.toxic, found.clean
+        if stem := next((stems[word[:n]] for n in _STEM_LENGTHS if word[:n] in stems), None):
+            if not found.is_stem:
+                borrowed = _PRIOR_STEM_USES / sum(stem)
+                terms[word] = toxic + borrowed * stem[0], clean + borrowed * stem[1]
+        elif found.is_sure or not explained.issuperset(found.docs):
+            known = sum(n for longer, (n, _) in stems.items() if longer.startswith(word))
+            if not found.is_stem or toxic > 2 * known:
+                (stems if found.is_stem else terms)[word] = toxic, clean
+                explained.update(found.docs)
+                uses += toxic
+
+    def weights(counts: dict[str, tuple[float, float]]) -> dict[str, float]:
+        texts = {word: toxic * len(explained) / uses for word, (toxic, _) in counts.items()}
+        return {word: n / (n + counts[word][1] + _PRIOR_CLEAN_USES) for word, n in texts.items()}
+
+    return Lexicon(weights(terms), weights(stems))
 
 
 def _safe_words(words: DataFrame, lexicon: Lexicon, count: int) -> frozenset[str]:
