@@ -74,6 +74,13 @@ class _TreeBuilder(HTMLParser):
         self._line = 0
         self._in_link = False
 
+    def close(self) -> None:
+        """End the page. A link that was never closed does not make all the rest a link."""
+        super().close()
+        if self._in_link:
+            link = self._innermost("a")
+            self.runs = [r._replace(is_link=False) if r.element > link else r for r in self.runs]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._line += 1
