@@ -45,10 +45,11 @@ def _pass(tiles: DataFrame, through: int, last: int, tile: int) -> DataFrame:
     outward = tiles.where(row == through).select(column, F.col("cells").alias("outward"))
     loops = tiles.where((row == through) & (column == through)).select("cells").scalar()
     detours = inward.toDF("row", "column", "inward").join(outward, "column")
+    cells = _with_detours(tile, "cells", "inward", loops, "outward")
     return (
         tiles.where(F.array_contains(needed, column))
         .join(detours, ["row", "column"], "full")
-        .select(row, column, _with_detours(tile, "cells", "inward", loops, "outward").alias("cells"))
+        .select(row, column, cells.alias("cells"))
     )
 
 

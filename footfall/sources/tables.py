@@ -106,7 +106,7 @@ class Table:
         return self.spark.read.schema(self.layout.schema).parquet(*paths)
 
     def stream(self, folders: Collection[str]) -> DataFrame:
-        """The rows in some of the table's folders as a stream, which skips files that it has had."""
+        """The rows in some of the table's folders as a stream; it skips files that it has had."""
         reader = self.spark.readStream.schema(self.layout.schema).option("maxFileAge", "36500d")
         paths = f"{self._data.literal}/{{{','.join(folders)}}}"
         return reader.parquet(paths, recursiveFileLookup=True)
