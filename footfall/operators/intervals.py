@@ -11,6 +11,7 @@ from footfall.functions.times import DAY, MINUTE, seconds_between, shift_time, t
 
 RETENTION_YEARS = 3
 _SLOTS_PER_INTERVAL = 32
+_SALTS = 64
 # The most ranges in one filter; beyond that, the narrowest gaps between them are read too.
 _RANGES_PER_FILTER = 32
 # From ten minutes to twenty years, in seconds.
@@ -67,12 +68,14 @@ def interval_join(
     start: str,
     end: str,
     slot_widths: Sequence[int] = SLOT_WIDTHS,
+    salted_by: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each point with the intervals that contain it, ends included.
 
     Each interval is listed under the time slots that it overlaps, of the finest width that needs
     only a few, and each point under its slot of every width. That turns the range condition into
-    an equi-join, in which a point meets only the intervals near it.
+    an equi-join, in which a point meets only the intervals near it. If very many points share a
+    time, name columns in which they differ as ``salted_by``, and they are joined by several tasks.
     """
     length, width = seconds_between(start, end), F.col("_width")
     fitting = [F.when(length <= _SLOTS_PER_INTERVAL * size, size) for size in slot_widths]
@@ -81,10 +84,15 @@ def interval_join(
         .withColumn("_width", F.coalesce(*fitting, F.lit(slot_widths[-1])))
         .withColumn("_slot", F.explode(F.sequence(time_slot(start, width), time_slot(end, width))))
     )
+    keys = ["_slot", "_width"]
+    if salted_by:
+        keys.append("_salt")
+        listed = listed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        points = points.withColumn("_salt", F.pmod(F.hash(*salted_by), F.lit(_SALTS)))
     return (
         points.withColumn("_width", F.explode(F.lit(list(slot_widths))))
         .withColumn("_slot", time_slot(time, width))
-        .join(listed, ["_slot", "_width"])
+        .join(listed, keys)
         .where(F.col(time).between(F.col(start), F.col(end)))
-        .drop("_slot", "_width")
+        .drop(*keys)
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.operators.dedup import distinct_views
 
-# A day's weight in the level halves with every four weeks of age.
-LEVEL_HALF_LIFE_DAYS = 28
+# A day's weight halves with every four weeks of age in the level, and every year in the pattern.
+LEVEL_HALF_LIFE_DAYS, PATTERN_HALF_LIFE_DAYS = 28, 364
 # A site's weekday pattern is blended with that of all sites as if that were so many of its views.
 POOLED_VIEWS = 50_000
 
@@ -32,10 +32,12 @@ def forecast(daily: DataFrame, first_day: date, days: int = 14) -> DataFrame:
         F.floor((days_ago - 1) / 7).alias("weeks_ago"),
         "views",
     )
-    by_weekday = F.array(
-        [F.sum(F.when(F.col("weekday") == n, F.col("views")).otherwise(0)) for n in range(7)]
+    weight, in_pattern = (
+        F.pow(0.5 ** (7 / half_life), "weeks_ago")
+        for half_life in (LEVEL_HALF_LIFE_DAYS, PATTERN_HALF_LIFE_DAYS)
     )
-    weight = F.pow(0.5 ** (7 / LEVEL_HALF_LIFE_DAYS), "weeks_ago")
+    faded = F.col("views") * in_pattern
+    by_weekday = F.array([F.sum(faded * (F.col("weekday") == n).cast("int")) for n in range(7)])
     all_by_weekday, all_weights = history.agg(by_weekday, F.sum_distinct(weight)).first()
     smoothed = [(views or 0) + 1 for views in all_by_weekday]
     pooled_shares = F.lit([views / sum(smoothed) for views in smoothed])
@@ -43,7 +45,7 @@ def forecast(daily: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     sites = history.groupBy("url_domain").agg(
         (F.sum(F.col("views") * weight) / (all_weights or 1)).alias("weekly_level"),
         by_weekday.alias("by_weekday"),
-        F.sum("views").alias("views"),
+        F.sum(faded).alias("views"),
     )
     weekday = F.col("days_ahead") % 7
     share = (F.col("by_weekday")[weekday] + POOLED_VIEWS * pooled_shares[weekday]) / (

@@ -66,18 +66,21 @@ def test_selective_deduplication_still_sees_the_rows_that_it_does_not_select(spa
     assert rows_of(paid.select("param_price")) == [(3,)]
 
 
-def test_selective_deduplication_shuffles_less_even_without_broadcasts(spark, large_sample_dir):
-    def shuffled_bytes():
-        context = spark.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorList(True).head().totalShuffleWrite()
-
-    silver, totals = Snapshot(spark, large_sample_dir).silver, [shuffled_bytes()]
+def test_selective_deduplication_shuffles_less_even_without_broadcasts(
+    spark, large_sample_dir, monkeypatch, capsys
+):
+    def shuffled_bytes(hits):
+        hits.toArrow()
+        hits.explain("formatted")
+        sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (.)", capsys.readouterr().out)
+        return sum(float(number) * 1024 ** "BKM".index(unit) for number, unit in sizes)
+
+    # Without scratch tables one plan shows all the shuffles.
+    monkeypatch.setattr("footfall.operators.dedup.materialize", lambda rows: rows)
+    silver = Snapshot(spark, large_sample_dir).silver
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        for hits in (lambda: current_hits(silver), lambda: current_hits_where(silver, is_paid())):
-            hits().where(is_paid()).write.format("noop").mode("append").save()
-            totals.append(shuffled_bytes())
-    assert totals[2] - totals[1] < 0.75 * (totals[1] - totals[0])
+        in_full = shuffled_bytes(current_hits(silver).where(is_paid()))
+        assert 0 < shuffled_bytes(current_hits_where(silver, is_paid())) < 0.7 * in_full
 
 
 def test_columns_and_filters_reach_the_scan(spark, tangled_dir):
