@@ -27,6 +27,7 @@ _FURNITURE_WORDS = frozenset(
     "related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+_PAGE_TAGS, _CONTENT_TAGS = ("html", "body", "main"), ("article", "main")
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Elements whose text is one paragraph, and those that only arrange paragraphs for their parent.
@@ -35,8 +36,11 @@ _ARRANGING_TAGS = frozenset("blockquote dl figure hgroup ol ul".split())
 
 # The shares of a paragraph's points that go to its container and to the ancestors of that.
 _SHARES = 1, 1 / 2, 1 / 6, 1 / 9, 1 / 12
-_CONTENT_FACTOR = 1.5
-_SIBLING_SHARE = 0.2
+# A score is multiplied by this for each sign of an article: its tag, its name and its headline.
+_SIGN_FACTOR = 1.5
+# What a sibling needs to join the best container: a share of its score, and points if unlike it.
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
+_MIN_WRAPPED_CHARS = 200
 _MAX_LINK_DENSITY = 0.5
 
 
@@ -76,11 +80,14 @@ def main_text(html: str) -> str:
     chars = _subtree_sums(elements, [(p.element, len(p.text)) for p in paragraphs])
     link_chars = _subtree_sums(elements, [(p.element, p.link_chars) for p in paragraphs])
     link_density = [linked / total if total else 1.0 for linked, total in zip(link_chars, chars)]
+    signs = _signs(elements, labels, paragraphs, chars)
     scores = [
-        points * (1 - density) * (_CONTENT_FACTOR if words & _CONTENT_WORDS else 1)
-        for points, density, words in zip(_points(elements, paragraphs), link_density, labels)
+        points * (1 - density) * _SIGN_FACTOR**count
+        for points, density, count in zip(_points(elements, paragraphs), link_density, signs)
     ]
-    is_kept = _article(elements, labels, scores, link_density)
+    headlines = [(p.element, len(p.text)) for p in paragraphs if elements[p.element].tag == "h1"]
+    is_headline = [0 < own == size for own, size in zip(_subtree_sums(elements, headlines), chars)]
+    is_kept = _article(elements, labels, scores, link_density, is_headline)
     return "\n\n".join(paragraph.text for paragraph in paragraphs if is_kept[paragraph.element])
 
 
@@ -109,15 +116,28 @@ def _furniture(
     The label is not believed on what wraps the page, such as a form around everything or a menu
     that was never closed: that holds the headline or main part, and most of the prose.
     """
-    prose = _subtree_sums(elements, [(r.element, len(r.text)) for r in runs if not r.is_link])
     marks = [(n, 1) for n, element in enumerate(elements) if element.tag in ("h1", "main")]
     landmarks = _subtree_sums(elements, marks)
+    labelled = {
+        number
+        for number, ((tag, *_), words) in enumerate(zip(elements, labels))
+        if tag in _FURNITURE_TAGS or (words & _FURNITURE_WORDS and tag not in _PAGE_TAGS)
+    }
+    doubtful = {number for number in labelled if landmarks[number]}
+    is_furniture = _within(elements, labelled - doubtful)
+    if not doubtful:
+        return is_furniture
+    text = [(run.element, len(run.text.strip())) for run in runs if not run.is_link]
+    prose = _subtree_sums(elements, [amount for amount in text if not is_furniture[amount[0]]])
+    needed = min(max(prose[0] / 2, _MIN_WRAPPED_CHARS), sum(chars for _, chars in text) / 2)
+    return _within(elements, labelled - {number for number in doubtful if prose[number] > needed})
+
+
+def _within(elements: list[Element], furniture: set[int]) -> list[bool]:
     is_furniture = [False] * len(elements)
-    for number, (element, words) in enumerate(zip(elements, labels)):
+    for number, element in enumerate(elements):
         parent = elements[element.parent]
-        is_labelled = element.tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
-        wraps_page = landmarks[number] and 2 * prose[number] > prose[0]
-        if is_labelled and not wraps_page and element.tag not in ("html", "body", "main"):
+        if number in furniture:
             is_furniture[number] = True
         elif element.tag in HEADINGS and parent.tag == "header":
             # The headline in an article's own header belongs to the article.
@@ -156,11 +176,31 @@ def _points(elements: list[Element], paragraphs: list[_Paragraph]) -> list[float
     return points
 
 
+def _signs(
+    elements: list[Element],
+    labels: list[frozenset[str]],
+    paragraphs: list[_Paragraph],
+    chars: list[int],
+) -> list[int]:
+    """In how many ways each element says that it holds the article."""
+    # A headline speaks for the nearest element around it that has more text.
+    around = [0] * len(elements)
+    for number, element in enumerate(elements):
+        parent = element.parent
+        around[number] = parent if chars[parent] > chars[number] else around[parent]
+    headed = {around[p.element] for p in paragraphs if elements[p.element].tag == "h1"}
+    return [
+        (element.tag in _CONTENT_TAGS) + bool(words & _CONTENT_WORDS) + (number in headed)
+        for number, (element, words) in enumerate(zip(elements, labels))
+    ]
+
+
 def _article(
     elements: list[Element],
     labels: list[frozenset[str]],
     scores: list[float],
     link_density: list[float],
+    is_headline: list[bool],
 ) -> list[bool]:
     """Whether each element is in the best container or a like sibling, and in no list of links."""
     is_kept = [False] * len(elements)
@@ -171,7 +211,7 @@ def _article(
         ancestor = elements[ancestor].parent
     best = ancestor or best
     # An element that says it is the article is continued only by more of its kind.
-    is_declared = elements[best].tag in ("article", "main")
+    is_declared = elements[best].tag in _CONTENT_TAGS
     for number, element in enumerate(elements):
         is_prose = link_density[number] <= _MAX_LINK_DENSITY
         is_paragraph = element.tag in _PARAGRAPH_TAGS
@@ -180,11 +220,10 @@ def _article(
         elif is_kept[element.parent]:
             is_kept[number] = is_prose or is_paragraph or element.tag in ("td", "th", "tr", "a")
         elif number and element.parent == elements[best].parent and is_prose:
-            is_strong = scores[number] >= _SIBLING_SHARE * top
-            is_alike = labels[number] == labels[best]
+            is_alike = labels[number] == labels[best] and (is_declared or len(labels[best]) > 1)
+            least = 0 if is_alike else _SIBLING_POINTS
+            is_strong = scores[number] >= max(_SIBLING_SHARE * top, least)
             is_text = is_paragraph or element.tag in _ARRANGING_TAGS
-            if is_declared:
-                is_kept[number] = (is_alike and is_strong) or element.tag == "h1"
-            else:
-                is_kept[number] = is_strong or is_text or (is_alike and len(labels[best]) > 1)
+            continues = is_alike and is_strong if is_declared else is_alike or is_strong or is_text
+            is_kept[number] = continues or is_headline[number]
     return is_kept

@@ -34,6 +34,9 @@ LINKS = "<ul>" + f"<li><a href='/'>{NOISE}</a>" * 9 + "</ul>"
         f"<div class='cookie-notice'>{NOISE}</div><nav><a href='/'>Never closed<div>{BODY}",
         f"<title>T</title><script>a='</p><p>{NOISE}'</script><!-- <p>x -->{BODY}<p hidden>{NOISE}",
         f"<article>{BODY}<form><p>{NOISE}<button>Go</button></form></article><p>Imprint",
+        f"<div class='a'>{NOISE}</div><div class='b'>{BODY}</div><div class='c'><p>{NOISE}</div>",
+        f"<div><div><h1>Title</h1></div><div class='entry'><p>{ONE}<p>{TWO}</div></div>",
+        f"<div class='post comments-open'>{BODY}</div><ol class='comments'>{f'<li>{NOISE}' * 9}",
         "<div>" * 20_000 + BODY,
     ],
     ids=lambda page: page[:30],
@@ -69,7 +72,7 @@ def test_any_tag_soup_gives_tidy_text(parts):
 def test_odd_rows(spark):
     long = f"<p>{ONE}" * 5000
     rows = [(None, None), (1, ""), (2, f"<nav>{LINKS}</nav>"), (3, "🙂"), (3, "🙂"), (4, long)]
-    pages = literal_rows(spark, [(*row, "mine") for row in rows], "id long, html string, text string")
+    pages = literal_rows(spark, rows, "id long, html string").selectExpr("*", "'mine' AS text")
     texts = ["", "", "", "🙂", "🙂", "\n\n".join([ONE] * 5000)]
     expected = Counter((i, text, len(text)) for (i, _), text in zip(rows, texts))
     assert bag(extract_articles(pages).drop("html")) == expected
