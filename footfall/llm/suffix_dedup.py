@@ -92,7 +92,8 @@ class SuffixDedup:
         copied = self._copied(docs).selectExpr("text_key repeat_id", "end length", "text_key", "0")
         columns = "repeat_id binary, length long, offset long"
         start = F.explode(F.transform("starts", lambda at: at + F.col("offset"))).alias("start")
-        found = self._occurrences(docs, self._winnowing.members, columns).select(*copied.columns[:3], start)
+        found = self._occurrences(docs, self._winnowing.members, columns)
+        found = found.select("repeat_id", "length", "text_key", start)
         members = docs.select(id_column, content_key(whole_text(self.text)).alias("text_key"))
         groups = look_up(members, found.union(copied), ["text_key"])
         return groups.select("repeat_id", "length", id_column, "start")
@@ -136,8 +137,8 @@ class SuffixDedup:
                 "column + skipped AS column",
                 "substring(fragment, skipped + 1, end - skipped) AS fragment",
                 "count",
-                "transform(places, p -> named_struct("
-                "'text_key', p.text_key, 'starts', transform(p.starts, at -> at + skipped))) places",
+                "transform(places, place -> struct(place.text_key AS text_key,"
+                " transform(place.starts, at -> at + skipped) AS starts)) AS places",
             )
         )
 

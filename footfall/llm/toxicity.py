@@ -150,7 +150,9 @@ class Scorer:
 
     def weight(self, word: str) -> float:
         """The weight of a lower-case word, with any drawn-out letter read as one."""
-        return self._matcher.weight(_DRAWN_OUT.sub(r"\1", word) if _DRAWN_OUT.search(word) else word)
+        if _DRAWN_OUT.search(word):
+            word = _DRAWN_OUT.sub(r"\1", word)
+        return self._matcher.weight(word)
 
     def _weigh(self, words: list[str]) -> dict[str, float]:
         if len(self._harmless) > _REMEMBERED_WORDS:

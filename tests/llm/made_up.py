@@ -17,10 +17,10 @@ AWKWARD_TEXTS = [
     "  two  spaces,   three and a tail   ",
     " " * 37 + "indented\r\n\r\nlines;\r\n",
     "▁literal ▁▁ marks▁",
-    "<s>special</s> <unk> <0x41> a  <|endoftext|>b<|endoftext|>   <|endoftext|>",
-    "naïve Straße ÆØÅ İstanbul é привет, мир 日本語のテキスト 🙂🙂 \U0010ffff",
-    "no break   and  wide 　spaces\u0085 \x1c end",
-    "nul\x00 and \x7f� controls\x0b\x0c",
+    "<s>special</s> <unk> <0x41> a  <|endoftext|>b<|endoftext|> \u00a0 <|endoftext|>",
+    "naïve Straße ÆØÅ İstanbul e\u0301 привет, мир 日本語のテキスト 🙂🙂 \U0010ffff",
+    "no\u00a0break \u00a0 and\u2003 wide \u3000spaces\u0085 \x1c end",
+    "nul\x00 and \x7f\ufffd controls\x0b\x0c",
     "a" * 3000,
     "ab" * 700 + " " * 900 + "=" * 500,
 ]

@@ -11,10 +11,10 @@ from tests.comparing import assert_same_result
 from tests.llm.made_up import AWKWARD_TEXTS, bag, documents, prose
 
 
-def measures_by_sql(docs):
+def by_sql(statement, docs):
     with duckdb.connect() as database:
         database.register("documents", docs.toArrow())
-        return database.sql(sql_text("quality_measures")).to_arrow_table()
+        return database.sql(sql_text(statement)).to_arrow_table()
 
 
 def ruled(spark, hosts):
@@ -35,12 +35,12 @@ def test_measures_of_awkward_rows_match_their_statement(spark):
     texts += [at_limit, f"{at_limit} 0 1 2", prose(3, 50_000), "a\x00 b c a b c a\x00 b c"]
     docs = documents(spark, [*enumerate(texts), (None, "x"), (None, "x")]).select("doc_id", "text")
     measured = apply_rules(docs.withColumn("N_WORDS", F.lit("mine"))).drop("text")
-    assert_same_result(measured, measures_by_sql(docs))
+    assert_same_result(measured, by_sql("quality_measures", docs))
 
 
 def test_the_query_matches_the_statement_and_needs_no_python(spark, sample_dir):
     docs, verdicts = read_table(spark, sample_dir, "documents"), quality_verdicts(spark, sample_dir)
-    assert_same_result(verdicts.drop("kept"), measures_by_sql(docs))
+    assert_same_result(verdicts, by_sql("quality_verdicts", docs))
     assert verdicts.where("kept = base_failed").isEmpty()
     assert "Python" not in apply_rules(docs)._jdf.queryExecution().executedPlan().toString()
 
@@ -66,7 +66,13 @@ def test_the_fitted_prior_brings_rates_closer_to_the_truth(spark):
 
 @pytest.mark.parametrize(
     "hosts",
-    [{}, {"a": (50, 45)}, {"a": (50, 40), "b": (50, 40)}, {"a": (1, 1), "b": (1, 0)}, {"a": (3, 3)}],
+    [
+        {},
+        {"a": (3, 3)},
+        {"a": (50, 45)},
+        {"a": (50, 40), "b": (50, 40)},
+        {"a": (1, 1), "b": (1, 0)},
+    ],
 )
 def test_no_host_is_rejected_unless_it_is_worse_than_the_others(spark, hosts):
     assert with_host_verdicts(ruled(spark, hosts)).where("host_rejected").isEmpty()

@@ -43,7 +43,7 @@ def tangled_rows(length):
 
 @pytest.mark.parametrize(
     "dedup",
-    [SuffixDedup(), SuffixDedup(anchor_fragments=3), SuffixDedup(min_length=17, anchor_fragments=9)],
+    [SuffixDedup(), SuffixDedup(anchor_fragments=3), SuffixDedup(17, anchor_fragments=9)],
     ids=["whole anchors", "split anchors", "short repeats"],
 )
 def test_removed_spans_equal_brute_force(spark, dedup):
@@ -65,7 +65,8 @@ def test_a_group_lists_every_occurrence_of_its_repeat(spark):
     for (_, length), places in groups.items():
         repeat = encoded[places[0][0]][places[0][1] :][:length]
         everywhere = [(n, at) for n, text in enumerate(encoded) for at in range(len(text))]
-        assert sorted(places) == [(n, at) for n, at in everywhere if encoded[n].startswith(repeat, at)]
+        found = [(n, at) for n, at in everywhere if encoded[n].startswith(repeat, at)]
+        assert sorted(places) == found
 
 
 def test_the_stack_scan_visits_nested_intervals():

@@ -25,8 +25,10 @@ LIBRARIES = {MODEL: PIECES.encode, JSON: lambda t: BYTES.encode(t, add_special_t
 VOCABULARIES = {path: load_vocabulary(path) for path in LIBRARIES}
 CODEC = sentence_pieces.PieceCodec(MODEL)
 
-FRAGMENTS = [*" \n\t\r'.1▁éя 　", "  ", "the", "'s", "ll", "aa", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t\r'.1▁éя\u00a0\u3000", "  ", "the", "'s", "ll", "aa", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join)
+# Special ids, some bytes and a run of spaces come up more often than the other ids.
+IDS = st.sampled_from([0, 1, 2, 35, 172, 198, 229, 259]) | st.integers(0, 31_999)
 ROWS = [*enumerate(AWKWARD_TEXTS), (None, "twice"), (None, "twice"), (3, prose(1, 100_000))]
 
 
@@ -43,7 +45,7 @@ def test_agenda_and_array_merging_give_the_ids_of_the_libraries(texts):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 2, 35, 172, 198, 229, 259]) | st.integers(0, 31_999))))
+@given(st.lists(st.lists(IDS)))
 def test_any_ids_decode_as_in_the_library(lists):
     decoded = CODEC.decode(pa.array(lists, pa.list_(pa.int32())))
     assert decoded.to_pylist() == [PIECES.decode(ids) if ids else "" for ids in lists]
@@ -81,7 +83,7 @@ def test_awkward_rows_are_counted(spark, path):
 def test_bytes_that_are_no_utf8_read_as_the_replacement_character(spark):
     # The text is corrupted on purpose.
     docs = spark.sql("SELECT string(X'61FF62') AS text")
-    assert sentence_pieces.round_trip(docs, MODEL).select("decoded").first()[0] == "a�b"
+    assert sentence_pieces.round_trip(docs, MODEL).select("decoded").first()[0] == "a\ufffdb"
 
 
 def test_a_tokenizer_of_another_kind_is_refused():
