@@ -6,6 +6,8 @@ empty. A null or empty text is not toxic and fails the quality rules; given to a
 stays as it is. Of repeated rows, one survives the removal of near duplicates.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from footfall.llm import quality_rules, toxicity
 from footfall.llm.jaccard_join import JaccardJoin
 from footfall.llm.queries import learned_lexicon, packing_layout, read_table
 from footfall.llm.suffix_dedup import SuffixDedup
+from footfall.session import build_session
 from footfall.sources.scratch import materialize_steps
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
     """Some columns, and the whole ``row`` where an operator's new columns cannot replace any."""
     return docs.select(*columns, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the layout of the sequences")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
