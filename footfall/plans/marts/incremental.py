@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.concurrency import in_parallel
 from footfall.operators.dedup import current_hits
 from footfall.operators.groups import look_up
 from footfall.operators.intervals import TimeRanges
@@ -72,12 +71,9 @@ class CurrentHitsTable:
             self.ids.replace(silver(None))
             self.stored.replace(current_hits(silver(None)), marks)
             return None
-        touched_ids, _ = in_parallel(
-            self.table.spark,
-            lambda: _versions_of(new_rows, silver).select("watch_id").distinct(),
-            lambda: self.ids.append_once(new_rows, marks) if marks else self.ids.append(new_rows),
-        )
-        touched_ids = materialize(touched_ids)
+        # A repeated update lists its rows twice here, which does no harm.
+        self.ids.append(new_rows)
+        touched_ids = materialize(_versions_of(new_rows, silver).select("watch_id").distinct())
         rivals = look_up(self.ids.read(self.ids.parts_of(touched_ids)), touched_ids, ["watch_id"])
         rivals = materialize(rivals.distinct())
         winners = current_hits(_versions_of(rivals, silver))
