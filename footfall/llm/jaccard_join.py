@@ -5,12 +5,14 @@ Guarantees" (2018), applied to each set's rarest shingles:
 
 1. Shingles are counted over the corpus. A set forgets its unique ones, and drops out if the rest
    are too few for any link.
-2. Sets that look alike are bundled into blocks of bounded size. Lists and subsets name blocks, so
+2. In a large group of near copies, the sets that are close enough to the group's most typical one
+   are certain to be linked with each other. They form a clique and are not compared again.
+3. Sets that look alike are bundled into blocks of bounded size. Lists and subsets name blocks, so
    thousands of near copies are a few entries.
-3. Two small sets are candidates if they have a subset of a fixed size in common, which is found by
+4. Two small sets are candidates if they have a subset of a fixed size in common, which is found by
    enumerating the subsets. A large set scans the inverted lists of its shingles. The size that
    parts the two is the one at which both together cost least.
-4. Each candidate pair of blocks is verified by one matrix product, of which a summary is kept.
+5. Each candidate pair of blocks is verified by one matrix product, of which a summary is kept.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -26,12 +28,15 @@ from footfall.llm.classes import LINK_SUMMARY, with_classes
 from footfall.llm.columns import content_key, whole_text
 from footfall.llm.shards import map_with_counts
 from footfall.llm.shingle_sets import SETS, Shingling
-from footfall.operators.groups import look_up, salted_look_up, top_per_group
+from footfall.operators.groups import look_up, salted_look_up, top_per_group, with_group_totals
 from footfall.sources.scratch import materialize, materialize_steps
 
 _BYTES_PER_WORD = 6
 # The most entries of one list that a task pairs up.
 _LIST_PART = 256
+# By how many of its least hashes a set finds the large group that it may belong to.
+_SKETCH_HASHES = 4
+_NO_CLIQUE = -1
 
 
 @dataclass(frozen=True)
@@ -63,7 +68,8 @@ class JaccardJoin:
         """
         own_id, has_words = F.col(self.id_column), F.col("size") > 0
         members = self._members(docs)
-        return salted_look_up(members, self._classes(docs, members), "text_key", own_id).select(
+        classes = self._classes(docs, members, count_links=True)
+        return salted_look_up(members, classes, "text_key", own_id).select(
             own_id,
             F.col("size").alias("n_shingles"),
             F.when(has_words, F.col("component_id")).otherwise(own_id).alias("component_id"),
@@ -76,7 +82,7 @@ class JaccardJoin:
         Documents without words all stay, but for rows that repeat both an id and a text.
         """
         members, own_id = self._members(docs), F.col(self.id_column)
-        classes = self._classes(docs, members)
+        classes = self._classes(docs, members, count_links=False)
         leaders = classes.where("leads").select(F.struct("text_key", "first_id").alias("key"))
         wordless = members.join(classes.where("size = 0"), "text_key", "left_semi")
         kept = leaders.union(wordless.select(F.struct("text_key", own_id.alias("first_id"))))
@@ -91,7 +97,7 @@ class JaccardJoin:
     def _members(self, docs: DataFrame) -> DataFrame:
         return materialize(docs.select(self.id_column, self._text_key()))
 
-    def _classes(self, docs: DataFrame, members: DataFrame) -> DataFrame:
+    def _classes(self, docs: DataFrame, members: DataFrame, count_links: bool) -> DataFrame:
         """One row per distinct text, with the ``size`` of its set and its class."""
 
         def steps() -> DataFrame:
@@ -100,28 +106,59 @@ class JaccardJoin:
                 docs, shingling.shingles, _BYTES_PER_WORD, shingling.sets_of, SETS, self.text
             )
             sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-            blocks = self._blocks(sets.where("look IS NOT NULL"))
+            linkable = sets.where("look IS NOT NULL")
+            cliques = self._cliques(linkable, count_links)
+            blocks = self._blocks(linkable.join(cliques, "node", "left"))
             left, right = (
                 blocks.selectExpr(f"block AS {side}", f"sets AS {side}_sets")
                 for side in ("left", "right")
             )
             across = self._candidates(blocks).join(left, "left").join(right, "right")
-            within = blocks.where("size(sets) > 1").selectExpr("sets", "NULL")
-            tiles = across.select("left_sets", "right_sets").union(within)
+            within = blocks.where(f"size(sets) > 1 AND clique = {_NO_CLIQUE}")
+            tiles = across["left_sets", "right_sets"].union(within.selectExpr("sets", "NULL"))
             first_ids = members.groupBy("text_key").agg(F.min(self.id_column).alias("first_id"))
-            texts = sets.drop("look", "shared").join(first_ids, "text_key")
-            return with_classes(texts, tiles.mapInArrow(shingling.verify, LINK_SUMMARY))
+            texts = sets.drop("look", "typical", "shared").join(first_ids, "text_key")
+            summaries = tiles.mapInArrow(shingling.verify, LINK_SUMMARY).unionByName(cliques)
+            classes = with_classes(texts, summaries)
+            return classes if count_links else classes.drop("n_links")
 
         return materialize_steps(docs.sparkSession, steps)
 
+    def _cliques(self, sets: DataFrame, count_links: bool) -> DataFrame:
+        """Link summaries of the sets around each hub, from one comparison per set.
+
+        A hub is the most typical of more sets than a block holds. Two sets that each lack few of
+        its shingles must share the rest. If links need not be counted, a link to the hub suffices.
+        """
+        least = F.explode(F.slice(F.sort_array("shared"), 1, _SKETCH_HASHES)).alias("hash")
+        sketches = sets.select("node", F.struct("typical", "size", "node").alias("merit"), least)
+        groups = sketches.groupBy("hash").agg(F.count("*").alias("n"), F.max("merit").alias("best"))
+        groups = materialize(groups.where(F.col("n") > self.block_sets))
+        hubs = sets.join(groups.select("best.node"), "node", "left_semi")
+        hubs = materialize(hubs.selectExpr("node hub", "size hub_size", "shared hub_shared"))
+        chosen = sketches.join(groups, "hash").groupBy("node").agg(F.expr("max(best).node AS hub"))
+
+        overlap = F.size(F.array_intersect("shared", "hub_shared")).cast("long")
+        sizes = F.col("size") + F.col("hub_size")
+        if count_links:
+            overlap, sizes = 2 * overlap - F.size("hub_shared"), 2 * F.col("size")
+        close = materialize(
+            look_up(sets.join(materialize(chosen), "node"), hubs, ["hub"])
+            .where(100 * overlap >= self.min_percent * (sizes - overlap))
+            .select("node", "copies", "hub")
+        )
+        totals = with_group_totals(close, ["hub"], total=F.sum("copies"), root=F.min("node"))
+        return materialize(totals.selectExpr("node", "total - copies AS n_links", "root"))
+
     def _blocks(self, sets: DataFrame) -> DataFrame:
-        """The sets of one look as one ``block``, or as several if they are too many or large."""
+        """The sets of one look and clique as one ``block``, or several if they are too many."""
+        sets = sets.withColumn("clique", F.coalesce("root", F.lit(_NO_CLIQUE)))
         needed = F.greatest(F.count("*") / self.block_sets, F.sum("size") / self.block_shingles)
-        crowded = sets.groupBy("look").agg(F.ceil(needed).alias("parts")).where("parts > 1")
-        block = F.xxhash64("look", F.pmod(F.xxhash64("text_key"), "parts")).alias("block")
+        parts = sets.groupBy("look", "clique").agg(F.ceil(needed).alias("parts"))
+        block = F.xxhash64("look", "clique", F.pmod(F.xxhash64("text_key"), "parts"))
         return materialize(
-            sets.join(materialize(crowded), "look", "left")
-            .groupBy(block)
+            sets.join(materialize(parts.where("parts > 1")), ["look", "clique"], "left")
+            .groupBy(block.alias("block"), "clique")
             .agg(
                 F.min("size").alias("least"),
                 F.max("size").alias("greatest"),
@@ -143,10 +180,11 @@ class JaccardJoin:
 
     def _candidates(self, blocks: DataFrame) -> DataFrame:
         """The pairs of blocks, ``left`` and ``right``, between which there may be links."""
-        described = "block", "least", "greatest"
+        described = "block", "clique", "least", "greatest"
         shingle = F.explode(F.array_distinct(F.flatten(self._prefixes(1))))
         lists = _shared_lists(blocks.select(*described, shingle.alias("key")))
-        prefixes = blocks.select(*described, F.explode(self._prefixes(self.subset_size)).alias("of"))
+        longer = self._prefixes(self.subset_size)
+        prefixes = blocks.select(*described, F.explode(longer).alias("of"))
         boundary = self._cheapest(prefixes, lists) if self.boundary is None else self.boundary
         has_subsets = self._least_overlap(F.col("least")) >= self.subset_size
         is_small = (F.col("greatest") <= boundary) & has_subsets
@@ -159,7 +197,7 @@ class JaccardJoin:
                 F.slice("of", F.col("place") + 2, F.size("of")).alias("of"),
             )
         subsets = _shared_lists(subsets.drop("of").distinct())
-        return _scan(subsets, subsets).union(_scan(lists.where(~is_small), lists)).distinct()
+        return _scan(subsets.union(lists.where(~is_small)), subsets.union(lists)).distinct()
 
     def _cheapest(self, prefixes: DataFrame, lists: DataFrame) -> int:
         """The power of two as boundary that makes subsets and scanned list entries fewest."""
@@ -179,13 +217,15 @@ def _shared_lists(entries: DataFrame) -> DataFrame:
 
 
 def _scan(probes: DataFrame, lists: DataFrame) -> DataFrame:
-    """The other blocks on the list of each probe. A long list is scanned by several tasks."""
-    parts = F.ceil(F.col("length") / _LIST_PART)
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
-    listed = lists.select("key", F.pmod("block", parts).alias("part"), F.col("block").alias("other"))
+    """The blocks on each probe's list but for its own clique; several tasks share a long list."""
+    sections = lists.groupBy("key", "clique").agg(F.ceil(F.count("*") / _LIST_PART).alias("parts"))
+    listed = look_up(lists, sections, ["key", "clique"])
+    listed = listed.selectExpr("key", "clique", "pmod(block, parts) AS part", "block AS other")
     return (
-        probes.select("key", "block", every_part)
-        .join(listed, ["key", "part"])
+        look_up(probes.selectExpr("key", "block", "clique AS own"), sections, ["key"])
+        .where((F.col("clique") != F.col("own")) | (F.col("own") == _NO_CLIQUE))
+        .selectExpr("key", "clique", "block", "explode(sequence(0, parts - 1)) AS part")
+        .join(listed, ["key", "clique", "part"])
         .where("block <> other")
         .selectExpr("least(block, other) AS left", "greatest(block, other) AS right")
     )

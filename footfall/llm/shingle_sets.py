@@ -12,11 +12,11 @@ from footfall.llm.arrays import as_lists, flat_values, offsets_of, run_starts
 from footfall.llm.classes import LinkSummary, combine_summaries, summarize_links
 from footfall.llm.shards import Counts
 
-SETS = "text_key binary, copies long, size long, look long, shared array<long>"
+SETS = "text_key binary, copies long, size long, look long, typical double, shared array<long>"
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-# The most shingles in one matrix product.
-_PRODUCT_WIDTH = 4096
+# The most cells in a matrix of sets and shingles.
+_MATRIX_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,10 @@ class Shingling:
         """Each text's ``size`` and, if it may have links, its ``shared`` shingles, rarest first.
 
         Its ``look`` comes from the middle half of those. The start is where near copies differ
-        and the end is what unrelated texts share, so near copies tend to have the same look.
+        and the end is what unrelated texts share, so near copies tend to have the same look. Of
+        these the most ``typical`` is the one whose shingles are the commonest on average.
         """
-        sizes, looks, sets = [], [], []
+        sizes, looks, typical, sets = [], [], [], []
         hashed = [self.shingles(text) for text in shard["text"].to_pylist()]
         bounds = offsets_of([len(shingles) for shingles in hashed])[1:-1]
         for shingles, counts in zip(hashed, np.split(counts_of(np.concatenate(hashed)), bounds)):
@@ -54,10 +55,12 @@ class Shingling:
                 look = middle.min() ^ middle.max() >> 1
             sizes.append(len(shingles))
             looks.append(look)
+            typical.append(0.0 if look is None else counts.mean())
             sets.append(shared[:0] if look is None else shared)
         shared = as_lists(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
-        columns = {"size": sizes, "look": pa.array(looks, pa.int64()), "shared": shared}
-        return pa.table({"text_key": shard["text_key"], "copies": shard["copies"], **columns})
+        columns = shard["text_key"], shard["copies"], sizes, pa.array(looks, pa.int64()), typical
+        names = ["text_key", "copies", "size", "look", "typical", "shared"]
+        return pa.table([*columns, shared], names=names)
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sum up the links in each batch of pairs of blocks."""
@@ -74,9 +77,10 @@ class Shingling:
         columns, distinct = pd.factorize(shingles)
         first_right = 0 if right is None else len(left)
         overlaps = np.zeros((len(left), len(both) - first_right))
-        for start in range(0, len(distinct), _PRODUCT_WIDTH):
-            here = (columns >= start) & (columns < start + _PRODUCT_WIDTH)
-            has = np.zeros((len(both), min(_PRODUCT_WIDTH, len(distinct) - start)), np.float32)
+        width = _MATRIX_CELLS // len(both)
+        for start in range(0, len(distinct), width):
+            here = (columns >= start) & (columns < start + width)
+            has = np.zeros((len(both), min(width, len(distinct) - start)), np.float32)
             has[owners[here], columns[here] - start] = 1
             overlaps += has[: len(left)] @ has[first_right:].T
         unions = sizes[: len(left), None] + sizes[first_right:] - overlaps

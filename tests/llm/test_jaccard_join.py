@@ -14,10 +14,11 @@ def brute_force(rows, min_percent=75, width=5) -> Counter:
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - width + 1, min(len(words), 1)))
         sets.append({tuple(words[start : start + width]) for start in starts})
-    links = [
-        {j for j, b in enumerate(sets) if j != i and 100 * len(a & b) >= min_percent * len(a | b) > 0}
-        for i, a in enumerate(sets)
-    ]
+
+    def is_link(a, b):
+        return a is not b and 100 * len(a & b) >= min_percent * len(a | b) > 0
+
+    links = [{place for place, b in enumerate(sets) if is_link(a, b)} for a in sets]
     return Counter(zip(ids, map(len, sets), least_reachable(ids, links), map(len, links)))
 
 
@@ -52,7 +53,8 @@ def test_components_and_link_counts_equal_brute_force(spark, join):
 
 
 def test_the_boundary_falls_where_subsets_stop_being_cheaper_than_lists(spark):
-    prefixes = literal_rows(spark, [(8, [1] * 4), (500, [1] * 127)], "greatest long, of array<long>")
+    sizes = [(8, [1] * 4), (500, [1] * 127)]
+    prefixes = literal_rows(spark, sizes, "greatest long, of array<long>")
     short, long = (
         literal_rows(spark, [(8, length), (500, length)], "greatest long, length long")
         for length in (2, 1000)
@@ -61,6 +63,30 @@ def test_the_boundary_falls_where_subsets_stop_being_cheaper_than_lists(spark):
     assert JaccardJoin()._cheapest(prefixes, long) == 8
 
 
+@pytest.mark.parametrize(("words", "job"), [(300, "components"), (60, "deduplicate")])
+def test_a_large_group_of_near_copies_needs_no_pair_of_blocks(spark, monkeypatch, words, job):
+    original, candidates, pairs = prose(1, words), JaccardJoin._candidates, []
+
+    def counted(join, blocks):
+        pairs.append(candidates(join, blocks).count())
+        return candidates(join, blocks)
+
+    monkeypatch.setattr(JaccardJoin, "_candidates", counted)
+    docs = documents(spark, enumerate([original, *(edited(original, n, 1) for n in range(2000))]))
+    result = getattr(JaccardJoin(block_sets=50), job)(docs)
+    assert pairs == [0]
+    if job == "components":
+        assert bag(result.select("component_id", "n_links")) == {(0, 2000): 2001}
+    else:
+        assert bag(result.select("doc_id")) == {(0,): 1}
+
+
+def test_deduplicating_without_counting_links_finds_the_same_components(spark):
+    rows = list(enumerate(text for _, text in tangled_rows()))
+    kept = JaccardJoin(block_sets=3).deduplicate(documents(spark, rows))
+    assert bag(kept.select("doc_id")) == Counter({(row[2],) for row in brute_force(rows)})
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     kept = [(2, edited(text, 0, 1)), (None, other), (8, None), (9, ""), (2, prose(3, 9))]
