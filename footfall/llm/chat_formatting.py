@@ -9,12 +9,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import whole_text
+from footfall.sources.scratch import materialize
 
 OPEN, SEPARATOR, CLOSE = MARKERS = "<turn>", "<text>", "</turn>"
 
 
 def expand_replies(
-    turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False
+    turns: DataFrame,
+    trained_role: str = "assistant",
+    keep_unanswered: bool = False,
+    turns_per_task: int = 512,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one example per reply.
 
@@ -27,33 +31,37 @@ def expand_replies(
     repeated row is one more turn. Rows without a ``conv_id`` are one conversation. Other columns
     are not read, and an empty table has no examples. Nothing is truncated.
 
-    The turns are shuffled once, and each conversation is formatted once; its examples are prefixes
-    of that, cut as they are consumed. So a task holds no more than its longest example, which like
-    any Spark string must stay under 2 GB.
+    The texts are shuffled once. A conversation is formatted as a whole, and its examples are cut
+    from that as they are consumed, so a task holds no more than the longest example; like any Spark
+    string it must stay under 2 GB. The examples grow with the square of the turns, so those of a
+    conversation with more than ``turns_per_task`` are shared among tasks, each with its ``part``.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    task = "conv_id", "part"
+    in_order = Window.partitionBy(*task).orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parts = F.lit(OPEN), escape(F.col("role")), F.lit(SEPARATOR), "body", F.lit(CLOSE)
+    template = F.lit(OPEN), escape(F.col("role")), F.lit(SEPARATOR), "body", F.lit(CLOSE)
     placed = (
-        turns.select("conv_id", "turn", *[whole_text(c).alias(c) for c in ("role", "text")])
+        _in_parts(turns, turns_per_task)
         .withColumn("n_turns", F.row_number().over(in_order))
         .withColumn("body", escape(F.col("text")))
-        .withColumn("formatted", F.concat(*parts))
+        .withColumn("formatted", F.concat(*template))
         .withColumn("end", F.sum(F.length("formatted")).over(so_far))
     )
     reply = F.struct("n_turns", "end", F.length("body").alias("loss_length"))
     formatted = F.sort_array(F.collect_list(F.struct("n_turns", "formatted")))["formatted"]
-    conversations = placed.groupBy("conv_id").agg(
+    is_reply = (F.col("role") == trained_role) & F.expr("n_turns % parts <=> part")
+    conversations = placed.groupBy(*task, "parts").agg(
         F.array_join(formatted, "").alias("transcript"),
-        F.collect_list(F.when(F.col("role") == trained_role, reply)).alias("cuts"),
+        F.collect_list(F.when(is_reply, reply)).alias("cuts"),
         F.max(reply.withField("loss_length", F.lit(0))).alias("whole"),
     )
     cuts, whole = F.col("cuts"), F.col("whole")
     if keep_unanswered:
         is_answered = F.array_contains(cuts["n_turns"], whole["n_turns"])
-        cuts = F.when(is_answered, cuts).otherwise(F.array_append(cuts, whole))
-    return conversations.select("conv_id", "transcript", whole, F.inline(cuts)).select(
-        "conv_id",
+        lacks_last = F.expr("whole.n_turns % parts <=> part") & ~is_answered
+        cuts = F.when(lacks_last, F.array_append(cuts, whole)).otherwise(cuts)
+    return conversations.select(*task, "transcript", whole, F.inline(cuts)).select(
+        *task,
         "n_turns",
         F.substring("transcript", 1, F.col("end")).alias("text"),
         (F.col("end") - len(CLOSE) - F.col("loss_length")).alias("loss_start"),
@@ -97,15 +105,42 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     read_back = examples.select(
         "conv_id",
+        "part",
         F.when(F.col("is_whole"), parse_turns(F.col("text"))).alias("turns"),
         F.struct("n_turns", unescape(masked).alias("text")).alias("trained"),
         F.length("text").alias("chars"),
     )
-    trained = F.array_join(F.sort_array(F.collect_list("trained"))["text"], "")
-    return read_back.groupBy("conv_id").agg(
-        F.max(F.array_size("turns")).cast("long").alias("n_turns"),
+
+    def in_order(replies: Column) -> Column:
+        return F.array_join(F.sort_array(replies)["text"], "")
+
+    # Only a conversation that is in several parts has its replies shuffled again.
+    replies, is_split = F.collect_list("trained"), F.col("part").isNotNull()
+    parts = read_back.groupBy("conv_id", "part").agg(
+        F.max(F.array_size("turns")).alias("n_turns"),
         F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
+        F.sum(F.length("trained.text")).alias("loss_chars"),
+        F.when(~is_split, F.sha2(in_order(replies), 256)).alias("digest"),
+        F.when(is_split, replies).alias("replies"),
+        F.sum("chars").alias("chars"),
+    )
+    of_all_parts = F.sha2(in_order(F.flatten(F.collect_list("replies"))), 256)
+    return parts.groupBy("conv_id").agg(
+        F.max("n_turns").cast("long").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        F.coalesce(F.max("digest"), of_all_parts).alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),
     )
+
+
+def _in_parts(turns: DataFrame, turns_per_task: int) -> DataFrame:
+    """The turns of a long conversation once for each of its ``parts``; the others have none."""
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.least(F.ceil(F.count("*") / turns_per_task), F.lit(tasks)).alias("parts")
+    long = materialize(turns.groupBy("conv_id").agg(parts).where("parts > 1").toDF("long", "parts"))
+    return (
+        turns.select("conv_id", "turn", *[whole_text(c).alias(c) for c in ("role", "text")])
+        .join(long, F.col("conv_id").eqNullSafe(F.col("long")), "left")
+        .withColumn("part", F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1)))
+    )

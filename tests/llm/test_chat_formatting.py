@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import chat_formatting as chat
@@ -26,7 +27,8 @@ def test_each_reply_is_an_example_with_only_itself_under_the_mask(spark):
     assert shapes == {(2, 1, False), (4, 2, False), (5, 0, True)}
 
 
-def test_texts_full_of_control_strings_are_read_back(spark):
+@pytest.mark.parametrize("turns_per_task", [512, 9])
+def test_texts_full_of_control_strings_are_read_back(spark, turns_per_task):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
@@ -41,9 +43,11 @@ def test_texts_full_of_control_strings_are_read_back(spark):
         whole = "".join(f"{role}\n{text}\n" for role, text in said)
         expected[conv_id, len(said), digest(whole), len(loss), digest(loss)] = 1
     draw.shuffle(rows)
-    audit = chat.audit_examples(chat.expand_replies(turns(spark, rows), keep_unanswered=True))
-    plan = audit._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange ") == 1 and "Python" not in plan
+    table = turns(spark, rows)
+    examples = chat.expand_replies(table, keep_unanswered=True, turns_per_task=turns_per_task)
+    assert examples._jdf.queryExecution().executedPlan().toString().count(" Exchange ") == 1
+    audit = chat.audit_examples(examples)
+    assert "Python" not in audit._jdf.queryExecution().executedPlan().toString()
     assert bag(audit.drop("formatted_chars")) == expected
 
 
@@ -51,7 +55,7 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     said = [(0, None, None), (1, "assistant", "a"), (1, "assistant", "a"), (1, "user", "b" * 10**6)]
     said.append((None, "assistant", None))
     table = turns(spark, [(None, *turn) for turn in said[::-1]]).withColumn("body", F.lit("mine"))
-    examples = chat.expand_replies(table)
+    examples = chat.expand_replies(table, turns_per_task=2)
     assert set(bag(examples.select("conv_id", "n_turns"))) == {(None, 2), (None, 3), (None, 5)}
     (read_back,) = examples.where("is_whole").select(chat.parse_turns(F.col("text"))).first()
     assert list(map(tuple, read_back)) == [(role or "", text or "") for _, role, text in said]
