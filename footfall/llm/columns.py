@@ -1,5 +1,7 @@
 """Column expressions that the operators on texts share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def content_key(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
+def once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """A costly UDF that Spark will not run a second time for a filter on its result."""
+    return function.asNondeterministic()
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have the same names."""
     name = unused_name("fields", rows)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import whole_text
+from footfall.llm.columns import once, whole_text
 from footfall.llm.html_trees import HEADINGS, Element, Run, parse
 
 # The tags, and the words in classes, ids and roles, by which pages label their parts.
@@ -67,7 +67,7 @@ def extract_articles(pages: DataFrame, html: str = "html") -> DataFrame:
     def extracted(batch: pa.Array) -> pa.Array:
         return pa.array((main_text(page.as_py()) for page in batch), pa.string())
 
-    pages = pages.withColumn("text", extracted(whole_text(html)))
+    pages = pages.withColumn("text", once(extracted)(whole_text(html)))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 

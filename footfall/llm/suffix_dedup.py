@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.columns import content_key, whole_text, with_fields
+from footfall.llm.columns import content_key, once, whole_text, with_fields
 from footfall.llm.fragments import FRAGMENTS, Winnowing
 from footfall.llm.shards import group_count, map_with_counts
 from footfall.operators.groups import look_up, salted_look_up, unused_name
@@ -72,7 +72,7 @@ class SuffixDedup:
         others = F.to_json(F.struct(F.lit(0), *docs.drop(self.text)))
         keyed = docs.withColumn(key, content_key(content))
         joined = salted_look_up(keyed, materialize_steps(docs.sparkSession, steps), key, others)
-        return with_fields(joined, cut(content.cast("binary"), found)).drop(key, found)
+        return with_fields(joined, once(cut)(content.cast("binary"), found)).drop(key, found)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The documents without their repeated passages; one that is all repeats is dropped."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.agenda import merge_by_agenda
 from footfall.llm.arrays import flat_values, keep_values, offsets_of
-from footfall.llm.columns import whole_text
+from footfall.llm.columns import once, whole_text
 from footfall.llm.vocabularies import (
     BARRIER,
     NO_MERGE,
@@ -50,7 +50,7 @@ def count_tokens(
                 yield pa.array(np.diff(offsets_of(bounds[numbers + 1] - bounds[numbers])[offsets]))
 
     content = whole_text(text)
-    sizes = {"n_bytes": F.octet_length(content).cast("long"), "n_tokens": counted(content)}
+    sizes = {"n_bytes": F.octet_length(content).cast("long"), "n_tokens": once(counted)(content)}
     return docs.withColumns(sizes).withColumn("over_limit", F.col("n_tokens") > limit)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from footfall.llm.arrays import slices
-from footfall.llm.columns import whole_text
+from footfall.llm.columns import once, whole_text
 from footfall.llm.lexicon import Lexicon, Matcher
 from footfall.sources.scratch import materialize, scratch_scope
 
@@ -73,7 +73,7 @@ def score_texts(
         for texts in batches:
             yield pa.array((scorer.score(text.as_py()) for text in texts), pa.float64())
 
-    docs = docs.withColumn("score", scored(whole_text(text)))
+    docs = docs.withColumn("score", once(scored)(whole_text(text)))
     return docs.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -90,7 +90,9 @@ def test_texts_lose_whole_characters_and_emptied_ones_go(spark):
     rows = [(1, f"aé{passage}éb"), (2, f"cѩ{passage}èd"), (3, passage), (4, None), (5, clean)]
     docs = documents(spark, rows).withColumn("spans", F.lit("mine"))
     expected = documents(spark, [(1, "ab"), (2, "cd"), (4, None), (5, clean)])
-    assert bag(SuffixDedup().deduplicate(docs)) == bag(expected.withColumn("spans", F.lit("mine")))
+    cut = SuffixDedup().deduplicate(docs)
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert bag(cut) == bag(expected.withColumn("spans", F.lit("mine")))
 
 
 def test_an_empty_table_has_no_repeats(spark):
