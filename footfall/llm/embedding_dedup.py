@@ -32,7 +32,7 @@ from footfall.sources.scratch import materialize, materialize_steps
 _SHIPPED_NUMBERS = 1 << 23
 _WORKING_NUMBERS = 1 << 20
 _PIVOTS_PER_ROOT = 8
-_LIST_PART_RANGE = 256, 8192
+_LIST_PART_RANGE = 256, 2048
 
 
 @dataclass(frozen=True)
@@ -196,7 +196,7 @@ def _links_in(
 
     # For each pivot in use, the members that it describes and those on its earlier list.
     describes, lists_earlier = np.zeros((2, len(used), len(columns)), np.uint8)
-    members, listed = np.arange(len(columns))[:, None], numbers[:, : listed_under]
+    members, listed = np.arange(len(columns))[:, None], numbers[:, :listed_under]
     describes[numbers[columns], members] = 1
     lists_earlier[listed[columns], members] = used[listed[columns]] < first["pivot"]
     per_row, min_shared = nearest.shape[1] * len(columns), min(min_shared, nearest.shape[1])

@@ -47,10 +47,9 @@ def apply_rules(
     # As a generator, the measures are not copied into each later filter that refers to them.
     all_words = F.regexp_extract_all(content, F.lit(_WORD), 0)
     once = F.inline(F.transform(F.array(all_words), measured))
-    others = [docs[i] for i, name in enumerate(docs.columns) if name.lower() not in measures]
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < min_words) | repetitive
-    return docs.select(*others, once).withColumn("base_failed", failed)
+    return docs.drop(*measures).select("*", once).withColumn("base_failed", failed)
 
 
 def judge_hosts(ruled: DataFrame, max_rate: float = 0.5, source: str = "source") -> DataFrame:

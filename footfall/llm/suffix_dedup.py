@@ -69,19 +69,19 @@ class SuffixDedup:
             return pa.array(rows, pa.struct({"spans": _SPANS, "kept": pa.binary()}))
 
         content = whole_text(self.text)
-        others = F.to_json(F.struct(F.lit(0), *docs.drop(self.text)))
+        others = F.to_json(F.struct("*").dropFields(self.text))
         keyed = docs.withColumn(key, content_key(content))
         joined = salted_look_up(keyed, materialize_steps(docs.sparkSession, steps), key, others)
         return with_fields(joined, once(cut)(content.cast("binary"), found)).drop(key, found)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The documents without their repeated passages; one that is all repeats is dropped."""
-        rows = docs.select(F.col(self.text), F.struct(*docs.drop(self.text)).alias("others"))
+        rows = docs.select(self.text, F.struct("*").withField(self.text, F.lit("")).alias("row"))
         cut = self.remove_repeats(rows, whole_characters=True)
         is_changed = F.size("spans") > 0
         text = F.when(is_changed, F.col("kept").cast("string")).otherwise(F.col(self.text))
-        columns = [(text if c == self.text else F.col("others")[c]).alias(c) for c in docs.columns]
-        return cut.where(~is_changed | (F.length("kept") > 0)).select(columns)
+        row = F.col("row").withField(self.text, text).alias("row")
+        return cut.where(~is_changed | (F.length("kept") > 0)).select(row).select("row.*")
 
     def repeat_groups(self, docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         """All occurrences of each repeat: ``repeat_id``, ``length``, document id and ``start``.

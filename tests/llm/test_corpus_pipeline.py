@@ -16,7 +16,7 @@ POOR = {1: None, 2: "", 3: prose(3, 49), 4: "buy it now " * 30}
 COPIES = {300: CLEAN[100], 301: edited(CLEAN[101], 0, 1)}
 SHARING = {5: f"{prose(5, 90)} <{PASSAGE}", 6: f"{PASSAGE}> {prose(6, 90)}"}
 CUT = {doc_id: text.replace(PASSAGE, "") for doc_id, text in SHARING.items()}
-CLASHING = "score predicted kept row key host n_words spans others length found".split()
+CLASHING = "score predicted kept row key host n_words spans others length found a.b".split()
 
 
 def write_corpus(spark, folder, rows) -> str:
@@ -41,7 +41,8 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     for (name, stage), kept in zip(corpus_pipeline.STAGES, expected):
         docs = materialize(stage(spark, docs, folder))
         assert docs.dtypes == given.dtypes, name
-        assert set(bag(docs.select(CLASHING))) == {("mine",) * len(CLASHING)}, name
+        extras = docs.select([f"`{column}`" for column in CLASHING])
+        assert set(bag(extras)) == {("mine",) * len(CLASHING)}, name
         assert bag(docs["doc_id", "text"]) == bag(documents(spark, kept)["doc_id", "text"]), name
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
     assert bag(corpus_pipeline.run(spark, folder)) == bag(packing_layout(docs))

@@ -75,7 +75,7 @@ def test_a_difference_from_the_library_is_an_error(monkeypatch):
 @pytest.mark.parametrize("path", [MODEL, JSON], ids=["pieces", "bytes"])
 def test_awkward_rows_are_counted(spark, path):
     docs = documents(spark, ROWS).withColumn("n_tokens", F.lit("mine"))
-    counted = count_tokens(docs, path, limit=1).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+    counted = count_tokens(docs, path, limit=1)["doc_id", "n_bytes", "n_tokens", "over_limit"]
     sizes = [(i, len((t or "").encode()), len(LIBRARIES[path](t or ""))) for i, t in ROWS]
     assert bag(counted) == Counter((*row, row[-1] > 1) for row in sizes)
 
