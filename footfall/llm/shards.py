@@ -7,7 +7,7 @@ those that are not unique. A hash that every text has costs its bucket five byte
 """
 
 from collections.abc import Callable, Iterator
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,8 @@ from footfall.llm.columns import content_key, whole_text
 
 SHARD_BYTES = 4 << 20
 _BUCKET_HASHES = 1 << 20
+# The fewest hashes that a shard should send to a bucket, on average, for packing to pay.
+_MESSAGE_HASHES = 16
 _MAX_SHARD_COUNT = 255
 
 # From the bytes of a text to 64-bit hashes, and from hashes to their counts.
@@ -33,6 +35,18 @@ def group_count(spark: SparkSession, total: float, per_group: int) -> int:
     return max(ceil(total / per_group), min(2 * tasks, ceil(16 * total / per_group)), 1)
 
 
+def shards_and_buckets(spark: SparkSession, total: int, bytes_per_hash: float) -> tuple[int, int]:
+    """Into how many shards ``total`` bytes of text are split, and their hashes into buckets.
+
+    Every shard writes to every bucket. At fixed sizes the messages would grow with the square of
+    the corpus, until each held one hash. So from about 275 GB on both sizes grow with its square
+    root: at 100 TB a shard is 80 MB of text and a bucket 100 MB of hashes.
+    """
+    growth = max(sqrt(_MESSAGE_HASHES * total / (SHARD_BYTES * _BUCKET_HASHES)), 1)
+    shards = group_count(spark, total, ceil(growth * SHARD_BYTES))
+    return shards, group_count(spark, total / bytes_per_hash, ceil(growth * _BUCKET_HASHES))
+
+
 def map_with_counts(
     docs: DataFrame,
     hasher: Hasher,
@@ -49,8 +63,8 @@ def map_with_counts(
     """
     spark = docs.sparkSession
     total = docs.select(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = group_count(spark, total / bytes_per_hash, _BUCKET_HASHES)
-    texts = _distinct_texts(docs, text, group_count(spark, total, SHARD_BYTES))
+    shards, buckets = shards_and_buckets(spark, total, bytes_per_hash)
+    texts = _distinct_texts(docs, text, shards)
 
     def slots_of(hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> 32) * buckets >> 32 << 32 | hashes & 0xFFFFFFFF).astype(np.int64)
