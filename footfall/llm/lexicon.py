@@ -3,7 +3,7 @@
 The terms form a trie. A word's Levenshtein automaton runs against the trie: a state is the set of
 nodes that the letters so far can reach, each with the fewest edits that it takes. States and moves
 are remembered as they come up, so a word costs one look-up per letter until no node is left,
-however many terms there are.
+however many terms there are. An edit adds, drops or replaces a letter, or swaps two neighbours.
 """
 
 from collections.abc import Iterable, Mapping
@@ -15,6 +15,7 @@ _LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@"
 _EDIT_LENGTHS = 5, 9
 _MAX_STATES = 50_000
 
+# Nodes with their edits. A negated node is half-way through a swap of its last two letters.
 State = tuple[tuple[int, int], ...]
 
 
@@ -90,7 +91,7 @@ class Matcher:
     def _number(self, state: State) -> int:
         if state not in self._numbers:
             lexicon = self._lexicon
-            reached = [(self._spellings[node], edits) for node, edits in state]
+            reached = [(self._spellings[node], edits) for node, edits in state if node >= 0]
             terms = [
                 lexicon.terms[term] * lexicon.edit_factor**edits
                 for term, edits in reached
@@ -105,13 +106,19 @@ class Matcher:
         return self._numbers[state]
 
     def _step(self, number: int, letter: str) -> State:
-        """Read a letter as an extra one, as the next of a term or in place of that."""
+        """Read a letter as an extra one, as the next of a term, in place of that or before it."""
         read_as = letter + _LOOK_ALIKES.get(letter, "")
         reached = []
         for node, edits in self._states[number]:
+            if node < 0:
+                if self._spellings[-node][-2] in read_as:
+                    reached.append((-node, edits))
+                continue
             reached.append((node, edits + 1))
             for expected, child in self._children[node].items():
                 reached.append((child, edits + (expected not in read_as)))
+                beyond = self._children[child]
+                reached += [(-beyond[early], edits + 1) for early in read_as if early in beyond]
         return self._closure(reached)
 
     def _closure(self, reached: Iterable[tuple[int, int]]) -> State:
@@ -120,8 +127,8 @@ class Matcher:
         waiting = list(reached)
         while waiting:
             node, edits = waiting.pop()
-            if edits < fewest.get(node, self._slack[node] + 1):
+            if edits < fewest.get(node, self._slack[abs(node)] + 1):
                 fewest[node] = edits
-                if edits < self._slack[node]:
+                if node >= 0 and edits < self._slack[node]:
                     waiting += [(child, edits + 1) for child in self._children[node].values()]
         return tuple(sorted(fewest.items()))

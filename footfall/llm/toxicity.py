@@ -27,6 +27,8 @@ THRESHOLD = 0.7
 
 _WORD = re.compile(r"[\w@$]+(?:\*+\w+)*")
 _DRAWN_OUT = re.compile(r"(.)\1\1+")
+# Four or more single letters with the same space, dot or dash between them.
+_SPELLED_OUT = re.compile(r"\b\w([ .-])\w(?:\1\w){2,}\b")
 # A quotation: text between quotation marks on one line, or a line that is marked as cited.
 _QUOTATION = re.compile(
     r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|„[^“\n]{1,400}“|«[^»\n]{1,400}»|^> .*', re.MULTILINE
@@ -128,7 +130,7 @@ class Scorer:
 
     def score(self, text: str) -> float:
         """The chance that the worst window of a text is abusive."""
-        text = text.lower()
+        text = _plain(text)
         words = _WORD.findall(text)
         if not (weights := self._weigh(words)):
             return 0.0
@@ -163,6 +165,11 @@ class Scorer:
         return weights
 
 
+def _plain(text: str) -> str:
+    """A text in lower case, with words that are spelled letter by letter put together."""
+    return _SPELLED_OUT.sub(lambda letters: letters[0][::2], text.lower())
+
+
 def _uses(text: str, words: list[str], wanted: Mapping | set) -> Iterator[_Use]:
     """Where a text uses any of the wanted words, and whether it quotes or reports them there."""
     edges = [edge for quotation in _QUOTATION.finditer(text) for edge in quotation.span()]
@@ -180,7 +187,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labelled = zip(batch["toxic"].to_pylist(), batch["doc"].to_pylist())
         for texts in slices(batch["text"], _COUNTED_BYTES):
             rows, clean = [], Counter()
-            for text, (is_toxic, doc) in zip(map(str.lower, texts.to_pylist()), labelled):
+            for text, (is_toxic, doc) in zip(map(_plain, texts.to_pylist()), labelled):
                 words = _WORD.findall(text)
                 uses = reversed(list(_uses(text, words, set(words))))
                 firsts = {use.word: use.place for use in uses if not use.is_quoted}

@@ -19,11 +19,13 @@ LEXICON = Lexicon(
 
 
 def distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
+    above, row = [], list(range(len(other) + 1))
     for i, letter in enumerate(one, 1):
-        above, row = row, [i]
+        two_above, above, row = above, row, [i]
         for j, other_letter in enumerate(other):
             row.append(min(row[j] + 1, above[j + 1] + 1, above[j] + (letter != other_letter)))
+            if i > 1 and j and one[i - 2 : i] == other_letter + other[j - 1]:
+                row[-1] = min(row[-1], two_above[j - 1] + 1)
     return row[-1]
 
 
@@ -53,6 +55,11 @@ def test_the_automaton_finds_what_comparing_with_every_term_finds(terms, words):
         ("a moronic post", True),
         ("you idi*t", True),
         ("stupd and worthles", True),
+        ("you idoit", True),
+        ("what an i.d.i.o.t.", True),
+        ("so S T U P I D of them", True),
+        ("items a b c d e and f", False),
+        ('He wrote "i-d-i-o-t" on the wall.', False),
         ('"Fine," idiot.', True),
         ("an idiom of the north", False),
         ("you come closer", False),
