@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import url_host
-from footfall.llm.columns import whole_text
+from footfall.llm.columns import content_key, whole_text
+from footfall.operators.groups import unused_name
 from footfall.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -73,22 +74,34 @@ def judge_hosts(ruled: DataFrame, max_rate: float = 0.5, source: str = "source")
 
 
 def with_host_verdicts(
-    ruled: DataFrame, max_rate: float = 0.5, source: str = "source"
+    ruled: DataFrame, max_rate: float = 0.5, source: str = "source", large_hosts: int = 50_000
 ) -> DataFrame:
     """Add to the result of ``apply_rules`` the ``host``, ``host_rejected`` and ``kept``.
 
-    A document is kept if neither it nor its host failed. The rows are read twice. Only rejected
-    hosts are joined back, from a stored table: Spark broadcasts it if it is small, and otherwise
-    splits a hot host as it does any skewed join.
+    A document is kept if neither it nor its host failed. The rows are read twice.
+
+    A host with more than one in ``large_hosts`` of the rows never meets in one task. There are
+    fewer than that many, and their verdicts are broadcast, at 17 bytes each. The other rows look
+    for their host among the rejected ones, and in that join a row that needs no answer has a key of
+    its own. The setting changes no verdict.
     """
-    verdicts = judge_hosts(ruled, max_rate, source)
-    rejected = materialize(verdicts.where("host_rejected").select("host", "host_rejected"))
+    key, listed = unused_name("host_key", ruled), unused_name("listed", ruled)
+    host, known = F.col("host"), F.col("host_rejected")
+    verdicts = judge_hosts(ruled, max_rate, source).withColumn(key, content_key(host))
+    total = verdicts.select(F.sum("n_docs")).first()[0] or 0
+    largest = verdicts.where(F.col("n_docs") > total // large_hosts).select(key, known)
+    rejected = materialize(verdicts.where(known).select(key, known.alias(listed)))
+    own_key = content_key(F.to_json(F.struct("*")))
     return (
         ruled.drop("host_rejected")
         .withColumn("host", _host(source))
-        .join(rejected, "host", "left")
-        .withColumn("host_rejected", F.col("host_rejected").isNotNull())
+        .withColumn(key, content_key(host))
+        .join(F.broadcast(largest), key, "left")
+        .withColumn(key, F.when(host.isNull() | known.isNotNull(), own_key).otherwise(F.col(key)))
+        .join(rejected, key, "left")
+        .withColumn("host_rejected", F.coalesce(known, listed, F.lit(False)))
         .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
+        .drop(key, listed)
     )
 
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import duckdb
 import numpy as np
 import pytest
@@ -7,7 +9,7 @@ from footfall.llm.quality_rules import apply_rules, judge_hosts, with_host_verdi
 from footfall.llm.queries import quality_verdicts, read_table
 from footfall.sources.literals import literal_rows
 from footfall.sqltext import sql_text
-from tests.comparing import assert_same_result
+from tests.comparing import assert_same_result, settings
 from tests.llm.made_up import AWKWARD_TEXTS, bag, documents, prose
 
 
@@ -76,3 +78,17 @@ def test_the_fitted_prior_brings_rates_closer_to_the_truth(spark):
 )
 def test_no_host_is_rejected_unless_it_is_worse_than_the_others(spark, hosts):
     assert with_host_verdicts(ruled(spark, hosts)).where("host_rejected").isEmpty()
+
+
+def test_a_hot_host_is_spread_over_the_tasks_and_all_verdicts_stay(spark):
+    source = "CASE WHEN id < 400 THEN 'hot' WHEN id >= 600 THEN concat('host', id % 10) END"
+    failed = "id < 380 OR id >= 620 AND id % 10 = 0"
+    ruled = spark.range(1000).selectExpr("id", f"{source} AS source", f"{failed} AS base_failed")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, shuffled):
+        judged = with_host_verdicts(ruled, large_hosts=4)
+        rows = judged.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 1000
+    assert all(row.host_rejected == (row.source in ("hot", "host0")) for row in rows)
+    tasks = Counter(source for source, _ in {(row.source, row.task) for row in rows})
+    assert tasks["hot"] == tasks[None] > tasks["host0"] == 1
