@@ -2,8 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept and the corpus folder. All
 but the last return the columns that they were given, whatever those are, and an empty table stays
-empty. A null or empty text is not toxic and fails the quality rules; given to a later stage, it
-stays as it is. Of repeated rows, one survives the removal of near duplicates.
+empty. Texts of any length are read whole, and any column may be null. No stage relies on an earlier
+one, so each can be used by itself.
 """
 
 import argparse
@@ -20,29 +20,49 @@ from footfall.sources.scratch import materialize_steps
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from the folder's labels finds abusive."""
-    scored = toxicity.score_texts(_beside_row(docs, "text"), learned_lexicon(docs, sf_dir))
+    """Drop the documents that a lexicon learned from the folder's labels finds abusive.
+
+    Each row is judged by its text alone, whatever the other rows are, so repeated rows stay or go
+    together. A null or empty text stays, and a score at the threshold is abusive.
+    """
+    scored = toxicity.score_texts(_beside_row(docs, "text"), learned_lexicon(spark, sf_dir))
     return scored.where("predicted = 0").select("row.*")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and all from hosts that mostly publish such."""
+    """Drop short and repetitive documents, and all from hosts that mostly publish such.
+
+    A null or empty text is short, and one exactly at a limit passes. A row without a source is
+    judged alone. Repeated rows all count for their host, and stay or go together.
+    """
     ruled = quality_rules.apply_rules(_beside_row(docs, "text", "source"))
     return quality_rules.with_host_verdicts(ruled).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    A null id comes last, and of rows that tie for the least id exactly one stays. Texts that are
+    null or have no words are in no group and stay, once for each id.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, and count the characters anew."""
+    """Cut out every passage of 200 bytes that occurs twice, and count the characters anew.
+
+    All occurrences go, so there are no ties. A document that loses all its text is dropped, as are
+    repeated rows of 200 bytes or more. A null or empty text stays, with a null or zero count.
+    """
     return SuffixDedup().deduplicate(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 2,048 tokens, one row per piece."""
+    """Lay the documents out in sequences of 2,048 tokens, one row per piece.
+
+    A null or empty text is one token. Every row is packed, also if it is repeated or has no id, and
+    pieces of equal length are placed in the order of their hashes.
+    """
     return packing_layout(docs)
 
 

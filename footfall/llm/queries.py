@@ -51,13 +51,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out from learning."""
     docs = read_table(spark, data_dir, "documents")
-    scored = toxicity.score_texts(docs, learned_lexicon(docs, data_dir))
+    scored = toxicity.score_texts(docs, learned_lexicon(spark, data_dir))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
-def learned_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
+def learned_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The lexicon that the folder's labels teach, but for the third that is held out."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return toxicity.learn_lexicon(docs, labels.where(~_is_held_out()))
 
 

@@ -1,5 +1,7 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ POOR = {1: None, 2: "", 3: prose(3, 49), 4: "buy it now " * 30}
 COPIES = {300: CLEAN[100], 301: edited(CLEAN[101], 0, 1)}
 SHARING = {5: f"{prose(5, 90)} <{PASSAGE}", 6: f"{PASSAGE}> {prose(6, 90)}"}
 CUT = {doc_id: text.replace(PASSAGE, "") for doc_id, text in SHARING.items()}
-CLASHING = "score predicted kept row key host n_words spans others length found a.b".split()
+CLASHING = "score predicted kept row key host listed n_words spans others length found a.b".split()
 
 
 def write_corpus(spark, folder, rows) -> str:
@@ -51,3 +53,24 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(None, None)]], ids=["empty", "nulls"])
 def test_a_corpus_without_text_needs_no_sequence(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).isEmpty()
+
+
+def test_each_stage_takes_odd_rows_without_the_stages_before_it(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, (CLEAN | TOXIC).items())
+    wordless, short = [(1, None), (2, ""), (3, " \n"), (None, None)], (4, "said twice")
+    sound, toxic = [(None, prose(7, 30_000)), (8, prose(8, 50)), (8, prose(9, 50))], (9, TOXIC[200])
+    repeated = [(10, prose(10, 80))] * 2
+    rows = [*wordless, short, short, *sound, toxic, *repeated]
+    expected = [
+        [*wordless, short, short, *sound, *repeated],
+        [*sound, toxic, *repeated],
+        [*wordless, short, *sound, toxic, repeated[0]],
+        [*wordless, short, short, *sound, toxic],
+    ]
+    docs = materialize(documents(spark, rows).withColumns(dict.fromkeys(CLASHING, F.lit("mine"))))
+    for (name, stage), kept in zip(corpus_pipeline.STAGES, expected):
+        left = stage(spark, docs, folder)
+        assert left.dtypes == docs.dtypes, name
+        assert bag(left["doc_id", "text"]) == Counter(kept), name
+    first_pieces = corpus_pipeline.pack(spark, docs, folder).where("piece = 0")
+    assert bag(first_pieces.select("doc_id")) == bag(docs.select("doc_id"))
