@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.groups import look_up, union_all, with_group_totals
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import LoopState, materialize
 
 # Steps that run as one Spark query: more save scratch tables, fewer save planning. Spreading keeps
 # the result of every step, which makes its plan grow faster, although each step runs only once.
@@ -93,9 +93,9 @@ def nearest_starts(starts: DataFrame, edges: DataFrame) -> DataFrame:
         stays.selectExpr("node", "node AS target", "0 AS length"),
     )
     nearest = F.expr("min(struct(step + length AS step, start)) AS nearest")
-    settled = []
+    settled, open_moves = [], LoopState()
     for last_step in count(SEARCH_STEPS_PER_PASS, SEARCH_STEPS_PER_PASS):
-        moves, reached = materialize(moves), front
+        moves, reached = open_moves.replace(moves), front
         for step in range(last_step - SEARCH_STEPS_PER_PASS, last_step):
             reached = (
                 look_up(moves, reached, ["node"])
@@ -147,7 +147,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     only stars remain, in a number of passes logarithmic in the length of the chains.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
-    edges = materialize(_downward(links, *map(F.col, links.columns)))
+    state = LoopState()
+    edges = state.replace(_downward(links, *map(F.col, links.columns)))
     while True:
         both_ways = edges.union(edges.select(other, node))
         degrees = both_ways.groupBy(node).agg(F.count("*").alias("n"), F.min(other).alias("least"))
@@ -155,11 +156,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.toDF("node", "least")
         # Each node hands its larger neighbours to the least node that it knows.
         larger = look_up(both_ways.where(other > node), degrees, ["node"])
-        edges = materialize(_downward(larger, other, F.least(node, least)))
+        edges = state.replace(_downward(larger, other, F.least(node, least)))
         # Each node hands itself and its smaller neighbours to the least of them.
         smaller = with_group_totals(edges, ["node"], least=F.min(other))
         handed_over = F.when(other == least, node).otherwise(other)
-        edges = materialize(_downward(smaller, handed_over, least))
+        edges = state.replace(_downward(smaller, handed_over, least))
 
 
 def _downward(rows: DataFrame, one_end: Column, other_end: Column) -> DataFrame:

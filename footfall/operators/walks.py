@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import LoopState
 
 TILE = 256
 
@@ -25,8 +25,9 @@ def walk_weights(edges: DataFrame, nodes: int, tile: int = TILE) -> DataFrame:
     cell = F.struct((F.col("source") % tile * tile + F.col("target") % tile).alias("at"), "weight")
     place = [F.expr(f"int({end} DIV {tile})") for end in ("source", "target")]
     tiles = edges.groupBy(place).agg(F.collect_list(cell)).toDF("row", "column", "cells")
+    state = LoopState()
     for through in reversed(range(-(-nodes // tile))):
-        tiles = _pass(materialize(tiles), through, (nodes - 1) // tile, tile)
+        tiles = _pass(state.replace(tiles), through, (nodes - 1) // tile, tile)
     return (
         tiles.select("row", "column", F.inline("cells"))
         .selectExpr(

@@ -64,6 +64,23 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> Da
     return spark.read.schema(rows.schema).parquet(folder.literal)
 
 
+class LoopState:
+    """A scratch table that each pass of a loop replaces, so disk use does not grow with passes."""
+
+    def __init__(self):
+        self._folder: Location | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store and return the next state. It may derive from the last, which is then gone."""
+        spark = rows.sparkSession
+        folder = new_folder(spark, "rows")
+        rows.write.parquet(folder.path)
+        if self._folder:
+            _remove(self._folder)
+        self._folder = folder
+        return spark.read.schema(rows.schema).parquet(folder.literal)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from footfall.sources.changelog import CounterTable, KeyedTable
 from footfall.sources.landing import SPARK_ERRORS
 from footfall.sources.locations import Location
-from footfall.sources.scratch import materialize, new_folder, scratch_scope
+from footfall.sources.scratch import LoopState, materialize, new_folder, scratch_scope
 from footfall.sources.tables import Layout
 from footfall.sources.warehouse import Warehouse
 from tests.comparing import rows_of, settings
@@ -131,3 +131,17 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark, tmp_p
     assert all(str(tmp_path) in file for file in kept.inputFiles()) and kept.count() == 3
     assert not temporary.exists()
     assert (tmp_path / "of another job").exists()
+
+
+def test_a_loop_keeps_only_its_last_state_and_that_survives_a_failed_pass(spark):
+    def is_on_disk(files):
+        return all(Location(spark, file).exists() for file in files)
+
+    state, rows, files = LoopState(), spark.range(2), []
+    for _ in range(3):
+        rows = state.replace(rows.selectExpr("id + 1 AS id"))
+        files.append(rows.inputFiles())
+    with pytest.raises(Exception, match="lost pass"):
+        state.replace(rows.selectExpr("if(id > 0, raise_error('lost pass'), id) AS id"))
+    assert list(map(is_on_disk, files)) == [False, False, True]
+    assert sorted(row.id for row in rows.collect()) == [3, 4]
