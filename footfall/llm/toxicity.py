@@ -27,8 +27,9 @@ THRESHOLD = 0.7
 
 _WORD = re.compile(r"[\w@$]+(?:\*+\w+)*")
 _DRAWN_OUT = re.compile(r"(.)\1\1+")
-# Four or more single letters with the same space, dot or dash between them.
-_SPELLED_OUT = re.compile(r"\b\w([ .-])\w(?:\1\w){2,}\b")
+# Four or more single letters with the same space, dot or dash between them. A match begins after the
+# first letter, because separators are quicker to search for than word boundaries.
+_SPELLED_OUT = re.compile(r"([ .-])\w\1(?<=\b\w...)\w(?:\1\w)+\b")
 # A quotation: text between quotation marks on one line, or a line that is marked as cited.
 _QUOTATION = re.compile(
     r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|„[^“\n]{1,400}“|«[^»\n]{1,400}»|^> .*', re.MULTILINE
@@ -167,7 +168,7 @@ class Scorer:
 
 def _plain(text: str) -> str:
     """A text in lower case, with words that are spelled letter by letter put together."""
-    return _SPELLED_OUT.sub(lambda letters: letters[0][::2], text.lower())
+    return _SPELLED_OUT.sub(lambda letters: letters[0][1::2], text.lower())
 
 
 def _uses(text: str, words: list[str], wanted: Mapping | set) -> Iterator[_Use]:
