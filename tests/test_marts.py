@@ -1,4 +1,5 @@
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -77,6 +78,22 @@ def test_staging_views_follow_other_writers_and_show_only_live_rows(spark, landi
     assert staged() == [2, 2]
 
 
+def test_the_silver_view_of_a_warehouse_shuffles_few_whole_rows(spark, warehouse, capsys):
+    def shuffled_bytes(hits):
+        hits.toArrow()
+        hits.explain("formatted")
+        sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (.)", capsys.readouterr().out)
+        return sum(float(number) * 1024 ** "BKM".index(unit) for number, unit in sizes)
+
+    lone = [hit(400 * DAY + second, watch_id=-(10**6) - second) for second in range(8000)]
+    warehouse.silver.append(silver_frame(spark, lone + tangled_tables()["silver_hits"]))
+    staging.staging_views(warehouse)
+    staged = spark.table(staging.SILVER_VIEW)
+    in_full = staging.stage_silver(spark, "silver", "compared_in_full")
+    assert 0 < shuffled_bytes(staged) < 0.3 * shuffled_bytes(in_full)
+    assert_same_result(staged, in_full)
+
+
 def test_each_data_test_fails_on_planted_violations(spark):
     day = START.date()
     rows = [(None, 1), (day, None), (day, None), *[(day, n) for n in (2, 2, 2, 3, 3, 4, 4, 5)]]
