@@ -3,16 +3,20 @@
 A new row can change any earlier day: it may replace a view, which frees that view's page-view id
 for an older hit, or take over an id from a hit of another month. So the work is driven by the ids
 that new rows touch, not by a range of dates. Every step recomputes from silver and may be repeated.
+
+A row that shares neither its moment nor its id with another is current and changes no other hit.
+Such rows are told by their keys alone and stored at once; only the others are compared in full.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.operators.dedup import current_hits
+from footfall.operators import sieve
+from footfall.operators.dedup import MOMENT, current_hits
 from footfall.operators.groups import look_up
 from footfall.operators.intervals import TimeRanges
 from footfall.plans.marts.marketing_mart import MART_INPUTS, MART_KEY, marketing_mart
@@ -31,8 +35,8 @@ Silver = Callable[[Collection[int] | None], DataFrame]
 ID_PARTS = 16
 
 _MEASURES = [name for name in MARKETING_MART.names if name not in MART_KEY]
-_MOMENT = ["user_id", "event_time"]
-_ID_COLUMNS = ["watch_id", *_MOMENT, "event_date"]
+_ID = ("watch_id",)
+_ID_COLUMNS = [*_ID, *MOMENT, "event_date"]
 _SILVER_VERSION, _ID_PARTS = "silver_version", "parts"
 
 
@@ -68,17 +72,27 @@ class CurrentHitsTable:
         """
         if new_rows is None or not self.table.exists():
             marks = {**(marks or {}), _ID_PARTS: self.ids.layout.hash_parts}
-            self.ids.replace(silver(None))
-            self.stored.replace(current_hits(silver(None)), marks)
+            rows = silver(None)
+            self.ids.replace(rows)
+            lone, contested = _split(rows, sieve.repeated(rows, MOMENT), sieve.repeated(rows, _ID))
+            self.stored.replace(current_hits(contested).unionByName(lone), marks)
             return None
         # A repeated update lists its rows twice here, which does no harm.
-        self.ids.append(new_rows)
-        touched_ids = materialize(_versions_of(new_rows, silver).select("watch_id").distinct())
-        rivals = look_up(self.ids.read(self.ids.parts_of(touched_ids)), touched_ids, ["watch_id"])
-        rivals = materialize(rivals.distinct())
-        winners = current_hits(_versions_of(rivals, silver))
-        self.stored.merge(winners.join(touched_ids, "watch_id", "left_semi"), rivals, marks)
-        return rivals
+        listed = self.ids.append(new_rows)
+        nearby = _rows_near(listed, silver)
+        shared_ids = _shared_keys(listed, self._ids_near(listed), _ID)
+        lone, contested = _split(new_rows, _shared_keys(listed, nearby, MOMENT), shared_ids)
+        moments = materialize(contested.select(*MOMENT))
+        touched_ids = materialize(_matching(nearby, moments, MOMENT).select(*_ID).distinct())
+        rivals = materialize(_matching(self._ids_near(touched_ids), touched_ids, _ID).distinct())
+        versions = _matching(_rows_near(rivals, silver), rivals, MOMENT)
+        winners = current_hits(versions).join(touched_ids, "watch_id", "left_semi")
+        self.stored.merge(winners.unionByName(lone), rivals, marks)
+        return rivals.unionByName(listed)
+
+    def _ids_near(self, rows: DataFrame) -> DataFrame:
+        """The parts of the narrow table that hold the page-view ids of some rows."""
+        return self.ids.read(self.ids.parts_of(rows))
 
 
 class IncrementalMart:
@@ -130,11 +144,30 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _versions_of(rows: DataFrame, silver: Silver) -> DataFrame:
-    """The silver rows with the visitor and time of any of the rows: all versions of their views."""
+def _rows_near(rows: DataFrame, silver: Silver) -> DataFrame:
+    """The silver rows around the times of some rows, among them all versions of their views."""
     times = TimeRanges(rows, "event_time")
-    nearby = silver(times.months()).where(times.contain("event_time"))
-    return look_up(nearby, rows.select(_MOMENT).distinct(), _MOMENT)
+    return silver(times.months()).where(times.contain("event_time"))
+
+
+def _matching(history: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with the key of a wanted row. A sieve keeps most others out of the join."""
+    return look_up(sieve.sift(history, wanted, keys), wanted.select(*keys).distinct(), keys)
+
+
+def _shared_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fingerprints of those keys of some rows that are repeated in the history holding them."""
+    own = sieve.fingerprints(rows, keys).distinct()
+    return sieve.repeated(history, keys).join(own, sieve.FINGERPRINT, "left_semi")
+
+
+def _split(rows: DataFrame, moments: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have none of the fingerprints of some moments and ids, and those that may."""
+    shared = materialize(sieve.build(moments.union(ids)))
+    marked = sieve.mark(sieve.mark(rows, MOMENT, shared, "_by_moment"), _ID, shared, "_by_id")
+    contested = F.col("_by_moment") | F.col("_by_id")
+    lone = marked.where(~contested).select(SILVER.names)
+    return lone, marked.where(contested).select(SILVER.names)
 
 
 def _days_of(rows: DataFrame) -> list[date]:

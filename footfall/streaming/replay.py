@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.session import SMALL_SPLITS, default_settings
 from footfall.sources.scratch import new_folder
 from footfall.streaming.job import StreamJob
 
@@ -21,7 +22,9 @@ def replay(rows: DataFrame, stamp: str, job: StreamJob, batches: int = BATCHES)
     shares = [number / batches for number in range(1, batches + 1)]
     (limits,) = rows.agg(F.approx_percentile(second, shares, 100)).first()
     batch = sum(((second > limit).cast("int") for limit in limits or []), F.lit(0))
-    rows.select(*job.inputs, batch.alias("batch")).write.partitionBy("batch").parquet(staging.path)
+    numbered = rows.select(*job.inputs, batch.alias("batch"))
+    with default_settings(spark, SMALL_SPLITS):
+        numbered.write.partitionBy("batch").parquet(staging.path)
 
     inbox.make_folder()
     reader = spark.readStream.schema(rows.select(*job.inputs).schema)

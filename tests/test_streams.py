@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.operators.dedup import current_hits
 from footfall.plans.loading.loader import LoadOptions
+from footfall.plans.marts import incremental
 from footfall.schemas import BRONZE, SILVER
 from footfall.sources.locations import Location
 from footfall.sources.tables import Table
@@ -74,6 +76,37 @@ def test_a_superseded_hit_becomes_current_again(feed):
     assert rows_of(second.select("watch_id", "os")) == [(1, 1), (2, 3)]
 
 
+@pytest.fixture
+def rows_compared(monkeypatch):
+    """How many rows enter each look-up in the history and each deduplication."""
+    counts = []
+
+    def counting(step):
+        def run(rows, *others):
+            counts.append(rows.count())
+            return step(rows, *others)
+
+        return run
+
+    for name in ("look_up", "current_hits"):
+        monkeypatch.setattr(incremental, name, counting(getattr(incremental, name)))
+    return counts
+
+
+def batches_with_few_repeats():
+    """The second replaces a view, takes over an id and has a day of its own without repeats."""
+    lone = [hit(second, watch_id=second + 1) for second in range(1000)]
+    later = [hit(0, loaded=5, watch_id=2000), hit(DAY, watch_id=3), hit(2 * DAY, watch_id=3000)]
+    return lone[0::2], lone[1::2] + later
+
+
+def test_only_rows_with_a_shared_key_are_compared(spark, feed, rows_compared):
+    first, second = batches_with_few_repeats()
+    feed(LatestHits, first)
+    assert_same_result(feed(LatestHits, second), current_hits(silver_frame(spark, first + second)))
+    assert 0 < max(rows_compared) < 10
+
+
 def test_a_live_table_gets_each_committed_row_once(spark, warehouse, monkeypatch):
     silver, job = warehouse.silver, LatestHits(warehouse.location / "live")
     silver.append(silver_frame(spark, [hit(0), hit(1)]))
