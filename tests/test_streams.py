@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from footfall.operators.dedup import current_hits
 from footfall.plans.loading.loader import LoadOptions
 from footfall.plans.marts import incremental
+from footfall.plans.marts.marketing_mart import marketing_mart
 from footfall.schemas import BRONZE, SILVER
 from footfall.sources.locations import Location
 from footfall.sources.tables import Table
@@ -107,6 +108,14 @@ def test_only_rows_with_a_shared_key_are_compared(spark, feed, rows_compared):
     assert 0 < max(rows_compared) < 10
 
 
+def test_the_live_mart_counts_rows_that_need_no_comparing(spark, feed, rows_compared):
+    first, second = batches_with_few_repeats()
+    feed(LiveMart, first)
+    rebuilt = marketing_mart(current_hits(silver_frame(spark, first + second)))
+    assert_same_result(feed(LiveMart, second), rebuilt)
+    assert 0 < max(rows_compared) < 10
+
+
 def test_a_live_table_gets_each_committed_row_once(spark, warehouse, monkeypatch):
     silver, job = warehouse.silver, LatestHits(warehouse.location / "live")
     silver.append(silver_frame(spark, [hit(0), hit(1)]))
