@@ -21,7 +21,7 @@ from footfall.operators.groups import look_up
 from footfall.operators.intervals import TimeRanges
 from footfall.plans.marts.marketing_mart import MART_INPUTS, MART_KEY, marketing_mart
 from footfall.schemas import MARKETING_MART, SILVER
-from footfall.sources.changelog import KeyedTable
+from footfall.sources.changelog import GrowingTable
 from footfall.sources.locations import Location
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import Layout, Marks, Table
@@ -53,7 +53,7 @@ class CurrentHitsTable:
         # With the day in the key, some days can be read without folding the changes of the others.
         key = ("watch_id", "event_date")
         schema = T.StructType([f for f in SILVER if f.name in key or f.name in columns])
-        self.stored = KeyedTable(location, Layout(schema, "event_date", ("event_date",)), key)
+        self.stored = GrowingTable(location, Layout(schema, "event_date", ("event_date",)), key)
         self.table = self.stored.table
         narrow = T.StructType([SILVER[name] for name in _ID_COLUMNS])
         by_id = Layout(narrow, "watch_id", ("watch_id",), self.table.mark(_ID_PARTS, id_parts))
@@ -74,20 +74,20 @@ class CurrentHitsTable:
             marks = {**(marks or {}), _ID_PARTS: self.ids.layout.hash_parts}
             rows = silver(None)
             self.ids.replace(rows)
-            lone, contested = _split(rows, sieve.repeated(rows, MOMENT), sieve.repeated(rows, _ID))
+            lone, contested = _split(rows, _repeated_keys(rows, rows))
             self.stored.replace(current_hits(contested).unionByName(lone), marks)
             return None
         # A repeated update lists its rows twice here, which does no harm.
         listed = self.ids.append(new_rows)
         nearby = _rows_near(listed, silver)
-        shared_ids = _shared_keys(listed, self._ids_near(listed), _ID)
-        lone, contested = _split(new_rows, _shared_keys(listed, nearby, MOMENT), shared_ids)
+        repeated = materialize(_repeated_keys(nearby, self._ids_near(listed)))
+        lone, contested = _split(new_rows, _keys_among(listed, repeated))
         moments = materialize(contested.select(*MOMENT))
         touched_ids = materialize(_matching(nearby, moments, MOMENT).select(*_ID).distinct())
         rivals = materialize(_matching(self._ids_near(touched_ids), touched_ids, _ID).distinct())
         versions = _matching(_rows_near(rivals, silver), rivals, MOMENT)
         winners = current_hits(versions).join(touched_ids, "watch_id", "left_semi")
-        self.stored.merge(winners.unionByName(lone), rivals, marks)
+        self.stored.merge(winners, rivals, marks, inserts=lone)
         return rivals.unionByName(listed)
 
     def _ids_near(self, rows: DataFrame) -> DataFrame:
@@ -155,15 +155,21 @@ def _matching(history: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Dat
     return look_up(sieve.sift(history, wanted, keys), wanted.select(*keys).distinct(), keys)
 
 
-def _shared_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fingerprints of those keys of some rows that are repeated in the history holding them."""
-    own = sieve.fingerprints(rows, keys).distinct()
-    return sieve.repeated(history, keys).join(own, sieve.FINGERPRINT, "left_semi")
+def _repeated_keys(moments: DataFrame, ids: DataFrame) -> DataFrame:
+    """The fingerprints of the moments repeated in some rows and the ids repeated in others."""
+    return sieve.repeated(moments, MOMENT).union(sieve.repeated(ids, _ID))
 
 
-def _split(rows: DataFrame, moments: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _keys_among(rows: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """Those of some fingerprints that belong to the moment or the id of one of the rows."""
+    own = sieve.fingerprints(rows, MOMENT).union(sieve.fingerprints(rows, _ID))
+    likely = sieve.sift(own, fingerprints, [sieve.FINGERPRINT]).distinct()
+    return fingerprints.join(likely, sieve.FINGERPRINT, "left_semi")
+
+
+def _split(rows: DataFrame, fingerprints: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that have none of the fingerprints of some moments and ids, and those that may."""
-    shared = materialize(sieve.build(moments.union(ids)))
+    shared = materialize(sieve.build(fingerprints))
     marked = sieve.mark(sieve.mark(rows, MOMENT, shared, "_by_moment"), _ID, shared, "_by_id")
     contested = F.col("_by_moment") | F.col("_by_id")
     lone = marked.where(~contested).select(SILVER.names)

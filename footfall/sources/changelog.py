@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from footfall.operators import sieve
 from footfall.operators.dedup import latest_per_key
 from footfall.sources.locations import Location
 from footfall.sources.tables import Layout, Marks, Table
@@ -37,10 +38,10 @@ class ChangeLog(ABC):
     def _fold(self, log: DataFrame) -> DataFrame:
         """One change per key with the same effect as all of these."""
 
-    def _append(self, changes: DataFrame, marks: Marks | None) -> None:
+    def _append(self, changes: DataFrame, marks: Marks | None, written: Sequence[str] = ()) -> None:
         table = self.table
         sequence = table.mark(_SEQUENCE, 0) + 1
-        added = table.write(changes.withColumn(_SEQUENCE, F.lit(sequence)))
+        added = [*written, *table.write(changes.withColumn(_SEQUENCE, F.lit(sequence)))]
         unfolded = [*table.mark(_UNFOLDED, []), *added]
         table.commit(added, marks={**(marks or {}), _SEQUENCE: sequence, _UNFOLDED: unfolded})
         if sequence % self.fold_every == 0:
@@ -71,21 +72,56 @@ class KeyedTable(ChangeLog):
         self, upserts: DataFrame, deletes: DataFrame | None = None, marks: Marks | None = None
     ) -> None:
         """Delete the keys of some rows and store other rows; a key in both is stored."""
-        changes = upserts.withColumn(_PRESENT, F.lit(True))
-        if deletes is not None:
-            tombstones = deletes.select(*self.key, F.lit(False).alias(_PRESENT))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._append(changes, marks)
+        self._append(self._changes(upserts, deletes), marks)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make rows the whole content of the table."""
-        first_changes = rows.withColumns({_SEQUENCE: F.lit(0), _PRESENT: F.lit(True)})
-        self.table.replace(first_changes, {**(marks or {}), _UNFOLDED: []})
+        self.table.replace(_first_changes(rows), {**(marks or {}), _UNFOLDED: []})
+
+    def _changes(self, upserts: DataFrame, deletes: DataFrame | None) -> DataFrame:
+        changes = upserts.withColumn(_PRESENT, F.lit(True))
+        if deletes is None:
+            return changes
+        tombstones = deletes.select(*self.key, F.lit(False).alias(_PRESENT))
+        return changes.unionByName(tombstones, allowMissingColumns=True)
 
     def _fold(self, log: DataFrame) -> DataFrame:
         return latest_per_key(log, self.key, [_SEQUENCE, _PRESENT])
 
 
+class GrowingTable(KeyedTable):
+    """A keyed table in which most keys are inserted once and never revised.
+
+    Such rows are written and read without a shuffle. An insert has the number 0 in the log, and a
+    key has at most one, so only keys that have a later change need folding.
+    """
+
+    def merge(
+        self,
+        upserts: DataFrame,
+        deletes: DataFrame | None = None,
+        marks: Marks | None = None,
+        inserts: DataFrame | None = None,
+    ) -> None:
+        """Also store ``inserts``, whose keys must be distinct and never have been in the log."""
+        written = [] if inserts is None else self._write_inserts(inserts)
+        self._append(self._changes(upserts, deletes), marks, written)
+
+    def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Make rows with distinct keys the whole content of the table."""
+        old = self.table.folders()
+        self.table.commit(self._write_inserts(rows), old, {**(marks or {}), _UNFOLDED: []})
+
+    def _write_inserts(self, rows: DataFrame) -> list[str]:
+        return self.table.write(_first_changes(rows), rebalance=False)
+
+    def _fold(self, log: DataFrame) -> DataFrame:
+        revisions = sieve.fingerprints(log.where(F.col(_SEQUENCE) > 0), self.key)
+        marked = sieve.mark(log, self.key, sieve.build(revisions), "_revised")
+        folded = super()._fold(marked.where("_revised").select(log.columns))
+        return folded.union(marked.where("NOT _revised").select(log.columns))
+
+
 class CounterTable(ChangeLog):
     """One row per key, whose other columns are counts that changes add to."""
 
@@ -105,3 +141,7 @@ class CounterTable(ChangeLog):
     def _fold(self, log: DataFrame) -> DataFrame:
         counts = [F.sum(name).alias(name) for name in log.columns if name not in self.key]
         return log.groupBy(self.key).agg(*counts)
+
+
+def _first_changes(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({_SEQUENCE: F.lit(0), _PRESENT: F.lit(True)})

@@ -1,6 +1,7 @@
 """The streaming jobs give the batch result whatever the arrival order, and across failures."""
 
 import random
+import re
 import uuid
 
 import pyarrow.parquet as pq
@@ -116,6 +117,31 @@ def test_the_live_mart_counts_rows_that_need_no_comparing(spark, feed, rows_comp
     assert 0 < max(rows_compared) < 10
 
 
+def test_the_live_mart_does_not_shuffle_hits_that_never_changed(spark, feed, tmp_path, capsys):
+    first, second = batches_with_few_repeats()
+    feed(LiveMart, first)
+    feed(LiveMart, second)
+    mart = marketing_mart(LiveMart(Location(spark, tmp_path / "job")).mart.hits.read())
+    mart.toArrow()
+    mart.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 100
+    assert_same_result(mart, marketing_mart(current_hits(silver_frame(spark, first + second))))
+
+
+def test_a_batch_and_its_history_are_read_in_small_splits(spark, feed):
+    setting, sizes = "spark.sql.files.maxPartitionBytes", []
+
+    class WatchedMart(LiveMart):
+        def apply(self, changes, marks):
+            sessions = changes.sparkSession, self.seen.spark
+            sizes.extend(session.conf.get(setting) for session in sessions)
+
+    feed(WatchedMart, [hit()])
+    assert sizes == ["16MB", "16MB"]
+    assert spark.conf.get(setting, None) is None
+
+
 def test_a_live_table_gets_each_committed_row_once(spark, warehouse, monkeypatch):
     silver, job = warehouse.silver, LatestHits(warehouse.location / "live")
     silver.append(silver_frame(spark, [hit(0), hit(1)]))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.sources.changelog import CounterTable, KeyedTable
+from footfall.sources.changelog import CounterTable, GrowingTable, KeyedTable
 from footfall.sources.landing import SPARK_ERRORS
 from footfall.sources.locations import Location
 from footfall.sources.scratch import LoopState, materialize, new_folder, scratch_scope
@@ -113,6 +113,19 @@ def test_keyed_table_applies_upserts_and_deletes(spark, tmp_path, fold_every, fo
     assert len(table.table.folders()) == 1
 
 
+@pytest.mark.parametrize("fold_every", [2, 100])
+def test_growing_table_revises_rows_inserted_at_any_time(spark, tmp_path, fold_every):
+    table = GrowingTable(Location(spark, tmp_path), PAIRS, ["key"], fold_every)
+    table.replace(pairs(spark, "(1, 10), (2, 20), (3, 30), (NULL, 0)"))
+    table.merge(pairs(spark, "(1, 11)"), inserts=pairs(spark, "(4, 40), (5, 50), (6, 60)"))
+    table.merge(pairs(spark, "(4, 41)"), deletes=pairs(spark, "(2, 0), (4, 0), (NULL, 0)"))
+    table.merge(pairs(spark, "(2, 21)"), pairs(spark, "(5, 0)"), inserts=pairs(spark, "(7, 70)"))
+    expected = [(1, 11), (2, 21), (3, 30), (4, 41), (6, 60), (7, 70)]
+    assert rows_of(table.read()) == expected
+    table.compact()
+    assert rows_of(table.read()) == expected
+
+
 def test_counter_table_adds_up_across_folds(spark, tmp_path):
     table = CounterTable(Location(spark, tmp_path), PAIRS, ["key"], fold_every=2)
     for _ in range(3):
