@@ -38,6 +38,8 @@ _MEASURES = [name for name in MARKETING_MART.names if name not in MART_KEY]
 _ID = ("watch_id",)
 _ID_COLUMNS = [*_ID, *MOMENT, "event_date"]
 _SILVER_VERSION, _ID_PARTS = "silver_version", "parts"
+# More than the rows of any one key; a key with still more would only take up room in a sieve.
+_NEW_ROW_BONUS = 2.0**40
 
 
 class CurrentHitsTable:
@@ -64,10 +66,15 @@ class CurrentHitsTable:
         return self.stored.read(lambda log: log.where(_is_on(days)), _months_of(days))
 
     def update(
-        self, silver: Silver, new_rows: DataFrame | None, marks: Marks | None = None
+        self,
+        silver: Silver,
+        new_rows: DataFrame | None,
+        marks: Marks | None = None,
+        earlier: Silver | None = None,
     ) -> DataFrame | None:
         """Take in new rows, which silver already holds; without them, rebuild from all of silver.
 
+        ``earlier`` is silver without the new rows; given that, look-ups do not read them again.
         Returns rows with the ``event_date`` of every hit that may have changed, None for any.
         """
         if new_rows is None or not self.table.exists():
@@ -79,20 +86,25 @@ class CurrentHitsTable:
             return None
         # A repeated update lists its rows twice here, which does no harm.
         listed = self.ids.append(new_rows)
-        nearby = _rows_near(listed, silver)
-        repeated = materialize(_repeated_keys(nearby, self._ids_near(listed)))
-        lone, contested = _split(new_rows, _keys_among(listed, repeated))
-        moments = materialize(contested.select(*MOMENT))
-        touched_ids = materialize(_matching(nearby, moments, MOMENT).select(*_ID).distinct())
-        rivals = materialize(_matching(self._ids_near(touched_ids), touched_ids, _ID).distinct())
+        nearby = _rows_near(listed, earlier or silver)
+        shared_moments = _keys_among(listed, nearby, MOMENT, included=earlier is None)
+        shared_ids = _keys_among(listed, self.ids.read_earlier(self.ids.last_parts()), _ID)
+        lone, contested = _split(new_rows, materialize(shared_moments.union(shared_ids)))
+        contested = materialize(contested.select(_ID_COLUMNS))
+        # Of the new rows, the next two look-ups would find just these; a null key matches nothing.
+        newcomers = contested.dropna(subset=[*_ID, *MOMENT])
+        touched = _matching(nearby, contested, MOMENT).select(*_ID).union(newcomers.select(*_ID))
+        touched_ids = materialize(touched.distinct())
+        holders = _matching(self._ids_near(touched_ids), touched_ids, _ID)
+        rivals = materialize(holders.unionByName(newcomers).distinct())
         versions = _matching(_rows_near(rivals, silver), rivals, MOMENT)
         winners = current_hits(versions).join(touched_ids, "watch_id", "left_semi")
         self.stored.merge(winners, rivals, marks, inserts=lone)
         return rivals.unionByName(listed)
 
     def _ids_near(self, rows: DataFrame) -> DataFrame:
-        """The parts of the narrow table that hold the page-view ids of some rows."""
-        return self.ids.read(self.ids.parts_of(rows))
+        """What earlier updates have listed in the parts that hold the ids of some rows."""
+        return self.ids.read_earlier(self.ids.parts_of(rows))
 
 
 class IncrementalMart:
@@ -160,11 +172,19 @@ def _repeated_keys(moments: DataFrame, ids: DataFrame) -> DataFrame:
     return sieve.repeated(moments, MOMENT).union(sieve.repeated(ids, _ID))
 
 
-def _keys_among(rows: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    """Those of some fingerprints that belong to the moment or the id of one of the rows."""
-    own = sieve.fingerprints(rows, MOMENT).union(sieve.fingerprints(rows, _ID))
-    likely = sieve.sift(own, fingerprints, [sieve.FINGERPRINT]).distinct()
-    return fingerprints.join(likely, sieve.FINGERPRINT, "left_semi")
+def _keys_among(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], included: bool = False
+) -> DataFrame:
+    """The fingerprints of the keys that new rows share, among themselves or with a history.
+
+    Every row counts once, so new rows that are ``included`` in the history count there. They also
+    add a bonus, without which a key falls short however often the history alone repeats it.
+    """
+    weight = _NEW_ROW_BONUS if included else _NEW_ROW_BONUS + 1
+    own = sieve.fingerprints(rows, keys).withColumn("weight", F.lit(weight))
+    others = sieve.fingerprints(history, keys).withColumn("weight", F.lit(1.0))
+    totals = own.union(others).groupBy(sieve.FINGERPRINT).agg(F.sum("weight").alias("weight"))
+    return totals.where(F.col("weight") > _NEW_ROW_BONUS + 1).drop("weight")
 
 
 def _split(rows: DataFrame, fingerprints: DataFrame) -> tuple[DataFrame, DataFrame]:

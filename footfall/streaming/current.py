@@ -29,7 +29,7 @@ class LatestHits(StreamJob):
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
         new_rows = self.seen.append_once(changes, marks, rebalance=False)
-        self.hits.update(self.seen.read, new_rows, marks)
+        self.hits.update(self.seen.read, new_rows, marks, self.seen.read_earlier)
 
     def read(self) -> DataFrame:
         return self.hits.read().select(self.columns)

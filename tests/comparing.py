@@ -1,8 +1,11 @@
 """Comparing the result of a Spark job with that of a SQL statement or with plain rows."""
 
-from collections.abc import Iterator
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -42,6 +45,32 @@ def folders_read(monkeypatch) -> set[str]:
     return read
 
 
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """The ``rows_read`` from files and the ``bytes_shuffled`` by all the jobs of an action."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = [json.loads(line) for line in Path(folder, "events").read_bytes().splitlines()]
+    work = Counter()
+    for task in filter(None, (event.get("Task Metrics") for event in events)):
+        work["rows_read"] += task["Input Metrics"]["Records Read"]
+        work["bytes_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+    return work
+
+
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """The result of a statement over the tables of a snapshot."""
     with duckdb.connect() as database:

@@ -19,7 +19,7 @@ from footfall.sqltext import sql_text
 from footfall.streaming.current import LatestHits, LiveMart
 from footfall.streaming.journeys import AbandonedCarts, LiveVisits
 from footfall.streaming.traffic import LiveTraffic, QualityAlerts
-from tests.comparing import assert_same_result, folders_read, rows_of, run_sql
+from tests.comparing import assert_same_result, folders_read, rows_of, run_sql, work_of
 from tests.faults import fail_once
 from tests.made_up import DAY, arrow_table, hit, silver_frame, tangled_tables
 
@@ -129,6 +129,25 @@ def test_the_live_mart_does_not_shuffle_hits_that_never_changed(spark, feed, tmp
     assert_same_result(mart, marketing_mart(current_hits(silver_frame(spark, first + second))))
 
 
+def test_look_ups_do_not_read_a_batch_again(spark, feed):
+    feed(LatestHits, [hit(0, watch_id=1), hit(999, watch_id=2)])
+    batch = [hit(second, loaded=5) for second in range(1000)]
+    assert len(batch) < work_of(spark, lambda: feed(LatestHits, batch))["rows_read"] < 8500
+
+
+def test_null_keys_copies_and_empty_batches_in_the_latest_hits(spark, tmp_path):
+    job = LatestHits(Location(spark, tmp_path), ["watch_id", "os"])
+    first = [hit(0, watch_id=None), hit(1, watch_id=1, user_id=None), hit(2, watch_id=2, url=None)]
+    second = [
+        *(hit(3, watch_id=None, os=1), hit(4, watch_id=1, user_id=None, os=1)),
+        *(hit(2, 5, watch_id=3, url=None, os=1), hit(5, watch_id=4, user_id=None, os=1)),
+        *[hit(6, watch_id=5, os=1)] * 2,
+    ]
+    for number, batch in enumerate([first, [], second]):
+        job.apply(silver_frame(spark, batch), {"batch": number})
+    assert rows_of(job.read()) == [(None, 0), (1, 0), (3, 1), (4, 1), (5, 1)]
+
+
 def test_a_batch_and_its_history_are_read_in_small_splits(spark, feed):
     setting, sizes = "spark.sql.files.maxPartitionBytes", []
 
