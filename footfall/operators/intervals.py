@@ -27,14 +27,24 @@ class TimeRanges:
     """A few ranges that cover the times of some rows: for each day, from the first to the last.
 
     They are widened by ``before`` and ``after`` seconds. As a filter they reach the scan, so the
-    files and row groups outside them are not read.
+    files and row groups outside them are not read. The same pass over the rows can gather the
+    values of a ``label`` that has only a few for each day; they are kept as ``labels``.
     """
 
-    def __init__(self, rows: DataFrame, time: str, before: int = 0, after: int = 0):
+    def __init__(
+        self,
+        rows: DataFrame,
+        time: str,
+        before: int = 0,
+        after: int = 0,
+        label: Column | None = None,
+    ):
         second = F.unix_seconds(time)
-        days = rows.groupBy(time_slot(time, DAY)).agg(F.min(second), F.max(second)).collect()
-        starts = sorted(first - before for _, first, _ in days)
-        ends = sorted(last + 1 + after for _, _, last in days)
+        keys = [time_slot(time, DAY), *([] if label is None else [label])]
+        days = rows.groupBy(keys).agg(F.min(second), F.max(second)).collect()
+        self.labels = set() if label is None else {value for _, value, _, _ in days}
+        starts = sorted(first - before for *_, first, _ in days)
+        ends = sorted(last + 1 + after for *_, last in days)
         gaps = [(starts[day] - ends[day - 1], day) for day in range(1, len(days))]
         cuts = sorted(day for gap, day in sorted(gaps)[1 - _RANGES_PER_FILTER :] if gap > 0)
         bounds = pairwise([0, *cuts, len(days)]) if days else []

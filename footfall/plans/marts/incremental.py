@@ -22,6 +22,7 @@ from footfall.operators.intervals import TimeRanges
 from footfall.plans.marts.marketing_mart import MART_INPUTS, MART_KEY, marketing_mart
 from footfall.schemas import MARKETING_MART, SILVER
 from footfall.sources.changelog import GrowingTable
+from footfall.sources.literals import literal_rows
 from footfall.sources.locations import Location
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import Layout, Marks, Table
@@ -75,7 +76,7 @@ class CurrentHitsTable:
         """Take in new rows, which silver already holds; without them, rebuild from all of silver.
 
         ``earlier`` is silver without the new rows; given that, look-ups do not read them again.
-        Returns rows with the ``event_date`` of every hit that may have changed, None for any.
+        Returns a row for each ``event_date`` whose hits may have changed, None for any.
         """
         if new_rows is None or not self.table.exists():
             marks = {**(marks or {}), _ID_PARTS: self.ids.layout.hash_parts}
@@ -86,7 +87,8 @@ class CurrentHitsTable:
             return None
         # A repeated update lists its rows twice here, which does no harm.
         listed = self.ids.append(new_rows)
-        nearby = _rows_near(listed, earlier or silver)
+        new_times = _times_of(listed)
+        nearby = _rows_near(new_times, earlier or silver)
         shared_moments = _keys_among(listed, nearby, MOMENT, included=earlier is None)
         shared_ids = _keys_among(listed, self.ids.read_earlier(self.ids.last_parts()), _ID)
         lone, contested = _split(new_rows, materialize(shared_moments.union(shared_ids)))
@@ -97,10 +99,12 @@ class CurrentHitsTable:
         touched_ids = materialize(touched.distinct())
         holders = _matching(self._ids_near(touched_ids), touched_ids, _ID)
         rivals = materialize(holders.unionByName(newcomers).distinct())
-        versions = _matching(_rows_near(rivals, silver), rivals, MOMENT)
+        rival_times = _times_of(rivals)
+        versions = _matching(_rows_near(rival_times, silver), rivals, MOMENT)
         winners = current_hits(versions).join(touched_ids, "watch_id", "left_semi")
         self.stored.merge(winners, rivals, marks, inserts=lone)
-        return rivals.unionByName(listed)
+        days = literal_rows(self.table.spark, zip(new_times.labels | rival_times.labels), "day int")
+        return days.select(F.date_from_unix_date("day").alias("event_date"))
 
     def _ids_near(self, rows: DataFrame) -> DataFrame:
         """What earlier updates have listed in the parts that hold the ids of some rows."""
@@ -123,20 +127,26 @@ class IncrementalMart:
         if known == version:
             return mart_changes(self.table.read([]), self.table.read([]))
         commits = [] if known is None else list(silver.manifests.commits(known, version))
-        new_rows = None
+        new_rows = old_rows = None
         if commits and not any(commit.removed for commit in commits):
-            new_rows = silver.read_folders([added for commit in commits for added in commit.added])
+            added = {folder for commit in commits for folder in commit.added}
+            new_rows = silver.read_folders(sorted(added))
+            old_rows = silver.read_folders([folder for folder in folders if folder not in added])
         rows = silver.read_folders(folders)
-        return self.update(lambda _: rows, new_rows, {_SILVER_VERSION: version})
+        return self.update(lambda _: rows, new_rows, {_SILVER_VERSION: version}, lambda _: old_rows)
 
     def update(
-        self, silver: Silver, new_rows: DataFrame | None, marks: Marks | None = None
+        self,
+        silver: Silver,
+        new_rows: DataFrame | None,
+        marks: Marks | None = None,
+        earlier: Silver | None = None,
     ) -> DataFrame:
         """Recompute the days that new rows affect and return how their groups have changed.
 
         Other days of the same months are carried over, and other months keep their files.
         """
-        affected = self.hits.update(silver, new_rows, marks)
+        affected = self.hits.update(silver, new_rows, marks, earlier)
         days = None if affected is None else _days_of(affected)
         months, is_affected = _months_of(days), _is_on(days)
         before, recomputed = self.table.read(months), marketing_mart(self.hits.read(days))
@@ -156,9 +166,13 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _rows_near(rows: DataFrame, silver: Silver) -> DataFrame:
+def _times_of(rows: DataFrame) -> TimeRanges:
+    """The times of some rows, labelled with the numbers of the days that they are dated on."""
+    return TimeRanges(rows, "event_time", label=F.unix_date("event_date"))
+
+
+def _rows_near(times: TimeRanges, silver: Silver) -> DataFrame:
     """The silver rows around the times of some rows, among them all versions of their views."""
-    times = TimeRanges(rows, "event_time")
     return silver(times.months()).where(times.contain("event_time"))
 
 
@@ -197,7 +211,7 @@ def _split(rows: DataFrame, fingerprints: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def _days_of(rows: DataFrame) -> list[date]:
-    return [day for (day,) in rows.select("event_date").distinct().collect()]
+    return [day for (day,) in rows.select("event_date").collect()]
 
 
 def _is_on(days: Days) -> Column:

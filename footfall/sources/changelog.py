@@ -19,7 +19,7 @@ from footfall.sources.tables import Layout, Marks, Table
 
 FOLD_EVERY = 32
 _SEQUENCE, _PRESENT = "_sequence", "_present"
-_UNFOLDED = "unfolded_folders"
+_UNFOLDED, _LAST_INSERTS = "unfolded_folders", "last_insert_folders"
 
 
 class ChangeLog(ABC):
@@ -96,6 +96,19 @@ class GrowingTable(KeyedTable):
     key has at most one, so only keys that have a later change need folding.
     """
 
+    def read(
+        self,
+        select_keys: Callable[[DataFrame], DataFrame] = lambda log: log,
+        months: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The rows. Nothing has revised the last inserts yet, so they are not searched for that."""
+        table = self.table
+        folders, last = set(table.folders(months)), set(table.mark(_LAST_INSERTS, []))
+        latest = select_keys(table.read_folders(sorted(folders & last)))
+        if earlier := sorted(folders - last):
+            latest = latest.union(self._fold(select_keys(table.read_folders(earlier))))
+        return latest.where(_PRESENT).drop(_SEQUENCE, _PRESENT)
+
     def merge(
         self,
         upserts: DataFrame,
@@ -103,14 +116,15 @@ class GrowingTable(KeyedTable):
         marks: Marks | None = None,
         inserts: DataFrame | None = None,
     ) -> None:
-        """Also store ``inserts``, whose keys must be distinct and never have been in the log."""
+        """Also store ``inserts``, whose keys must be distinct and in no other change so far."""
         written = [] if inserts is None else self._write_inserts(inserts)
+        marks = {**(marks or {}), _LAST_INSERTS: written}
         self._append(self._changes(upserts, deletes), marks, written)
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Make rows with distinct keys the whole content of the table."""
-        old = self.table.folders()
-        self.table.commit(self._write_inserts(rows), old, {**(marks or {}), _UNFOLDED: []})
+        old, written = self.table.folders(), self._write_inserts(rows)
+        self.table.commit(written, old, {**(marks or {}), _UNFOLDED: [], _LAST_INSERTS: written})
 
     def _write_inserts(self, rows: DataFrame) -> list[str]:
         return self.table.write(_first_changes(rows), rebalance=False)
@@ -119,7 +133,9 @@ class GrowingTable(KeyedTable):
         revisions = sieve.fingerprints(log.where(F.col(_SEQUENCE) > 0), self.key)
         marked = sieve.mark(log, self.key, sieve.build(revisions), "_revised")
         folded = super()._fold(marked.where("_revised").select(log.columns))
-        return folded.union(marked.where("NOT _revised").select(log.columns))
+        # Only an insert can be unrevised; saying so lets the scan skip the files of revisions.
+        unrevised = marked.where(F.col(_SEQUENCE) == 0).where("NOT _revised")
+        return folded.union(unrevised.select(log.columns))
 
 
 class CounterTable(ChangeLog):

@@ -45,7 +45,7 @@ class LiveMart(StreamJob):
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
         new_rows = self.seen.append_once(changes, marks, rebalance=False)
-        self.mart.update(self.seen.read, new_rows, marks)
+        self.mart.update(self.seen.read, new_rows, marks, self.seen.read_earlier)
 
     def read(self) -> DataFrame:
         return self.output.read()

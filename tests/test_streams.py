@@ -21,7 +21,7 @@ from footfall.streaming.journeys import AbandonedCarts, LiveVisits
 from footfall.streaming.traffic import LiveTraffic, QualityAlerts
 from tests.comparing import assert_same_result, folders_read, rows_of, run_sql, work_of
 from tests.faults import fail_once
-from tests.made_up import DAY, arrow_table, hit, silver_frame, tangled_tables
+from tests.made_up import DAY, arrow_table, at, hit, silver_frame, tangled_tables
 
 
 @pytest.fixture
@@ -148,6 +148,23 @@ def test_null_keys_copies_and_empty_batches_in_the_latest_hits(spark, tmp_path):
     assert rows_of(job.read()) == [(None, 0), (1, 0), (3, 1), (4, 1), (5, 1)]
 
 
+def test_the_live_mart_reads_the_stored_hits_of_a_batch_once(spark, feed):
+    feed(LiveMart, [hit(0, watch_id=1), hit(999, watch_id=2)])
+    batch = [hit(second, loaded=5) for second in range(1000)]
+    assert len(batch) < work_of(spark, lambda: feed(LiveMart, batch))["rows_read"] < 9500
+
+
+def test_null_tags_misdated_hits_and_empty_batches_in_the_live_mart(spark, tmp_path):
+    job = LiveMart(Location(spark, tmp_path))
+    march, april = at(40 * DAY).date(), at(70 * DAY).date()
+    first = [hit(0, watch_id=1, event_date=march), hit(1, utm_source=None, url=None)]
+    second = [hit(2, watch_id=1), hit(3, event_date=april), *[hit(4, param_order_id=None)] * 2]
+    for number, batch in enumerate([first, [], second]):
+        job.apply(silver_frame(spark, batch), {"batch": number})
+    rebuilt = marketing_mart(current_hits(silver_frame(spark, first + second)))
+    assert_same_result(job.read(), rebuilt)
+
+
 def test_a_batch_and_its_history_are_read_in_small_splits(spark, feed):
     setting, sizes = "spark.sql.files.maxPartitionBytes", []
 
