Compare only repeated views when merging into silver

Symptom: upsert_silver shuffled 496 MB for 61 MB of input.
Evidence: Every row was shuffled three times: 216 MB to compare versions, 216 MB to lay out the files and 65 MB to compare again for the result, though most views have a single row.
Fix: Find the repeated views from their hashes, pick out their rows with a sieve of bounded size, and compare these once for both the table and the result; other rows go straight to the same rebalanced write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 833 s, shuffle 5.29 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 2.62 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 3254 -> 3080 s, shuffle 31.98 -> 13.03 GB, spill 2.74 -> 0.00 GB, read 8.85 -> 15.81 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 819 -> 826 s, shuffle 5.34 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 2.62 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import month_key
+from footfall.operators import sieve
 from footfall.operators.dedup import replace_versions
+from footfall.operators.groups import union_all
 from footfall.operators.intervals import RETENTION_YEARS, is_expired
 from footfall.schemas import SILVER, VIEW_KEY
+from footfall.sources.scratch import materialize
 from footfall.sources.tables import Table
 
 _CONTENT = [name for name in SILVER.names if name not in (*VIEW_KEY, "_processed_time")]
@@ -34,12 +37,23 @@ def upsert(silver: Table, incoming: DataFrame, whole_table: bool = False) -> Dat
     An incoming row beats every stored one, and a later file an earlier one. Only the months that
     receive rows are rewritten, unless ``whole_table`` asks to compact the others in the same pass.
     The result tells for each view of those months which row won; it costs nothing unless read.
+
+    The only row of a view wins as it is and goes straight to the write. A sieve of the repeated
+    views picks out the other rows, which are compared once for both the table and the result.
     """
     old = silver.folders(None if whole_table else silver.parts_of(incoming))
-    stored = silver.read_folders(old)
-    merged = silver.write(_merge(stored, incoming, _CONTENT))
-    silver.commit(merged, removed=old, merges_new_rows=True)
-    return _merge(stored, incoming, ["watch_id"]).drop("_processed_time")
+    rows = union_all(
+        silver.read_folders(old).withColumn("outcome", F.lit("kept")),
+        incoming.select(*SILVER.names, "file_name").withColumn("outcome", F.lit("inserted")),
+    )
+    repeated = materialize(sieve.build(sieve.repeated(rows, VIEW_KEY)))
+    marked = sieve.mark(rows, VIEW_KEY, repeated, "_contested")
+    lone, contested = marked.where("NOT _contested"), marked.where("_contested")
+    is_stored = F.col("outcome") == "kept"
+    winners = materialize(_merge(contested.where(is_stored), contested.where(~is_stored), _CONTENT))
+    merged = lone.drop("_contested").unionByName(winners)
+    silver.commit(silver.write(merged), removed=old, merges_new_rows=True)
+    return merged.select(*VIEW_KEY, "watch_id", "file_name", "outcome")
 
 
 def expire_rows(

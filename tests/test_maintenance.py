@@ -1,16 +1,18 @@
 """What the maintenance jobs leave in the tables, also when they are stopped or repeated."""
 
+import random
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.times import instant
+from footfall.operators import sieve
 from footfall.plans.maintenance import repairs, rewrites
 from footfall.sources.tables import Table
-from tests.comparing import rows_of
+from tests.comparing import rows_of, work_of
 from tests.faults import Killed, fail_once, table_named
-from tests.made_up import DAY, bronze_frame, hit, silver_frame
+from tests.made_up import DAY, at, bronze_frame, hit, silver_frame
 
 JANUARY, FEBRUARY, MARCH = 202401, 202402, 202403
 
@@ -46,6 +48,48 @@ def test_upsert_rewrites_only_touched_months_and_is_idempotent(spark, warehouse)
     assert rows_of(silver.read()) == merged
 
 
+def test_upsert_shuffles_the_only_row_of_a_view_just_to_write_it(spark, warehouse):
+    # The addresses are made up for the test, at random so that they do not compress.
+    silver, chance = warehouse.silver, random.Random(1)
+    rows = [hit(second, url=chance.randbytes(60).hex()) for second in range(4000)]
+    silver.append(silver_frame(spark, rows[:2020]))
+    incoming = silver_frame(spark, rows[2000:]).withColumn("file_name", F.lit("a.parquet"))
+    merging = work_of(spark, lambda: rewrites.upsert(silver, incoming).toArrow())
+    writing = work_of(spark, lambda: rewrites.merge_files(silver))
+    assert 0 < merging["bytes_shuffled"] < 1.5 * writing["bytes_shuffled"]
+    assert silver.read().count() == len(rows)
+
+
+@pytest.mark.parametrize("words", [sieve._WORDS, 1])
+def test_upsert_of_null_keys_copies_and_misdated_rows(spark, warehouse, monkeypatch, words):
+    monkeypatch.setattr(sieve, "_WORDS", words)
+    silver, copies = warehouse.silver, [hit(second, user_id=9) for second in range(10, 200)] * 2
+    stored = [
+        *(hit(0, url=None, watch_id=1), hit(0, 1, url=None, watch_id=2)),
+        *(hit(1, user_id=None, watch_id=3), hit(2, event_date=at(40 * DAY).date(), watch_id=4)),
+        hit(3, watch_id=5, referer=None),
+    ]
+    sent = [hit(0, 9, url=None, watch_id=6), hit(2, 9, watch_id=7), hit(4, 9, watch_id=8)]
+    sent += [hit(3, 9, watch_id=5, referer=None)] * 2
+    silver.append(silver_frame(spark, stored + copies))
+    incoming = silver_frame(spark, sent).withColumn("file_name", F.lit(None).cast("string"))
+    outcomes = dict(rows_of(rewrites.upsert(silver, incoming, True).select("watch_id", "outcome")))
+    expected = {2: "kept", 3: "kept", 5: "replaced", 6: "inserted", 7: "replaced", 8: "inserted"}
+    assert outcomes == expected | {row["watch_id"]: "kept" for row in copies}
+    versions = silver.read().where("watch_id < 9").selectExpr("watch_id", "second(_processed_time)")
+    assert rows_of(versions) == [(2, 1), (3, 0), (5, 0), (6, 9), (7, 9), (8, 9)]
+
+
+def test_upsert_with_an_empty_side(spark, warehouse):
+    def merge(rows):
+        incoming = silver_frame(spark, rows).withColumn("file_name", F.lit("a.parquet"))
+        outcomes = rewrites.upsert(warehouse.silver, incoming, whole_table=True)
+        return rows_of(outcomes.select("file_name", "outcome"))
+
+    assert merge([hit()]) == [("a.parquet", "inserted")]
+    assert merge([]) == [(None, "kept")]
+
+
 def test_expiry_goes_by_load_time_and_rewrites_only_mixed_months(spark, warehouse, monkeypatch):
     silver = warehouse.silver
     rows = [hit(-DAY, loaded=0), hit(0, loaded=0), hit(1, loaded=1), hit(40 * DAY, loaded=1)]
